@@ -1,59 +1,74 @@
-"""Strict, type-aware access to JSON text, built on Spark's variant type.
+"""Strict reading of JSON text.
 
-`from_json` is too forgiving for validation: it reads 7 as the string "7", takes a bare object for
-an array and ignores whatever follows the document.
+On its own, `from_json` is too forgiving for validation: it reads 7 as the string "7", takes a bare
+object for an array, keeps parts of broken documents and ignores whatever follows the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_finite
 
-_END_MARK = "end of the tickloom document"
+_END_MARK = "end_of_the_tickloom_document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty_text",
+}
 _DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 
-def once(expression: Column) -> Column:
-    """Evaluate `expression` once per row, as the only generator of its `select`.
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct `name` with these DDL `fields`; null unless `text` is one valid JSON object.
 
-    Catalyst copies an ordinary column into every filter that uses it, which would parse the same
-    document many times. It does not look through a generator.
+    A field that is missing or does not fit its type is null.
     """
-    return F.explode(F.array(expression))
+    careful = _object_or_null(_document(text), fields)
+    return _with_parsed(rows, name, text, f"struct<{fields}>", careful)
 
 
-def parse_document(text: Column | str) -> Column:
-    """The JSON document in `text` as a variant, or null unless the whole text is one document."""
-    # The parser stops after the first value. Seeing the mark next proves that nothing trailed it.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+def with_objects(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Like `with_object` for a JSON array. Elements that are not objects are null."""
+    elements = F.try_variant_get(_document(text), "$", "array<variant>")
+    careful = F.transform(elements, lambda element: _object_or_null(element, fields))
+    return _with_parsed(rows, name, text, f"array<struct<{fields}>>", careful)
+
 
+def json_string(field: Column) -> Column:
+    """The text of a field read as `variant`, if it is a JSON string."""
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
-def opens_with(text: Column | str, brackets: str) -> Column:
-    """Whether JSON text starts with these brackets: `{` for an object, `[{` for one in an array."""
-    return F.regexp_like(text, F.lit(r"\A" + "".join(rf"\s*\{bracket}" for bracket in brackets)))
 
+def json_number(field: Column) -> Column:
+    """The value of a field read as `double`, if it is finite."""
+    return F.when(is_finite(field), field)
 
-def string_at(document: Column | str, path: str) -> Column:
-    """The JSON string at `path`; null if it is missing or of another type."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
 
+def json_decimal(field: Column) -> Column:
+    """The value of a field read as `string`, if it is a finite number, quoted or not."""
+    return json_number(F.when(field.rlike(_DECIMAL_TEXT), field.try_cast("double")))
 
-def number_at(document: Column | str, path: str) -> Column:
-    """The finite JSON number at `path`; null if it is missing or of another type."""
-    number = F.try_variant_get(document, path, "double")
-    return F.when(is_finite(number) & ~_type_at(document, path).isin("STRING", "BOOLEAN"), number)
 
+def _with_parsed(rows: DataFrame, name: str, text: Column, schema: str, careful: Column) -> DataFrame:
+    """Parse in one quick pass, and fall back on `careful` for the few texts that raise any error."""
+    # Reaching the mark right after the document proves that nothing trailed it.
+    marked = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    quick = F.from_json(marked, f"document {schema}, {_END_MARK} boolean, faulty_text string", _STRICT)
+    parsed = F.col(name)
+    flawless = parsed[_END_MARK] & parsed["faulty_text"].isNull()
+    result = F.when(flawless, parsed["document"]).when(parsed.isNotNull(), careful)
+    return rows.withColumn(name, quick).withColumn(name, result)
 
-def decimal_at(document: Column | str, path: str) -> Column:
-    """Like `number_at`, but a string that holds a finite decimal number counts too."""
-    text = string_at(document, path)
-    quoted = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.coalesce(number_at(document, path), F.when(is_finite(quoted), quoted))
+
+def _document(text: Column) -> Column:
+    """`text` as a variant, or null unless all of it is one JSON document."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def _type_at(document: Column | str, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def _object_or_null(value: Column, fields: str) -> Column:
+    text = F.to_json(value)
+    return F.when(text.startswith("{"), F.from_json(text, f"struct<{fields}>"))

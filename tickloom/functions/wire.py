@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import decimal_at, number_at, string_at
+from tickloom.functions.json_values import json_decimal, json_number, json_string
 from tickloom.functions.times import format_minute, parse_minute
 
 # Field names of a tick message, in wire order.
@@ -13,8 +13,16 @@ SYMBOL_FIELD = "StockSymbol"
 PRICE_FIELD = "LastTradePrice"
 TIME_FIELD = "LastTradeDateTime"
 
-# Where the vendor's quote document holds the price.
-QUOTE_PRICE_PATH = "$.quote.latestPrice"
+# The fields that are read from each kind of document. Strings are read as variants, which keeps
+# them apart from numbers, and a tick's price as text, since it may be quoted.
+QUOTE_FIELDS = "quote: struct<latestPrice: double>"
+BAR_FIELDS = "average: double"
+TICK_FIELDS = f"{SYMBOL_FIELD}: variant, {PRICE_FIELD}: string, {TIME_FIELD}: string"
+RESULT_FIELDS = (
+    "symbol: variant, timestamp: double, average: double, variance: double,"
+    " trend: double, prediction: variant"
+)
+ENVELOPE_FIELDS = "topic: variant, value: variant"
 
 
 def tick_payload(symbol: Column, price: Column, ts: Column, whole_prices: bool = True) -> Column:
@@ -52,32 +60,24 @@ def envelope(topic: Column, payload: Column) -> Column:
     return _json_object(topic.alias("topic"), payload.alias("value"))
 
 
-def tick_fields(document: Column) -> dict[str, Column]:
-    """The typed fields of a parsed tick message. Only its first element is read."""
-    minute = parse_minute(string_at(document, f"$[0].{TIME_FIELD}"))
+def tick_fields(tick: Column) -> dict[str, Column]:
+    """The values in an element of a tick message that was read with `TICK_FIELDS`."""
     return {
-        "symbol": string_at(document, f"$[0].{SYMBOL_FIELD}"),
-        "point_time": F.unix_seconds(minute).cast("double"),
-        "price": decimal_at(document, f"$[0].{PRICE_FIELD}"),
+        "symbol": json_string(tick[SYMBOL_FIELD]),
+        "point_time": F.unix_seconds(parse_minute(tick[TIME_FIELD])).cast("double"),
+        "price": json_decimal(tick[PRICE_FIELD]),
     }
 
 
-def stats_fields(document: Column) -> dict[str, Column]:
-    """The typed fields of a parsed stats message."""
+def result_fields(result: Column) -> dict[str, Column]:
+    """The values in a stats or signal message that was read with `RESULT_FIELDS`."""
     return {
-        "symbol": string_at(document, "$.symbol"),
-        "point_time": number_at(document, "$.timestamp"),
-        "average": number_at(document, "$.average"),
-        "variance": number_at(document, "$.variance"),
-    }
-
-
-def signal_fields(document: Column) -> dict[str, Column]:
-    """The typed fields of a parsed signal message."""
-    return {
-        **stats_fields(document),
-        "trend": number_at(document, "$.trend"),
-        "prediction": string_at(document, "$.prediction"),
+        "symbol": json_string(result["symbol"]),
+        "point_time": json_number(result["timestamp"]),
+        "average": json_number(result["average"]),
+        "variance": json_number(result["variance"]),
+        "trend": json_number(result["trend"]),
+        "prediction": json_string(result["prediction"]),
     }
 
 

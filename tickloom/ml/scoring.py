@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import once
+from tickloom.functions.evaluation import computed_once
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.models import KernelModel
 from tickloom.ml.numerics import margins
@@ -39,7 +39,8 @@ def score_by_model_id(
     if size <= broadcast_limit:
         by_id = {row.model_id: KernelModel.from_row(row) for row in models.collect()}
         return _with_prediction(rows, _broadcast_margin(rows, by_id, F.col("model_id")))
-    return score_joined(rows, models, ["model_id"])
+    joined = _with_prediction(rows.join(models, "model_id", "left"), _joined_margin())
+    return joined.select(*rows.columns, "margin", "prediction")
 
 
 def score_by_every_model(
@@ -51,17 +52,6 @@ def score_by_every_model(
     return score_by_model_id(paired, catalog, broadcast_limit)
 
 
-def score_joined(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    """Score each row with the model that has its `keys`, however many models there are."""
-
-    def add_term(total: Column, vector: Column) -> Column:
-        product = sum(F.col(name) * vector[place] for place, name in enumerate(FEATURES, 1))
-        return total + vector[0] * F.tanh(F.col("gamma") * product)
-
-    margin = F.aggregate("vectors", F.lit(0.0), add_term) + F.col("intercept")
-    return _with_prediction(rows.join(models, keys, "left"), margin).drop("gamma", "intercept", "vectors")
-
-
 def with_model_in_force(rows: DataFrame, catalog: DataFrame, at: str) -> DataFrame:
     """Add the `model_id` of the last model saved at or before the time in the column `at`.
 
@@ -79,7 +69,7 @@ def with_model_in_force(rows: DataFrame, catalog: DataFrame, at: str) -> DataFra
 
 
 def _with_prediction(rows: DataFrame, margin: Column) -> DataFrame:
-    scored = rows.withColumn("margin", once(margin))
+    scored = computed_once(rows.withColumn("margin", margin), "margin")
     return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
@@ -94,6 +84,14 @@ def _inline_margin(model: KernelModel) -> Column:
     return F.expr(" + ".join([*terms, number(model.intercept)]))
 
 
+def _joined_margin() -> Column:
+    def add_term(total: Column, vector: Column) -> Column:
+        product = sum(F.col(name) * vector[place] for place, name in enumerate(FEATURES, 1))
+        return total + vector[0] * F.tanh(F.col("gamma") * product)
+
+    return F.aggregate("vectors", F.lit(0.0), add_term) + F.col("intercept")
+
+
 def _broadcast_margin(rows: DataFrame, models: dict[int, KernelModel], model_id: Column) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(
         {key: (model.gamma, model.intercept, np.array(model.vectors)) for key, model in models.items()}
@@ -102,11 +100,14 @@ def _broadcast_margin(rows: DataFrame, models: dict[int, KernelModel], model_id:
     @F.arrow_udf("double")
     def margin(ids: pa.Array, mean: pa.Array, variance: pa.Array, trend: pa.Array) -> pa.Array:
         points = np.column_stack([mean, variance, trend])
-        named, keys = np.asarray(ids.is_valid()), np.asarray(ids.fill_null(0))
+        keys = np.asarray(ids.fill_null(0))
+        named = np.flatnonzero(ids.is_valid())
+        by_model = named[np.argsort(keys[named], kind="stable")]
         values, unscored = np.zeros(len(ids)), np.ones(len(ids), dtype=bool)
-        for key in shared.value.keys() & np.unique(keys[named]).tolist():
-            mine = named & (keys == key)
-            values[mine], unscored[mine] = margins(points[mine], *shared.value[key]), False
+        for mine in np.split(by_model, np.flatnonzero(np.diff(keys[by_model])) + 1):
+            if len(mine) and keys[mine[0]] in shared.value:
+                values[mine] = margins(points[mine], *shared.value[keys[mine[0]]])
+                unscored[mine] = False
         return pa.array(values, mask=unscored)
 
     return margin(model_id, *FEATURES)

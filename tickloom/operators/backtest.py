@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HORIZON
 from tickloom.operators.outcomes import prediction_outcomes
-from tickloom.operators.segments import IS_CUT, SEGMENT
+from tickloom.operators.segments import SEGMENT
 from tickloom.operators.series import Series, position, running_sum
 from tickloom.session import materialize
 
@@ -61,12 +61,11 @@ def _with_delays(signals: DataFrame, hold: int) -> DataFrame:
         return summaries[_BY_SEGMENT].assign(delay=delays)
 
     # One row per segment of a long series, which the planned number of segments bounds.
-    placed = segments.assign(signals)
-    summaries = _segment_exits(placed.where(IS_CUT), hold)
+    summaries = _segment_exits(segments.assign(signals, long_only=True), hold)
     delays = summaries.groupBy("symbol").applyInPandas(
         chain, f"symbol string, {SEGMENT} bigint, delay bigint"
     )
-    return placed.join(F.broadcast(delays), _BY_SEGMENT, "left").fillna({"delay": 0})
+    return segments.assign(signals).join(F.broadcast(delays), _BY_SEGMENT, "left").fillna({"delay": 0})
 
 
 def _segment_exits(signals: DataFrame, hold: int) -> DataFrame:

@@ -7,8 +7,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import number_at, once, parse_document
+from tickloom.functions.evaluation import computed_once
+from tickloom.functions.json_values import with_objects
 from tickloom.functions.prices import has_symbol, is_finite
+from tickloom.functions.wire import BAR_FIELDS
 from tickloom.operators.series import Series, position
 
 SYMBOL_DAY = ["symbol", "trade_date"]
@@ -25,9 +27,9 @@ def request_dates(end_date: str, days: int) -> list[int]:
     return [int(date.strftime("%Y%m%d")) for date in dates]
 
 
-def valid_bars(minute_bars: DataFrame) -> DataFrame:
-    """Stored bars with a symbol and a finite, positive average."""
-    return minute_bars.where(has_symbol() & (F.col("average") > 0) & is_finite("average"))
+def valid_bars(bars: DataFrame) -> DataFrame:
+    """The bars with a symbol and a finite, positive average."""
+    return bars.where(has_symbol() & (F.col("average") > 0) & is_finite("average"))
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -40,19 +42,17 @@ def check_responses(responses: DataFrame) -> DataFrame:
     trade_date = F.when(
         number.between(1000_00_00, 9999_99_99), F.try_to_date(number.cast("string"), "yyyyMMdd")
     )
-    elements = F.try_variant_get(F.col("document"), "$", "array<variant>")
     reason = (
         F.when(~has_symbol(), "missing_symbol")
         .when(F.col("trade_date").isNull(), "bad_date")
         .when(F.col("averages").isNull(), "malformed")
     )
+    parsed = with_objects(responses, "averages", F.col("body"), BAR_FIELDS)
     return (
-        responses.withColumn("trade_date", trade_date)
-        .withColumn("document", once(parse_document("body")))
-        .withColumn("averages", once(F.transform(elements, lambda bar: number_at(bar, "$.average"))))
+        computed_once(parsed.withColumn("averages", F.col("averages.average")), "averages")
+        .withColumn("trade_date", trade_date)
         .withColumn("reason", reason)
         .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-        .drop("document")
     )
 
 
@@ -67,7 +67,7 @@ def fetched_bars(checked: DataFrame) -> DataFrame:
     return (
         fetches.last(checked.where(F.col("reason").isNull()), 1)
         .select(*SYMBOL_DAY, F.posexplode("averages").alias("bar_index", "average"))
-        .where(F.col("average") > 0)
+        .transform(valid_bars)
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FRAME_ROWS, HORIZON
-from tickloom.functions.prices import FEATURES, mean_and_variance, trend, unit_features
+from tickloom.functions.prices import FEATURES, frame_stats, mean_and_variance, trend, unit_features
 from tickloom.operators.bars import STORED_BARS
-from tickloom.operators.series import Nearby, Series, ahead, moving, position, series_length
+from tickloom.operators.series import Nearby, Series, ahead, behind, moving, position, series_length
 from tickloom.operators.stats import by_sliding_window
 from tickloom.operators.ticks import TICK_SERIES
 
@@ -35,20 +35,14 @@ def rolling_features(
 
     `columns` are computed in the same pass.
     """
-    before = frame - 1
     framed = series.annotate(
         bars,
-        frame_rows=moving(lambda number: F.count("*"), before),
-        mean=moving(lambda number: F.avg("average"), before),
-        variance=moving(lambda number: F.var_pop("average"), before),
-        covariance=moving(lambda number: F.covar_pop("average", number), before),
+        prices=moving(F.collect_list("average"), before=frame - 1),
+        oldest=behind("average", frame - 1),
         **columns,
     )
-    return (
-        framed.where(F.col("frame_rows") == frame)
-        .withColumn("trend", F.try_divide("covariance", "variance"))
-        .drop("frame_rows", "covariance")
-    )
+    full = framed.where(F.col("oldest").isNotNull())
+    return full.withColumns(frame_stats("prices", frame)).drop("prices", "oldest")
 
 
 def bar_examples(
@@ -77,7 +71,7 @@ def changed_examples(
         .select(*old_bars.columns, F.lit(False).alias("is_new"))
         .unionByName(new_bars.withColumn("is_new", F.lit(True)))
     )
-    uses_new_bar = moving(lambda number: F.max("is_new"), frame - 1, horizon)
+    uses_new_bar = moving(F.max("is_new"), before=frame - 1, after=horizon)
     examples = bar_examples(bars, STORED_BARS, frame, horizon, changed=uses_new_bar)
     return examples.where("changed").drop("changed")
 

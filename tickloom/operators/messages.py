@@ -6,30 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.functions.json_values import number_at, once, opens_with, parse_document, string_at
+from tickloom.functions.evaluation import computed_once
+from tickloom.functions.json_values import json_number, json_string, with_object, with_objects
 from tickloom.functions.prices import has_symbol
 from tickloom.sources.topics import TopicNames
 
 RECORD_ID = ("partition_no", "msg_offset")
 
 # The fields that each kind of message can carry, by the name `route_envelopes` gives its topic.
-MESSAGE_FIELDS = {"ticks": wire.tick_fields, "stats": wire.stats_fields, "signals": wire.signal_fields}
+MESSAGE_FIELDS = {
+    "ticks": ("symbol", "point_time", "price"),
+    "stats": ("symbol", "point_time", "average", "variance"),
+    "signals": ("symbol", "point_time", "average", "variance", "trend", "prediction"),
+}
 
 
 def check_tick_records(records: DataFrame) -> DataFrame:
     """Parse tick records into `symbol` and `price`, with a `reason` on those that are no tick.
 
-    Only the rejects keep their payload, so valid ticks travel light.
+    A message's first element is its tick. Only rejects keep their payload, so valid ticks travel light.
     """
-    document = F.col("document")
-    fields = wire.tick_fields(document)
-    return (
-        records.withColumn("document", once(parse_document("payload")))
+    tick = F.get("elements", 0)
+    fields = wire.tick_fields(tick)
+    checked = (
+        with_objects(records, "elements", F.col("payload"), wire.TICK_FIELDS)
         .withColumns({"symbol": fields["symbol"], "price": fields["price"]})
-        .withColumn("reason", _reason(document.isNotNull() & opens_with("payload", "[{")))
+        .withColumn("reason", _reason(tick))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .select(*RECORD_ID, "ts", _settled("symbol", "price", "payload", "reason"))
     )
+    verdict = ("symbol", "price", "payload", "reason")
+    return computed_once(checked.select(*RECORD_ID, "ts", *verdict), *verdict)
 
 
 def accepted_ticks(checked: DataFrame) -> DataFrame:
@@ -53,14 +59,15 @@ def check_quotes(responses: DataFrame) -> DataFrame:
     Only the rejects keep their body.
     """
     accepted = F.col("reason").isNull()
-    return (
-        responses.withColumn("document", once(parse_document("body")))
-        .withColumn("price", number_at("document", wire.QUOTE_PRICE_PATH))
-        .withColumn("reason", _reason(F.col("document").isNotNull() & opens_with("body", "{")))
+    checked = (
+        with_object(responses, "document", F.col("body"), wire.QUOTE_FIELDS)
+        .withColumn("price", json_number(F.col("document.quote.latestPrice")))
+        .withColumn("reason", _reason(F.col("document")))
         .withColumn("price", F.when(accepted, F.col("price")))
         .withColumn("body", F.when(~accepted, F.col("body")))
-        .select("fetch_id", "symbol", "ts", _settled("price", "body", "reason"))
     )
+    verdict = ("price", "body", "reason")
+    return computed_once(checked.select("fetch_id", "symbol", "ts", *verdict), *verdict)
 
 
 def quoted_ticks(checked: DataFrame) -> DataFrame:
@@ -92,9 +99,9 @@ def encode_signals(signals: DataFrame, stamp: str = "window_end") -> DataFrame:
 
 def decode_results(records: DataFrame, stamp: str = "window_end") -> DataFrame:
     """Add the fields of stats or signal messages to their records, the message time as `stamp`."""
-    fields = wire.signal_fields(F.col("document"))
+    fields = wire.result_fields(F.col("document"))
     fields[stamp] = F.timestamp_seconds(fields.pop("point_time"))
-    parsed = records.withColumn("document", once(parse_document("payload")))
+    parsed = with_object(records, "document", F.col("payload"), wire.RESULT_FIELDS)
     return parsed.withColumns(fields).drop("document", "payload")
 
 
@@ -113,37 +120,33 @@ def route_envelopes(
     no symbol, give no row. The feed's other columns are kept.
     """
     kept = [name for name in feed.columns if name not in (message, "topic")]
-    sent_on = string_at("envelope_document", "$.topic")
-    kind = F.coalesce(*(F.when(sent_on == name, k) for k, name in zip(MESSAGE_FIELDS, topics)))
-
-    choices: dict[str, list[Column]] = {}
-    for topic, fields in MESSAGE_FIELDS.items():
-        for name, value in fields(F.col("document")).items():
-            choices.setdefault(name, []).append(F.when(F.col("topic") == topic, value))
-
-    return (
-        feed.withColumn("envelope_document", once(parse_document(message)))
-        .withColumn("topic", once(kind))
-        .where(F.col("topic").isNotNull())
-        .withColumn("document", once(parse_document(string_at("envelope_document", "$.value"))))
-        .select(*kept, "topic", *(F.coalesce(*values).alias(n) for n, values in choices.items()))
-        .where(has_symbol())
+    kinds = F.create_map(*(F.lit(text) for pair in zip(topics, MESSAGE_FIELDS) for text in pair))
+    opened = with_object(feed, "wrapper", F.col(message), wire.ENVELOPE_FIELDS).select(
+        *kept,
+        F.try_element_at(kinds, json_string(F.col("wrapper.topic"))).alias("topic"),
+        json_string(F.col("wrapper.value")).alias("payload"),
     )
+    topic, payload = F.col("topic"), F.col("payload")
+    known = computed_once(opened, "topic", "payload").where(topic.isNotNull())
+
+    parsed = with_objects(known, "elements", F.when(topic == "ticks", payload), wire.TICK_FIELDS)
+    parsed = with_object(parsed, "result", F.when(topic != "ticks", payload), wire.RESULT_FIELDS)
+    fields = wire.tick_fields(F.get("elements", 0))
+    for name, value in wire.result_fields(F.col("result")).items():
+        carriers = [kind for kind in ("stats", "signals") if name in MESSAGE_FIELDS[kind]]
+        fields[name] = F.when(topic.isin(carriers), value).otherwise(fields.get(name))
+    routed = parsed.withColumns(fields).select(*kept, "topic", *fields)
+    return computed_once(routed, *fields).where(has_symbol())
 
 
-def _reason(well_formed: Column) -> Column:
+def _reason(document: Column) -> Column:
     return (
-        F.when(~well_formed, "malformed")
+        F.when(document.isNull(), "malformed")
         .when(~has_symbol(), "missing_symbol")
         .when(F.col("price").isNull(), "bad_price")
     )
 
 
-def _settled(*columns: str) -> Column:
-    """Several columns evaluated once per row, as `once` does for one."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def _window_records(windows: DataFrame, payload: Column) -> DataFrame:
     return _records(windows, F.unix_seconds("window_end"), F.col("window_end"), payload)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import SLIDE_SECONDS
 from tickloom.functions import times
+from tickloom.functions.evaluation import let
 from tickloom.functions.prices import mean_and_variance
 from tickloom.operators.stats import by_sliding_window, merge_moments
 from tickloom.operators.ticks import TICK_COLUMNS
@@ -74,8 +75,8 @@ def _clip_whole_days(levels: DataFrame, deviations: float, passes: int) -> DataF
 
     def clip(before: Column, passes_done: Column) -> Column:
         old = before["levels"]
-        kept = _let(_moments(old), lambda moments: _within(old, moments, deviations))
-        after = _let(kept, lambda new: state(new, passes_done + (F.size(new) < F.size(old)).cast("int")))
+        kept = let(_moments(old), lambda moments: _within(old, moments, deviations))
+        after = let(kept, lambda new: state(new, passes_done + (F.size(new) < F.size(old)).cast("int")))
         return F.when(before["rounds"] == passes_done, after).otherwise(before)
 
     clipped = F.aggregate(F.lit(list(range(passes))), state(F.col("levels"), F.lit(0)), clip)
@@ -123,9 +124,9 @@ def _moments(levels: Column) -> Column:
         variance = total(lambda price: (price - mean) * (price - mean)) / n
         return F.struct(n.cast("bigint").alias("n"), mean.alias("average"), variance.alias("variance"))
 
-    return _let(
+    return let(
         total(lambda price: F.lit(1)),
-        lambda n: _let(total(lambda price: price) / n, lambda mean: summary(n, mean)),
+        lambda n: let(total(lambda price: price) / n, lambda mean: summary(n, mean)),
     )
 
 
@@ -136,8 +137,3 @@ def _within(levels: Column, moments: Column, deviations: float) -> Column:
 
 def _allowed_distance(variance: Column, deviations: float) -> Column:
     return deviations * F.sqrt(variance) + TOLERANCE
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, rather than for every array element that `body` uses it with."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.evaluation import computed_once
+
 # The session setting for the least number of rows worth a segment of their own.
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 20_000
@@ -30,7 +32,6 @@ _CUT_SAMPLES = 128
 _OVERLAP_SHARE = 1 / 8
 
 SEGMENT = "_segment"
-IS_CUT = "_is_cut"
 IS_COPY = "_is_copy"
 
 
@@ -60,11 +61,10 @@ class Segments:
     table: DataFrame
     most_stretches: int
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `SEGMENT`, and in `IS_CUT` whether its series has several."""
-        stretch = F.col("_stretch")
-        placed = {SEGMENT: F.coalesce(stretch["home"], F.lit(0)), IS_CUT: stretch.isNotNull()}
-        return self._locate(rows).withColumns(placed).drop("_stretch")
+    def assign(self, rows: DataFrame, long_only: bool = False) -> DataFrame:
+        """Add each row's `SEGMENT`. With `long_only`, keep just the series that are cut."""
+        located = self._locate(rows, "inner" if long_only else "left")
+        return located.withColumn(SEGMENT, F.coalesce("_stretch.home", F.lit(0))).drop("_stretch")
 
     def assign_with_overlap(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SEGMENT`, and copy it, marked `IS_COPY`, to others that look at it."""
@@ -79,21 +79,23 @@ class Segments:
 
         span = F.sequence(F.least(F.lit(0), *shifts("first")), F.greatest(F.lit(0), *shifts("last")))
         return (
-            self._locate(rows)
+            self._locate(rows, "left")
             .withColumn("_shift", F.explode(span))
             .withColumns({SEGMENT: home + F.col("_shift"), IS_COPY: F.col("_shift") != 0})
             .drop("_stretch", "_shift")
         )
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
+    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
         """Find each row's `_stretch` by a binary search, unrolled so that it is compiled."""
-        rows = rows.join(F.broadcast(self.table), list(self.keys), "left").withColumn("_at", F.lit(0))
-        place, at = F.struct(*self.order), F.col("_at")
+        rows = rows.join(F.broadcast(self.table), list(self.keys), how)
+        rows = rows.withColumns({"_place": F.struct(*self.order), "_at": F.lit(0)})
+        place, at = F.col("_place"), F.col("_at")
         for power in reversed(range(self.most_stretches.bit_length())):
             further = at + 2**power
             reached = F.get("_stretches", further)["start"] <= place
             rows = rows.withColumn("_at", F.when(reached, further).otherwise(at))
-        return rows.withColumn("_stretch", F.get("_stretches", at)).drop("_stretches", "_at")
+        found = rows.withColumn("_stretch", F.get("_stretches", at))
+        return computed_once(found.drop("_stretches", "_place", "_at"), "_stretch")
 
 
 def plan_segments(
@@ -133,8 +135,9 @@ def plan_segments(
     neighbours = sum(reach.before + reach.after for reach in reaches)
     rate = max(_CUT_SAMPLES, neighbours / _OVERLAP_SHARE) / segment_rows
     sample = _sample(rows, identity, rate).join(F.broadcast(wanted), list(keys))
-    table = _stretch_table(sample, keys, order, reaches)
-    return Segments(keys, order, reaches, table, max(pieces) * (1 + 2 * len(reaches)))
+    stretches = _stretch_table(sample, keys, order, reaches).toArrow()
+    most_stretches = max(map(len, stretches["_stretches"]), default=0)
+    return Segments(keys, order, reaches, spark.createDataFrame(stretches), most_stretches)
 
 
 def _sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.segments import IS_COPY, IS_CUT, SEGMENT, Reach, Segments, plan_segments
+from tickloom.operators.segments import IS_COPY, SEGMENT, Reach, Segments, plan_segments
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -51,13 +51,9 @@ def behind(column: str, places: int = 1, skip_nulls: bool = False) -> Nearby:
     return Nearby(lag.over, Reach(before=places, among=column if skip_nulls else None))
 
 
-def moving(aggregate: Callable[[Column], Column], before: int, after: int = 0) -> Nearby:
-    """An aggregate over the surrounding rows. It is handed a column that numbers those rows."""
-
-    def over(window: WindowSpec) -> Column:
-        return aggregate(F.row_number().over(window)).over(window.rowsBetween(-before, after))
-
-    return Nearby(over, Reach(before, after))
+def moving(aggregate: Column, before: int, after: int = 0) -> Nearby:
+    """An aggregate over the row and the given numbers of rows before and after it."""
+    return Nearby(lambda window: aggregate.over(window.rowsBetween(-before, after)), Reach(before, after))
 
 
 def running_sum(value: Column) -> Running:
@@ -126,7 +122,7 @@ class Series:
             result = segments.assign(rows)
         if running:
             # One row per segment of a long series, which the planned number of segments bounds.
-            carries = self._carries(segments.assign(rows).where(IS_CUT), running)
+            carries = self._carries(segments.assign(rows, long_only=True), running)
             continued = {n: c.combine(F.col(n), F.col(f"_carried_{n}")) for n, c in running.items()}
             result = (
                 self._windowed(result, by_segment, running)

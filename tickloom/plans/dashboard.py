@@ -28,7 +28,7 @@ def route_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with cached(_messages(spark, data_dir)) as messages:
         tables = []
         for topic, fields in MESSAGE_FIELDS.items():
-            columns = ["envelope_id", "received_at", *fields(F.lit(None))]
+            columns = ["envelope_id", "received_at", *fields]
             table = save(messages.where(F.col("topic") == topic).select(columns), out / topic)
             tables.append(table.withColumn("topic", F.lit(topic)))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
@@ -72,11 +72,10 @@ def dashboard_score_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def dashboard_series_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the envelope stream, keep the last 100 points of each watched symbol's series."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    points = charts.metric_points(route_envelopes(tables.stream("feed_envelopes"))).drop("prediction")
     with StreamRun(out / "checkpoints") as run:
         table = start_chart_series(
             run,
-            points,
+            _streamed_points(tables),
             charts.POINTS_BY_ARRIVAL,
             out,
             watched=lambda: active_watchlist(tables.read("watch_commands")),
@@ -84,6 +83,14 @@ def dashboard_series_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return charts.with_time_labels(table.read().select(*_POINT))
 
 
+def stream_latest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the result of `latest_points` current from the envelope stream."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    with StreamRun(out / "checkpoints") as run:
+        table = start_chart_series(run, _streamed_points(tables), charts.POINTS_BY_TIME, out)
+    return table.read().select(*_POINT)
+
+
 def quotes_to_dashboard_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole system: quotes pass through producer, analytics and relay to the chart series."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
@@ -101,3 +108,7 @@ def quotes_to_dashboard_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_envelopes(Tables(spark, data_dir).read("feed_envelopes"))
+
+
+def _streamed_points(tables: Tables) -> DataFrame:
+    return charts.metric_points(route_envelopes(tables.stream("feed_envelopes"))).drop("prediction")

@@ -9,7 +9,7 @@ from tickloom.defaults import HISTORY_DAYS, HISTORY_END, HORIZON, LATENESS_SECON
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import ModelStore, newest_in, read_catalog
-from tickloom.ml.scoring import score, score_joined
+from tickloom.ml.scoring import score, score_by_model_id
 from tickloom.ml.selection import GridSearch, walk_forward
 from tickloom.ml.training import COST, GAMMA, fit_classifier, fit_summaries, summarise
 from tickloom.operators import bars
@@ -89,8 +89,9 @@ def per_symbol_models(
     store.save(fit_summaries(cells, ["symbol"], least_per_label=least_per_label), F.col("symbol"))
 
     sizes = examples.groupBy("symbol").agg(F.count("*").alias("train_rows"))
-    models = store.current().withColumnRenamed("model_name", "symbol").join(sizes, "symbol")
-    scored = score_joined(examples, models, ["symbol"]).where(F.col("model_id").isNotNull())
+    models = store.current()
+    own_model = models.select(F.col("model_name").alias("symbol"), "model_id").join(sizes, "symbol")
+    scored = score_by_model_id(examples.join(own_model, "symbol"), models)
     return scored.select("bar_id", "symbol", "label", "train_rows", "prediction")
 
 

@@ -70,7 +70,7 @@ def start_quarantine(run: StreamRun, records: DataFrame, folder: Folder) -> Appe
     """Store each record that is no tick once, with the reason, however late it comes."""
     rejects = messages.rejected_records(messages.check_tick_records(records))
     table = AppendTable(folder, rejects.schema)
-    run.start("quarantine", rejects.dropDuplicates(list(RECORD_ID)), table.append)
+    run.start("quarantine", run.first_copies(rejects, RECORD_ID), table.append)
     return table
 
 

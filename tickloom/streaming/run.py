@@ -39,8 +39,10 @@ class StreamRun:
 
     Attributes:
         checkpoints: the folder for the queries' progress and state.
-        lateness: seconds to wait for late rows, which bounds the state. Later rows are dropped and
-            counted in the query's progress. None waits until the input ends and drops nothing.
+        lateness: seconds that windows wait for late rows, which bounds their state. Later rows are
+            dropped and counted in the query's progress. None waits until the input ends.
+        memory: seconds for which streams that only pass rows on recognise a repeat. They never
+            drop a row for being late. None remembers every row.
         every: keep running, with a micro-batch at this interval, such as "5 seconds". None processes
             what has arrived and stops.
         final: nothing will follow what has arrived, so the windows still open are closed too.
@@ -48,6 +50,7 @@ class StreamRun:
 
     checkpoints: Folder
     lateness: int | None = None
+    memory: int | None = None
     every: str | None = None
     final: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
@@ -85,11 +88,22 @@ class StreamRun:
         )
 
     def deduplicated(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Pass on the first of the rows that are equal in `identity` and `ts`."""
+        """Rows for windows that are updated in place: each `identity` once, within the lateness."""
         if self.lateness is not None:
             rows = rows.withWatermark("ts", f"{self.lateness} seconds")
         return rows.dropDuplicates([*identity, "ts"])
 
+    def first_copies(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The first of the rows that are equal in `identity`, however late it comes."""
+        if self.memory is None:
+            return rows.dropDuplicates(list(identity))
+        return (
+            rows.withColumn("_seen_at", F.current_timestamp())
+            .withWatermark("_seen_at", f"{self.memory} seconds")
+            .dropDuplicatesWithinWatermark(list(identity))
+            .drop("_seen_at")
+        )
+
     def start(self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Start a query that hands each micro-batch of `rows` to `write`."""
         spark = rows.sparkSession

@@ -36,7 +36,7 @@ def start_producer(
 
     The request log is read anew from `commands` for every batch, so changes need no restart.
     """
-    checked = run.deduplicated(messages.check_quotes(responses), ["fetch_id"])
+    checked = run.first_copies(messages.check_quotes(responses), ["fetch_id"])
     rejects = AppendTable(quarantine, messages.rejected_quotes(checked).schema)
 
     def publish(batch: DataFrame, commit: str) -> None:
@@ -52,7 +52,7 @@ def start_producer(
 def start_relay(run: StreamRun, records: DataFrame, topics: TopicNames, feed: Folder) -> AppendTable:
     """Write every record of the three topics once to the dashboard feed, wrapped in an envelope."""
     subscribed = with_key(records).where(F.col("topic").isin(*topics))
-    envelopes = messages.wrap_envelopes(run.deduplicated(subscribed, ["topic", "key", *RECORD_ID]))
+    envelopes = messages.wrap_envelopes(run.first_copies(subscribed, ["topic", "key", *RECORD_ID]))
     table = AppendTable(feed, envelopes.schema)
     run.start("relay", envelopes, table.append)
     return table
@@ -63,7 +63,7 @@ def start_retry_filter(run: StreamRun, records: DataFrame, topic: Topic) -> None
     # State holds a digest per message, so that long payloads cost no more than short ones.
     digest = F.unhex(F.sha2("payload", 256))
     hashed = records.where(F.col("payload").isNotNull()).withColumn("digest", digest)
-    run.start("retry_filter", run.deduplicated(hashed, ["digest"]), topic.publish)
+    run.start("retry_filter", run.first_copies(hashed, ["ts", "digest"]), topic.publish)
 
 
 class TickArchive:
@@ -80,7 +80,7 @@ class TickArchive:
 
     def start_load(self, run: StreamRun, records: DataFrame, quarantine: Folder) -> AppendTable:
         """Archive the ticks among the records that no earlier run took; return the quarantine."""
-        checked = run.deduplicated(messages.check_tick_records(records), RECORD_ID)
+        checked = run.first_copies(messages.check_tick_records(records), RECORD_ID)
         rejects = AppendTable(quarantine, messages.rejected_records(checked).schema)
 
         def load(batch: DataFrame, commit: str) -> None:

@@ -53,7 +53,7 @@ def start_punctual_stats(
     too_late = F.col("received_at") >= deadline
 
     late_ticks = AppendTable(folder / "late_ticks", ticks.schema)
-    run.start("late_ticks", run.deduplicated(ticks.where(too_late), ["tick_id"]), late_ticks.append)
+    run.start("late_ticks", run.first_copies(ticks.where(too_late), ["tick_id"]), late_ticks.append)
 
     windows = (
         run.deduplicated(ticks, ["tick_id"])

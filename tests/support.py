@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import io
+import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -109,3 +111,27 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows, given as tuples, as a DataFrame in the schema of the input table `name`."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def tick_rows(*ticks: tuple[str, float, float], first_id: int = 0) -> list[tuple]:
+    """Archive rows from (symbol, seconds, price), numbered in the order given."""
+    return [(i, symbol, at(s), price, at(s)) for i, (symbol, s, price) in enumerate(ticks, first_id)]
+
+
+def record_rows(*ticks: tuple[str, float, float], first_offset: int = 0) -> list[tuple]:
+    """Tick records from (symbol, seconds, price), at consecutive offsets."""
+    return [
+        (offset, 0, at(seconds), json.dumps([{"StockSymbol": symbol, "LastTradePrice": price}]))
+        for offset, (symbol, seconds, price) in enumerate(ticks, first_offset)
+    ]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -25,15 +25,17 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFr
 
     A field that is missing or does not fit its type is null.
     """
-    careful = _object_or_null(_document(text), fields)
-    return _with_parsed(rows, name, text, f"struct<{fields}>", careful)
+    element = f"struct<{fields}, {_END_MARK}: boolean>"
+    careful = _object_or_null(_document(text), element)
+    return _with_parsed(rows, name, text, element, careful, in_array=False)
 
 
 def with_objects(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Like `with_object` for a JSON array. Elements that are not objects are null."""
-    elements = F.try_variant_get(_document(text), "$", "array<variant>")
-    careful = F.transform(elements, lambda element: _object_or_null(element, fields))
-    return _with_parsed(rows, name, text, f"array<struct<{fields}>>", careful)
+    element = f"struct<{fields}, {_END_MARK}: boolean>"
+    values = F.try_variant_get(_document(text), "$", "array<variant>")
+    careful = F.transform(values, lambda value: _object_or_null(value, element))
+    return _with_parsed(rows, name, text, element, careful, in_array=True)
 
 
 def json_string(field: Column) -> Column:
@@ -51,14 +53,21 @@ def json_decimal(field: Column) -> Column:
     return json_number(F.when(field.rlike(_DECIMAL_TEXT), field.try_cast("double")))
 
 
-def _with_parsed(rows: DataFrame, name: str, text: Column, schema: str, careful: Column) -> DataFrame:
-    """Parse in one quick pass, and fall back on `careful` for the few texts that raise any error."""
-    # Reaching the mark right after the document proves that nothing trailed it.
-    marked = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END_MARK}":true}}'))
-    quick = F.from_json(marked, f"document {schema}, {_END_MARK} boolean, faulty_text string", _STRICT)
-    parsed = F.col(name)
-    flawless = parsed[_END_MARK] & parsed["faulty_text"].isNull()
-    result = F.when(flawless, parsed["document"]).when(parsed.isNotNull(), careful)
+def _with_parsed(
+    rows: DataFrame, name: str, text: Column, element: str, careful: Column, in_array: bool
+) -> DataFrame:
+    """Parse in one quick pass, and fall back on `careful` for the few texts that raise any error.
+
+    The text is parsed as the first of a pair. Finding the end mark second proves nothing trailed it.
+    """
+    pair = F.col(name)["pair"]
+    schema, mark, found = element, f'{{"{_END_MARK}":true}}', F.get(pair, 1)
+    if in_array:
+        schema, mark, found = f"array<{schema}>", f"[{mark}]", F.get(found, 0)
+    marked = F.concat(F.lit('{"pair":['), text, F.lit(f",{mark}]}}"))
+    quick = F.from_json(marked, f"pair array<{schema}>, faulty_text string", _STRICT)
+    flawless = found[_END_MARK] & F.col(name)["faulty_text"].isNull()
+    result = F.when(flawless, F.get(pair, 0)).when(F.col(name).isNotNull(), careful)
     return rows.withColumn(name, quick).withColumn(name, result)
 
 
@@ -69,6 +78,6 @@ def _document(text: Column) -> Column:
     return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def _object_or_null(value: Column, fields: str) -> Column:
+def _object_or_null(value: Column, schema: str) -> Column:
     text = F.to_json(value)
-    return F.when(text.startswith("{"), F.from_json(text, f"struct<{fields}>"))
+    return F.when(text.startswith("{"), F.from_json(text, schema))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,27 +41,6 @@ def trend(price: Column | str = "price", position: Column | str = "position") ->
     return F.when(F.min(price) < F.max(price), F.regr_slope(position, price))
 
 
-def frame_stats(prices: str, length: int) -> dict[str, Column]:
-    """The `mean`, `variance` and `trend` of an array column that holds exactly `length` prices.
-
-    The sums are written out term by term, which Spark compiles, and are taken relative to the first
-    price, so that large prices do not cancel and flat ones give exactly 0.
-    """
-    offsets = [f"(get({prices}, {place}) - get({prices}, 0))" for place in range(length)]
-    centred_places = [f"({place - (length - 1) / 2}D)" for place in range(length)]
-
-    def mean_product(factors: Sequence[str]) -> Column:
-        return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(offsets, factors))) / length
-
-    shift = mean_product(["1"] * length)
-    variance = mean_product(offsets) - shift * shift
-    return {
-        "mean": F.get(prices, 0) + shift,
-        "variance": variance,
-        "trend": F.try_divide(mean_product(centred_places), variance),
-    }
-
-
 def unit_features(mean: Column, variance: Column, slope: Column) -> dict[str, Column]:
     """The classifier's `FEATURES`: the three statistics scaled to unit length, row by row.
 

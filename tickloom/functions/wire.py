@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import json_decimal, json_number, json_string
-from tickloom.functions.times import format_minute, parse_minute
+from tickloom.functions.json_values import json_decimal, json_number, json_string, with_objects
+from tickloom.functions.times import format_minute
 
 # Field names of a tick message, in wire order.
 SYMBOL_FIELD = "StockSymbol"
@@ -22,7 +22,14 @@ RESULT_FIELDS = (
     "symbol: variant, timestamp: double, average: double, variance: double,"
     " trend: double, prediction: variant"
 )
-ENVELOPE_FIELDS = "topic: variant, value: variant"
+ENVELOPE_FIELDS = "topic: string, value: variant"
+
+# A tick message just as the producer writes it, if the symbol needs no escapes.
+_PLAIN_TICK = (
+    rf'\A\[\{{"{SYMBOL_FIELD}":"([^"\\\x00-\x1f]+)",'
+    rf'"{PRICE_FIELD}":(-?(?:0|[1-9]\d{{0,17}})),'
+    rf'"{TIME_FIELD}":"([\dTZ:-]*)"\}}\]\z'
+)
 
 
 def tick_payload(symbol: Column, price: Column, ts: Column, whole_prices: bool = True) -> Column:
@@ -60,13 +67,26 @@ def envelope(topic: Column, payload: Column) -> Column:
     return _json_object(topic.alias("topic"), payload.alias("value"))
 
 
-def tick_fields(tick: Column) -> dict[str, Column]:
-    """The values in an element of a tick message that was read with `TICK_FIELDS`."""
-    return {
-        "symbol": json_string(tick[SYMBOL_FIELD]),
-        "point_time": F.unix_seconds(parse_minute(tick[TIME_FIELD])).cast("double"),
-        "price": json_decimal(tick[PRICE_FIELD]),
-    }
+def with_tick(rows: DataFrame, payload: Column) -> DataFrame:
+    """Add `tick`: the `symbol`, `price` and `minute` text in a tick message's first element.
+
+    It is null if there is no such element. Nearly all messages are in the producer's own spelling,
+    which a pattern reads several times faster than the JSON parser that the others need.
+    """
+
+    def tick(symbol: Column, price: Column, minute: Column) -> Column:
+        return F.struct(symbol.alias("symbol"), price.alias("price"), minute.alias("minute"))
+
+    symbol, price, minute = (F.regexp_extract(payload, _PLAIN_TICK, group) for group in (1, 2, 3))
+    is_plain, first = F.col("plain_symbol") != "", F.get("elements", 0)
+    matched = tick(F.col("plain_symbol"), price.try_cast("double"), minute)
+    parsed = tick(json_string(first[SYMBOL_FIELD]), json_decimal(first[PRICE_FIELD]), first[TIME_FIELD])
+    return (
+        rows.withColumn("plain_symbol", symbol)
+        .transform(with_objects, "elements", F.when(~is_plain, payload), TICK_FIELDS)
+        .withColumn("tick", F.when(is_plain, matched).when(first.isNotNull(), parsed))
+        .drop("plain_symbol", "elements")
+    )
 
 
 def result_fields(result: Column) -> dict[str, Column]:

@@ -65,12 +65,13 @@ def with_model_in_force(rows: DataFrame, catalog: DataFrame, at: str) -> DataFra
         .where(F.col("model_id").isNull())
         .select(at, F.col("in_force").alias("model_id"))
     )
-    return rows.join(in_force, at)
+    # A join runs in its left side's session, and a micro-batch's own has adaptive execution off.
+    return in_force.join(rows, at)
 
 
 def _with_prediction(rows: DataFrame, margin: Column) -> DataFrame:
-    scored = computed_once(rows.withColumn("margin", margin), "margin")
-    return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    scored = rows.withColumns({"margin": margin, "prediction": (margin > 0).cast("int")})
+    return computed_once(scored, "margin", "prediction")
 
 
 def _inline_margin(model: KernelModel) -> Column:

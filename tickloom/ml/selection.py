@@ -78,7 +78,8 @@ class GridSearch:
         training = merge_summaries(self._cells.withColumn("fold", F.explode(other_folds)), ["fold"])
         grid = F.array(*(F.struct(*map(F.lit, candidate)) for candidate in self._candidates))
         problems = training.select("*", F.inline(grid).alias(*_CANDIDATE))
-        return fit_summaries(problems, _FIT, F.pow(2.0, "gamma_exp"), F.pow(2.0, "c_exp"))
+        gamma, cost = F.pow(2.0, "gamma_exp"), F.pow(2.0, "c_exp")
+        return fit_summaries(problems, _FIT, gamma, cost, least_per_label=0)
 
     def _test(self, fitted: DataFrame) -> DataFrame:
         """Count the right predictions of the models, of which there is one per candidate and fold."""

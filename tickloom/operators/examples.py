@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FRAME_ROWS, HORIZON
-from tickloom.functions.prices import FEATURES, frame_stats, mean_and_variance, trend, unit_features
+from tickloom.functions.prices import FEATURES, mean_and_variance, trend, unit_features
 from tickloom.operators.bars import STORED_BARS
 from tickloom.operators.series import Nearby, Series, ahead, behind, moving, position, series_length
 from tickloom.operators.stats import by_sliding_window
@@ -42,7 +44,7 @@ def rolling_features(
         **columns,
     )
     full = framed.where(F.col("oldest").isNotNull())
-    return full.withColumns(frame_stats("prices", frame)).drop("prices", "oldest")
+    return full.withColumns(_frame_stats(frame)).drop("prices", "oldest")
 
 
 def bar_examples(
@@ -117,6 +119,28 @@ def feature_profile(vectors: DataFrame) -> DataFrame:
     return by_source.select("source", F.inline("profiles"))
 
 
+def _frame_stats(length: int) -> dict[str, Column]:
+    """The mean, variance and trend of `prices`, an array of exactly `length` prices.
+
+    The sums are written out term by term, which Spark compiles. They are taken relative to the bar's
+    own price, so that large prices do not cancel and flat ones give exactly 0.
+    """
+    offsets = [f"(get(prices, {place}) - average)" for place in range(length)]
+    centred_places = [f"{place - (length - 1) / 2}D" for place in range(length)]
+
+    def mean_of(terms: Iterable[str]) -> Column:
+        return F.expr(" + ".join(terms)) / length
+
+    shift = mean_of(offsets)
+    variance = mean_of(f"{offset} * {offset}" for offset in offsets) - F.pow(shift, 2)
+    covariance = mean_of(f"{offset} * {place}" for offset, place in zip(offsets, centred_places))
+    return {
+        "mean": F.col("average") + shift,
+        "variance": variance,
+        "trend": F.try_divide(covariance, variance),
+    }
+
+
 def _labelled(bars: DataFrame) -> DataFrame:
     with_later = bars.where(F.col("later_average").isNotNull())
     return with_later.withColumn("label", _rose("average", "later_average"))

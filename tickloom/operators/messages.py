@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import wire
 from tickloom.functions.evaluation import computed_once
-from tickloom.functions.json_values import json_number, json_string, with_object, with_objects
+from tickloom.functions.json_values import json_number, json_string, with_object
 from tickloom.functions.prices import has_symbol
+from tickloom.functions.times import parse_minute
 from tickloom.sources.topics import TopicNames
 
 RECORD_ID = ("partition_no", "msg_offset")
@@ -26,12 +27,10 @@ def check_tick_records(records: DataFrame) -> DataFrame:
 
     A message's first element is its tick. Only rejects keep their payload, so valid ticks travel light.
     """
-    tick = F.get("elements", 0)
-    fields = wire.tick_fields(tick)
     checked = (
-        with_objects(records, "elements", F.col("payload"), wire.TICK_FIELDS)
-        .withColumns({"symbol": fields["symbol"], "price": fields["price"]})
-        .withColumn("reason", _reason(tick))
+        wire.with_tick(records, F.col("payload"))
+        .withColumns({"symbol": F.col("tick.symbol"), "price": F.col("tick.price")})
+        .withColumn("reason", _reason(F.col("tick")))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     )
     verdict = ("symbol", "price", "payload", "reason")
@@ -123,15 +122,19 @@ def route_envelopes(
     kinds = F.create_map(*(F.lit(text) for pair in zip(topics, MESSAGE_FIELDS) for text in pair))
     opened = with_object(feed, "wrapper", F.col(message), wire.ENVELOPE_FIELDS).select(
         *kept,
-        F.try_element_at(kinds, json_string(F.col("wrapper.topic"))).alias("topic"),
+        F.try_element_at(kinds, F.col("wrapper.topic")).alias("topic"),
         json_string(F.col("wrapper.value")).alias("payload"),
     )
     topic, payload = F.col("topic"), F.col("payload")
     known = computed_once(opened, "topic", "payload").where(topic.isNotNull())
 
-    parsed = with_objects(known, "elements", F.when(topic == "ticks", payload), wire.TICK_FIELDS)
+    parsed = wire.with_tick(known, F.when(topic == "ticks", payload))
     parsed = with_object(parsed, "result", F.when(topic != "ticks", payload), wire.RESULT_FIELDS)
-    fields = wire.tick_fields(F.get("elements", 0))
+    fields = {
+        "symbol": F.col("tick.symbol"),
+        "point_time": parse_minute(F.col("tick.minute")).cast("double"),
+        "price": F.col("tick.price"),
+    }
     for name, value in wire.result_fields(F.col("result")).items():
         carriers = [kind for kind in ("stats", "signals") if name in MESSAGE_FIELDS[kind]]
         fields[name] = F.when(topic.isin(carriers), value).otherwise(fields.get(name))

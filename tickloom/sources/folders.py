@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path together with the session whose Hadoop configuration resolves it."""
@@ -17,11 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def _location(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -38,16 +45,16 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._location)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with `prefix`."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def size(self) -> int:
-        """The bytes stored below this folder."""
-        return self._file_system.getContentSummary(self._location).getLength()
+    def usage(self) -> Usage:
+        summary = self._file_system.getContentSummary(self._location)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def rename(self, target: Folder) -> None:
         """Give the folder a name that is not yet taken."""

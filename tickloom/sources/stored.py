@@ -140,7 +140,7 @@ class KeyedTable(_StoredTable):
     @staticmethod
     def _changes_outweigh_base(generation: Folder, commits: list[str]) -> bool:
         due = len(commits) % COMPACTION_INTERVAL == 0
-        return due and generation.size() > 2 * (generation / commits[0]).size()
+        return due and generation.usage().size > 2 * (generation / commits[0]).usage().size
 
 
 def _commit_folder(number: int, commit: str | None) -> str:

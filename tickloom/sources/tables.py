@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import OPERATOR_DEFAULTS, apply_defaults
+from tickloom.sources.folders import Folder
 
 SCHEMAS = {
     "watch_commands": "command_id bigint, symbol string, ts timestamp, op string",
@@ -35,6 +36,13 @@ SCHEMAS = {
     ),
 }
 
+# The tables whose rows hold JSON, where parsing costs far more than reading.
+_JSON_TABLES = ("quote_responses", "tick_records", "feed_envelopes", "bar_responses")
+
+# Up to this size, a table may be a single Parquet row group, which one task has to read alone.
+_ONE_TASK_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 64 * 2**10
+
 
 class Tables:
     """The input tables in one folder, each a Parquet file or folder called `<name>.parquet`."""
@@ -45,10 +53,21 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that also picks up files landed later."""
         # A file stream refuses the plain path of a single file but accepts a pattern for it.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return self._spread(name, self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern))
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal the rows of a JSON table in a few small files out to all cores, to parse them there."""
+        if name not in _JSON_TABLES:
+            return rows
+        files, size = Folder(self.spark, self._path(name)).usage()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if 2 * files < tasks and size < _ONE_TASK_BYTES else rows

@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.defaults import STATS_SECONDS
+from tickloom.functions.prices import mean_and_variance
 from tickloom.ml.models import KernelModel
 from tickloom.ml.scoring import score, score_by_model_id, with_model_in_force
 from tickloom.operators import messages
 from tickloom.operators.messages import RECORD_ID
-from tickloom.operators.stats import tumbling_stats
 from tickloom.operators.ticks import valid_ticks
 from tickloom.session import cached
 from tickloom.sources.folders import Folder
@@ -46,9 +47,13 @@ def start_analytics(
 
 def start_stats(run: StreamRun, records: DataFrame, topic: Topic, by_arrival: bool = False) -> None:
     """Publish one message with the mean and variance per symbol and tumbling window."""
-    ticks = _timed_ticks(run, records, by_arrival).dropDuplicates([*RECORD_ID, "ts"])
-    stats = _stamped(tumbling_stats(ticks), by_arrival)
-    run.start("stats", messages.encode_stats(stats, "stamp"), topic.publish)
+
+    def publish(closed: DataFrame, commit: str) -> None:
+        stats = closed.groupBy("symbol", "window_end").agg(*mean_and_variance())
+        topic.publish(messages.encode_stats(_stamped(stats, by_arrival), "stamp"), commit)
+
+    ticks = _timed_ticks(run, records, by_arrival)
+    run.start("stats", ticks_of_closed_windows(ticks, RECORD_ID, STATS_SECONDS, STATS_SECONDS), publish)
 
 
 def start_signals(

@@ -107,9 +107,13 @@ class StreamRun:
     def start(self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Start a query that hands each micro-batch of `rows` to `write`."""
         spark = rows.sparkSession
-        context = spark.sparkContext
+        context, checkpoint = spark.sparkContext, self.checkpoints / name
+        interrupted = set((checkpoint / "offsets").names()) - set((checkpoint / "commits").names())
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if str(batch_id) in interrupted:
+                # The writer may skip a replay, but Spark saves a batch's state only by computing it.
+                batch.write.format("noop").mode("append").save()
             write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -119,7 +123,7 @@ class StreamRun:
         partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
         borrowed = apply_defaults(spark, {**STATE_DEFAULTS, **partitions})
         try:
-            self.queries.append(writer.start(checkpointLocation=(self.checkpoints / name).path))
+            self.queries.append(writer.start(checkpointLocation=checkpoint.path))
         finally:
             for key in borrowed:
                 spark.conf.unset(key)

@@ -12,28 +12,29 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_job_takes_its_options_and_keeps_its_result(spark, awkward_dir, folder, capsys):
-    cli.main(["run", "most_volatile_symbols", "--data-dir", awkward_dir, "--out-dir", folder.path, "--places", "1"])
+    folders = ["--data-dir", awkward_dir, "--out-dir", folder.path]
+    cli.main(["run", "most_volatile_symbols", *folders, "--places", "1"])
     assert "swing" in capsys.readouterr().out
     kept = spark.read.parquet((folder / "most_volatile_symbols").path)
     assert [row.place for row in kept.select("place").distinct().collect()] == [1]
 
 
 def test_stages_hand_over_through_named_topics_and_a_trained_model(spark, awkward_dir, folder):
-    places = ["--data-dir", awkward_dir, "--out-dir", folder.path]
-    cli.main(["run", "train_classifier", *places, "--model-name", "mine"])
+    folders = ["--data-dir", awkward_dir, "--out-dir", folder.path]
+    cli.main(["run", "train_classifier", *folders, "--model-name", "mine"])
     model = ["--model-store", (folder / "models").path, "--model-name", "mine"]
     for stage in ("producer", "analytics", "relay"):
-        cli.main(["live", stage, *places, *model, "--tick-topic", "prices", "--finish"])
+        cli.main(["live", stage, *folders, *model, "--tick-topic", "prices", "--finish"])
 
     counts = [FileTopic(folder / "topics", name).read().count() for name in ("prices", "stats", "signals")]
     assert counts[0] == run_sql(awkward_dir, PRODUCED_MESSAGES).num_rows and all(counts)
     assert spark.read.parquet((folder / "feed").path).count() == sum(counts)
 
 
-@pytest.mark.parametrize("arguments", [[], ["run", "sliding_stats"], ["live", "analytics", "--data-dir", "in"]])
+@pytest.mark.parametrize("arguments", ["", "run sliding_stats", "live analytics --data-dir in"])
 def test_missing_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(arguments)
+        cli.main(arguments.split())
 
 
 def test_help_lists_every_job(capsys):

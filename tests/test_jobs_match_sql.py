@@ -1,9 +1,12 @@
 """Every job with an exact result must equal its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same, land, run_sql
+from tests.support import assert_same, land, run_sql, setting
+from tickloom.operators.segments import SEGMENT_ROWS_SETTING
 from tickloom.plans import (
     bars,
     bars_sql,
@@ -99,6 +102,12 @@ SQL_OF_JOB = {
 every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 
 
+def run_all(spark, data_dir):
+    """Run the jobs side by side in one session. Each future holds a job's rows or its error."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in SQL_OF_JOB}
+
+
 @pytest.fixture(scope="module")
 def only_models_dir(tmp_path_factory):
     tables = awkward_tables()
@@ -106,18 +115,34 @@ def only_models_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("only_models"), **models)
 
 
+@pytest.fixture(scope="module")
+def sample_runs(spark, sample_dir):
+    return run_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(spark, awkward_dir):
+    with setting(spark, SEGMENT_ROWS_SETTING, 12):
+        return run_all(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(spark, only_models_dir):
+    return run_all(spark, only_models_dir)
+
+
 @every_job
-def test_on_sample_data(spark, sample_dir, job):
-    assert_same(job(spark, sample_dir), run_sql(sample_dir, SQL_OF_JOB[job]))
+def test_on_sample_data(sample_dir, sample_runs, job):
+    assert_same(sample_runs[job].result(), run_sql(sample_dir, SQL_OF_JOB[job]))
 
 
 @every_job
-def test_on_awkward_rows_cut_into_segments(spark, awkward_dir, tiny_segments, job):
+def test_on_awkward_rows_cut_into_segments(awkward_dir, awkward_runs, job):
     expected = run_sql(awkward_dir, SQL_OF_JOB[job])
     assert expected.num_rows
-    assert_same(job(spark, awkward_dir), expected)
+    assert_same(awkward_runs[job].result(), expected)
 
 
 @every_job
-def test_on_empty_tables(spark, only_models_dir, job):
-    assert_same(job(spark, only_models_dir), run_sql(only_models_dir, SQL_OF_JOB[job]))
+def test_on_empty_tables(only_models_dir, empty_runs, job):
+    assert_same(empty_runs[job].result(), run_sql(only_models_dir, SQL_OF_JOB[job]))

@@ -14,6 +14,8 @@ from tickloom.sources.topics import KafkaTopic, TopicNames, from_kafka, to_kafka
 
 TICK = '{"StockSymbol":"A","LastTradePrice":%s}'
 
+PRICES = st.floats(allow_nan=False, allow_infinity=False)
+
 VERDICTS = {
     f"[{TICK % 1},{TICK % 2}]": 1.0,
     f"[{TICK % 1},7,[],null]": 1.0,
@@ -45,7 +47,14 @@ def test_each_payload_gets_its_price_or_its_reason(spark):
     assert dict(zip(VERDICTS, verdicts(spark, VERDICTS))) == VERDICTS
 
 
-def test_a_damaged_payload_is_malformed_exactly_when_python_cannot_parse_it(spark):
+@pytest.mark.parametrize(
+    "whole",
+    [
+        '[{"StockSymbol":"A\\n","x":[1,{"y":"z"}],"LastTradePrice":1.5},{"StockSymbol":{}}]',
+        '[{"StockSymbol":"AB","LastTradePrice":-12,"LastTradeDateTime":"2024-01-01T00:00Z"}]',
+    ],
+)
+def test_a_damaged_payload_is_malformed_exactly_when_python_cannot_parse_it(spark, whole):
     def is_tick_shaped(text):
         try:
             value = json.loads(text)
@@ -53,10 +62,10 @@ def test_a_damaged_payload_is_malformed_exactly_when_python_cannot_parse_it(spar
             return False
         return isinstance(value, list) and bool(value) and isinstance(value[0], dict)
 
-    whole = '[{"StockSymbol":"A\\n","x":[1,{"y":"z"}],"LastTradePrice":1.5},{"StockSymbol":{}}]'
     cuts = range(len(whole) + 1)
     damaged = [whole[:i] for i in cuts]
-    damaged += [whole[:i] + new + whole[i + gone :] for i in cuts for gone in (0, 1) for new in ["", *'[]{}",:\\\t0']]
+    for new in ["", *'[]{}",:\\\t0']:
+        damaged += [whole[:i] + new + whole[i + gone :] for i in cuts for gone in (0, 1)]
     assert [v != "malformed" for v in verdicts(spark, damaged)] == list(map(is_tick_shaped, damaged))
 
 
@@ -69,7 +78,7 @@ def test_wire_prices_are_cut_toward_zero_in_plain_digits(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(st.text(min_size=1), st.floats(allow_nan=False, allow_infinity=False)), min_size=20))
+@given(st.lists(st.tuples(st.text(min_size=1), PRICES), min_size=20))
 def test_full_precision_ticks_survive_encoding_and_an_envelope(spark, quotes):
     ticks = frame(spark, "tick_history", tick_rows(*((symbol, 0, price) for symbol, price in quotes)))
     records = messages.encode_ticks(ticks, whole_prices=False)
@@ -89,12 +98,14 @@ def test_result_messages_have_their_fields_in_order(spark):
     signal = json.loads(messages.encode_signals(window).first().payload)
     head = [("symbol", "A"), ("timestamp", at(10).timestamp())]
     assert list(stats.items()) == [*head, ("average", 103), ("variance", 5)]
-    assert list(signal.items()) == [*head, ("variance", 5), ("average", 103), ("trend", None), ("prediction", "1")]
+    tail = [("variance", 5), ("average", 103), ("trend", None), ("prediction", "1")]
+    assert list(signal.items()) == head + tail
 
 
 def test_clock_labels_floor_to_the_second(spark):
     labels = {47109.9: "13:05:09", 0.0: "00:00:00", -0.001: "23:59:59", 86400 * 2.0**60: "00:00:00"}
-    assert list(spark.range(1).select(*(clock_label(F.lit(t)) for t in labels)).first()) == list(labels.values())
+    shown = spark.range(1).select(*(clock_label(F.lit(seconds)) for seconds in labels)).first()
+    assert list(shown) == list(labels.values())
 
 
 def test_records_map_to_and_from_the_kafka_columns(spark):

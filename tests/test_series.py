@@ -78,6 +78,10 @@ def test_short_series_stay_whole(spark):
     assert SERIES.segments(events(spark, 4000)) is None
 
 
+def test_many_series_of_similar_length_stay_whole(spark, tiny_segments):
+    assert SERIES.segments(events(spark, 40_000).where("name <> 'hot'")) is None
+
+
 def test_a_dominant_series_is_spread_evenly_with_little_overlap(spark):
     rows = events(spark, 600_000)
     segments = SERIES.segments(rows, [Reach(before=29, after=10)])

@@ -46,7 +46,8 @@ def test_compaction_starts_a_new_generation_with_the_same_rows(folder, rows, mon
 
 
 def test_a_write_that_fails_halfway_leaves_no_trace(spark, folder, rows):
-    failing = spark.range(0, 8, 1, 8).selectExpr("'a' as name", "if(id < 7, id, raise_error('lost')) as value")
+    last_task_fails = "if(id < 7, id, raise_error('lost')) as value"
+    failing = spark.range(0, 8, 1, 8).selectExpr("'a' as name", last_task_fails)
     appended, keyed = AppendTable(folder / "a", SCHEMA), KeyedTable(folder / "k", SCHEMA, keys=["name"])
     for table, write in [(appended, appended.append), (keyed, keyed.upsert), (keyed, keyed.replace)]:
         write(rows(("a", 1)))

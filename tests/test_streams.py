@@ -79,6 +79,23 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, data_dir, folder,
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    "job, streamed",
+    [(streams.stream_model_swap, "tick_history"), (dashboard.quotes_to_dashboard_job, "quote_responses")],
+)
+def test_windows_stay_open_until_the_final_run(spark, data_dir, folder, job, streamed):
+    for is_last in deliveries(data_dir, [streamed], count=2):
+        result = job(spark, str(data_dir), folder.path, final=is_last)
+    assert_same(result, run_sql(data_dir, SQL_OF_JOB[job]))
+
+
+def test_ticks_after_the_final_run_are_not_lost_silently(spark, data_dir, folder):
+    streams.stats_stream_job(spark, land(data_dir, tick_records=record_rows(("A", 1, 5))), folder.path)
+    land(data_dir, tick_records=record_rows(("A", 99, 5), first_offset=1))
+    with pytest.raises(RuntimeError, match="already closed"):
+        streams.stats_stream_job(spark, str(data_dir), folder.path)
+
+
 def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, data_dir, folder, crash):
     tables = Tables(spark, data_dir)
     stats, signals = FileTopic(folder, "stats"), FileTopic(folder, "signals")
@@ -86,7 +103,8 @@ def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, da
     def application(final):
         model = newest_model(read_catalog(tables))
         with StreamRun(folder / "checkpoints", final=final) as run:
-            analytics.start_analytics(run, tables.stream("tick_records"), model, stats, signals, folder / "bad")
+            records = tables.stream("tick_records")
+            analytics.start_analytics(run, records, model, stats, signals, folder / "bad")
 
     for _ in deliveries(data_dir, ["tick_records"], count=2):
         application(final=False)
@@ -142,7 +160,8 @@ def test_resent_messages_are_recognised_across_restarts(spark, data_dir, folder)
     second = [(0, 1, at(1), "same"), (1, 1, at(2), "same"), (2, 1, at(1), "same ")]
     for records in (first, second):
         result = ingest.stream_retry_dedup(spark, land(data_dir, tick_records=records), folder.path)
-    assert rows_of(result, "ts", "payload") == [(at(1), "same"), (at(1), "same "), (at(2), "same"), (at(9e5), "")]
+    messages = [(at(1), "same"), (at(1), "same "), (at(2), "same"), (at(9e5), "")]
+    assert rows_of(result, "ts", "payload") == messages
     assert set(rows_of(result, "msg_offset", "partition_no", "ts", "payload")) <= {*first, *second}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -87,43 +87,55 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    shared.add_argument("--master", help="the Spark master; leave out under spark-submit")
-
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
-
     run = commands.add_parser("run", help="run one job over the landed tables")
     jobs = run.add_subparsers(required=True, dest="name", metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        options = jobs.add_parser(
-            name, parents=[shared], help=description.splitlines()[0], description=description
-        )
-        options.add_argument("--out-dir", help="where to keep the output; use one folder per job")
-        options.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        for option in inspect.signature(job).parameters.values():
-            if option.default is not option.empty and option.name != "out_dir":
-                kind = str if option.default is None else type(option.default)
-                flag = f"--{option.name.replace('_', '-')}"
-                options.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
-        options.set_defaults(action=_run_job)
-
-    live = commands.add_parser("live", parents=[shared], help="run the service, or one stage of it")
-    live.add_argument("name", choices=["producer", "analytics", "relay", "service"])
-    live.add_argument("--out-dir", required=True, help="the folder for topics, tables and checkpoints")
-    live.add_argument("--brokers", help="Kafka bootstrap servers; topics are file-backed without them")
-    live.add_argument("--tick-topic", default=TopicNames.ticks)
-    live.add_argument("--stats-topic", default=TopicNames.stats)
-    live.add_argument("--signal-topic", default=TopicNames.signals)
-    live.add_argument("--model-store", help="a trainer's models folder; default: the landed models")
-    live.add_argument("--model-name", default=training.MODEL_NAME)
-    live.add_argument("--lateness", type=int, default=LATENESS_SECONDS, help="seconds to wait for ticks")
-    live.add_argument("--memory", type=int, default=HOUR, help="seconds to recognise a repeated record")
-    pace = live.add_mutually_exclusive_group()
-    pace.add_argument("--every", default=f"{STATS_SECONDS} seconds", help="the micro-batch interval")
-    pace.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-    pace.add_argument("--finish", action="store_true", help="as --once, and close all windows for good")
-    live.set_defaults(action=_run_live)
+        purpose = inspect.getdoc(job)
+        _add_job_options(jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
+    _add_live_options(commands.add_parser("live", help="run the service, or one stage of it"))
     return parser
+
+
+def _add_shared_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    parser.add_argument("--master", help="the Spark master; leave out under spark-submit")
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each of the job's keyword parameters as an option."""
+    _add_shared_options(parser)
+    parser.add_argument("--out-dir", help="where to keep the output; use one folder per job")
+    parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    for name, parameter in inspect.signature(job).parameters.items():
+        default = parameter.default
+        if default is parameter.empty or name == "out_dir":
+            continue
+        if isinstance(default, bool):
+            reading = {"action": argparse.BooleanOptionalAction}
+        else:
+            reading = {"type": str if default is None else type(default)}
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
+    parser.set_defaults(action=_run_job)
+
+
+def _add_live_options(parser: argparse.ArgumentParser) -> None:
+    _add_shared_options(parser)
+    add = parser.add_argument
+    add("name", choices=["producer", "analytics", "relay", "service"])
+    add("--out-dir", required=True, help="the folder for topics, tables and checkpoints")
+    add("--brokers", help="Kafka bootstrap servers; topics are file-backed without them")
+    add("--tick-topic", default=TopicNames.ticks)
+    add("--stats-topic", default=TopicNames.stats)
+    add("--signal-topic", default=TopicNames.signals)
+    add("--model-store", help="a trainer's models folder; by default the newest landed model is used")
+    add("--model-name", default=training.MODEL_NAME)
+    add("--lateness", type=int, default=LATENESS_SECONDS, help="seconds to wait for late ticks")
+    add("--memory", type=int, default=HOUR, help="seconds for which a repeated record is recognised")
+    pace = parser.add_mutually_exclusive_group().add_argument
+    pace("--every", default=f"{STATS_SECONDS} seconds", help="the micro-batch interval")
+    pace("--once", action="store_true", help="process what has arrived, then stop")
+    pace("--finish", action="store_true", help="as --once, and close all windows for good")
+    parser.set_defaults(action=_run_live)

@@ -21,8 +21,10 @@ from tickloom.functions.evaluation import computed_once
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 20_000
 
-# No more segments than this are aimed for, however large the data. This bounds the cut table.
-MAX_SEGMENTS = 32_768
+# Segments are sized so that there are about this many per shuffle partition, counting no more than
+# MAX_PARTITIONS. That bounds the table of cuts, however large the data.
+SEGMENTS_PER_PARTITION = 4
+MAX_PARTITIONS = 16_384
 
 # Sampled rows per segment: to estimate a series' length, and at least to place its cuts.
 _LENGTH_SAMPLES = 32
@@ -112,24 +114,13 @@ def plan_segments(
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    budget = min(MAX_SEGMENTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    # A series outside the `budget` longest fills under a quarter of an average shuffle partition.
-    rate = min(1.0, _LENGTH_SAMPLES / least_rows)
-    longest = (
-        _sample(rows, identity, rate)
-        .groupBy(*keys)
-        .agg((F.count("*") / rate).alias("_length"))
-        .where(F.col("_length") > 2 * least_rows)
-        .orderBy(F.desc("_length"))
-        .limit(budget)
-        .toArrow()
-    )
+    partitions = min(MAX_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    longest = _long_series(rows, keys, identity, least_rows, partitions)
     lengths = longest["_length"].to_pylist()
     if not lengths:
         return None
 
-    segment_rows = max(least_rows, sum(lengths) / budget)
+    segment_rows = max(least_rows, sum(lengths) / (SEGMENTS_PER_PARTITION * partitions))
     pieces = [math.ceil(length / segment_rows) for length in lengths]
     wanted = spark.createDataFrame(longest.select(keys).append_column("_pieces", pa.array(pieces)))
     neighbours = sum(reach.before + reach.after for reach in reaches)
@@ -140,6 +131,24 @@ def plan_segments(
     return Segments(keys, order, reaches, spark.createDataFrame(stretches), most_stretches)
 
 
+def _long_series(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], least_rows: int, partitions: int
+) -> pa.Table:
+    """The series that would fill over half a shuffle partition, with their estimated `_length`."""
+    rate = min(1.0, _LENGTH_SAMPLES / least_rows)
+    total_then_series = (
+        _sample(rows, identity, rate)
+        .groupingSets([[], keys], *keys)
+        .agg((F.count("*") / rate).alias("_length"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_length") > 2 * least_rows)
+        .orderBy(F.desc("_is_total"), F.desc("_length"))
+        .limit(1 + 2 * partitions)
+        .toArrow()
+    )
+    total, *lengths = total_then_series["_length"].to_pylist() or [0]
+    return total_then_series.slice(1, sum(length > total / (2 * partitions) for length in lengths))
+
+
 def _sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
     if rate >= 1:
         return rows

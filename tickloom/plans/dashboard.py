@@ -91,10 +91,12 @@ def stream_latest_points(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read().select(*_POINT)
 
 
-def quotes_to_dashboard_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quotes_to_dashboard_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+) -> DataFrame:
     """The whole system: quotes pass through producer, analytics and relay to the chart series."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    with StreamRun(out / "checkpoints", final=True) as run:
+    with StreamRun(out / "checkpoints", final=final) as run:
         series = start_service(
             run,
             tables.stream("quote_responses"),

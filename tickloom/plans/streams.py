@@ -1,4 +1,8 @@
-"""Jobs that run the analytic streams over landed data, to its end and without dropping late rows."""
+"""Jobs that run the analytic streams over landed data, to its end and without dropping late rows.
+
+Jobs that publish each window once take `final`. Turn it off while more input is still to land: the
+windows then stay open until a final run on the same `out_dir`.
+"""
 
 from __future__ import annotations
 
@@ -20,21 +24,25 @@ _STATS = ("symbol", "window_end", "average", "variance")
 _SIGNAL = (*_STATS, "trend", "prediction")
 
 
-def stats_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stats_stream_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+) -> DataFrame:
     """From raw tick records, publish each symbol's mean and variance for every 5 seconds."""
     records, out = Tables(spark, data_dir).stream("tick_records"), output_folder(spark, out_dir)
     topic = FileTopic(out / "topics", "stats")
-    with StreamRun(out / "checkpoints", final=True) as run:
+    with StreamRun(out / "checkpoints", final=final) as run:
         analytics.start_stats(run, records, topic)
         analytics.start_quarantine(run, records, out / "tick_quarantine")
     return _published(topic).select(*_STATS)
 
 
-def signal_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def signal_stream_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+) -> DataFrame:
     """From raw tick records, publish each symbol's 30-second signal every 10 seconds."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     records, topic = tables.stream("tick_records"), FileTopic(out / "topics", "signals")
-    with StreamRun(out / "checkpoints", final=True) as run:
+    with StreamRun(out / "checkpoints", final=final) as run:
         analytics.start_signals(run, records, newest_model(read_catalog(tables)), topic)
         analytics.start_quarantine(run, records, out / "tick_quarantine")
     return _published(topic).select(*_SIGNAL)
@@ -88,10 +96,12 @@ def live_broker_job(
     return sent.withColumnRenamed("window_end", "sent_at")
 
 
-def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_swap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+) -> DataFrame:
     """Score the signal stream with whichever model was in force at each window's end."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    with StreamRun(out / "checkpoints", final=True) as run:
+    with StreamRun(out / "checkpoints", final=final) as run:
         table = analytics.start_model_swap(
             run, tables.stream("tick_history"), lambda: read_catalog(tables), out / "model_signals"
         )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +32,8 @@ STATE_DEFAULTS = {
 _END_OF_INPUT = "timestamp '9000-01-01 00:00:00Z'"
 _UNTIL_END_OF_INPUT = 3000 * 365 * DAY
 
+_STARTING = threading.Lock()
+
 
 @dataclass
 class StreamRun:
@@ -106,8 +110,7 @@ class StreamRun:
 
     def start(self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Start a query that hands each micro-batch of `rows` to `write`."""
-        spark = rows.sparkSession
-        context, checkpoint = spark.sparkContext, self.checkpoints / name
+        context, checkpoint = rows.sparkSession.sparkContext, self.checkpoints / name
         interrupted = set((checkpoint / "offsets").names()) - set((checkpoint / "commits").names())
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -118,15 +121,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        # A query copies the settings as it starts. Its state partitions are never coalesced, so
-        # without a configured number there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        borrowed = apply_defaults(spark, {**STATE_DEFAULTS, **partitions})
-        try:
+        with _state_settings(rows.sparkSession):
             self.queries.append(writer.start(checkpointLocation=checkpoint.path))
-        finally:
-            for key in borrowed:
-                spark.conf.unset(key)
 
     def settle(self) -> None:
         """Let the queries so far finish before a stage that reads their output starts.
@@ -145,7 +141,28 @@ class StreamRun:
         """Return when all queries have ended, or raise as soon as one has failed."""
         while not all([query.awaitTermination(1) for query in self.queries]):
             pass
+        if self.lateness is None and self.dropped_rows():
+            raise RuntimeError("rows arrived for windows that a final run had already closed")
+
+    def dropped_rows(self) -> int:
+        """How many rows, or partial aggregates of rows, recent micro-batches dropped as too late."""
+        reports = (report for query in self.queries for report in query.recentProgress)
+        return sum(state.numRowsDroppedByWatermark for r in reports for state in r.stateOperators)
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the defaults for stateful queries, which copy the settings as they start."""
+    # State partitions are never coalesced, so without a configured number there is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _STARTING:
+        lent = apply_defaults(spark, {**STATE_DEFAULTS, **partitions})
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

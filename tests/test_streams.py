@@ -18,6 +18,7 @@ from tickloom.plans.common_sql import TICKS, period_end
 from tickloom.plans.dashboard_sql import CHART_SERIES_FROM_QUOTES
 from tickloom.plans.examples_sql import WINDOW_EXAMPLES
 from tickloom.sources.folders import Folder
+from tickloom.sources.stored import KeyedTable
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming import analytics
@@ -216,8 +217,10 @@ def test_a_model_saved_under_a_running_stream_takes_over(spark, data_dir, folder
     assert scored == [(at(end), *rest) for end, *rest in expected]
 
 
-def test_online_retraining_labels_every_window_and_uses_its_new_models(spark, awkward_dir, data_dir, folder):
-    signals = training.online_retraining(spark, awkward_dir, folder.path)
+def test_retraining_labels_every_window_and_uses_its_new_models(spark, awkward_dir, data_dir, folder, crash):
+    run = partial(training.online_retraining, spark, awkward_dir, folder.path)
+    crash(run, after="training_summary")
+    signals = run()
     windows = run_sql(awkward_dir, streams_sql.SIGNAL_MESSAGES)
     assert rows_of(signals, "symbol", "window_end") == rows_of(windows, "symbol", "window_end")
 
@@ -228,6 +231,8 @@ def test_online_retraining_labels_every_window_and_uses_its_new_models(spark, aw
     examples = run_sql(land(data_dir, tick_history=run_sql(awkward_dir, as_archive)), WINDOW_EXAMPLES)
     labelled = ("symbol", "window_end", "label")
     assert rows_of(signals.where(F.col("label").isNotNull()), *labelled) == rows_of(examples, *labelled)
+    summary = KeyedTable(folder / "training_summary", "n bigint").read()
+    assert summary.agg(F.sum("n")).first()[0] == examples.num_rows
 
     saved = [model for _, model in rows_of(ModelStore(folder / "models").history(), "saved_at", "model_id")]
     used = list(dict.fromkeys(model for _, model in rows_of(signals, "window_end", "model_id")))

@@ -41,7 +41,7 @@ def price_spikes(ticks: DataFrame, deviations: float = 6.0, least_ticks: int = 5
 
 
 def clipped_stats(
-    ticks: DataFrame, deviations: float = 3.0, passes: int = 10, chunk_levels: int = 50_000
+    ticks: DataFrame, deviations: float = 3.0, passes: int = 10, chunk_levels: int = 250_000
 ) -> DataFrame:
     """Each symbol's daily mean and variance after repeatedly dropping its outlying prices.
 

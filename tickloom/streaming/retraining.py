@@ -43,9 +43,9 @@ class OnlineTrainer:
         self._summary = KeyedTable(
             folder / "training_summary", f"cell bigint, label int, n bigint, {_FEATURE_FIELDS}"
         )
-        # The windows without a label yet, and each symbol's last ticks, which count toward one.
-        self._waiting = KeyedTable(
-            folder / "waiting",
+        # The windows that the last batch left waiting or labelled, and each symbol's last ticks.
+        self._recent = KeyedTable(
+            folder / "recent_events",
             "symbol string, ts timestamp, is_tick boolean, partition_no bigint, msg_offset bigint,"
             f" price double, {_FEATURE_FIELDS}",
         )
@@ -59,40 +59,44 @@ class OnlineTrainer:
         return self._signals.read().join(self._labels.read(), ["symbol", "window_end"], "left")
 
     def _update(self, closed: DataFrame, commit: str) -> None:
-        """A table is committed after all that is computed from it, so a replay redoes no step."""
+        """Each step reads what the one before it stored, so a replay can pick up at any of them."""
         with cached(closed):
             if not closed.count():
                 return
             last_price = F.max_by("price", "position").alias("price")
             windows = with_features(series_stats(closed, window_series(RECORD_ID), last_price))
-            with cached(windows), cached(self._timeline(closed, windows)) as timeline:
-                model = self._store.load(self._name)
-                signals = score(windows, model).withColumn("model_id", F.lit(model.model_id))
-                self._signals.append(signals, commit)
-                self._learn(timeline, commit)
-        self._store.save(training.fit_summary(self._summary.read()), self._name, commit)
-
-    def _timeline(self, closed: DataFrame, windows: DataFrame) -> DataFrame:
-        """The waiting and the new windows and ticks, with a `label` where it can be told."""
+            with cached(windows):
+                self._predict(windows, commit)
+                self._label(closed, windows, commit)
+        self._learn(commit)
+
+    def _predict(self, windows: DataFrame, commit: str) -> None:
+        model = self._store.load(self._name)
+        self._signals.append(score(windows, model).withColumn("model_id", F.lit(model.model_id)), commit)
+
+    def _label(self, closed: DataFrame, windows: DataFrame, commit: str) -> None:
+        """Put the new windows and ticks after the waiting ones, and label what can be told."""
+        waiting = self._recent.read().where(F.col("label").isNull()).drop("label")
+        no_record = dict.fromkeys(RECORD_ID, F.lit(0))
+        ends = windows.withColumns({"ts": F.col("window_end"), "is_tick": F.lit(False), **no_record})
         # Every tick is released with several windows, but lies in the last slide of only one.
         ticks = closed.where(F.col("window_end") == period_end("ts", SLIDE_SECONDS))
-        ends = {"ts": F.col("window_end"), "is_tick": F.lit(False), **dict.fromkeys(RECORD_ID, F.lit(0))}
-        waiting = self._waiting.read()
         events = (
-            waiting.unionByName(windows.withColumns(ends), allowMissingColumns=True)
+            waiting.unionByName(ends, allowMissingColumns=True)
             .unionByName(ticks.withColumn("is_tick", F.lit(True)), allowMissingColumns=True)
             .select(*waiting.columns, F.when(F.col("is_tick"), F.col("price")).alias("tick_price"))
         )
-        followed = _TIMELINE.annotate(events, later=ahead("tick_price", self._horizon, skip_nulls=True))
-        return followed.withColumn("label", (F.col("later") > F.col("price")).cast("int"))
-
-    def _learn(self, timeline: DataFrame, commit: str) -> None:
-        windows, labelled = timeline.where(~F.col("is_tick")), F.col("label").isNotNull()
-        examples = windows.where(labelled).withColumnRenamed("ts", "window_end")
-        self._labels.append(examples, commit)
+        labelled = (
+            _TIMELINE.annotate(events, later=ahead("tick_price", self._horizon, skip_nulls=True))
+            .where(~F.col("is_tick"))
+            .withColumn("label", (F.col("later") > F.col("price")).cast("int"))
+        )
+        last_ticks = _TIMELINE.last(events.where("is_tick"), self._horizon)
+        self._recent.replace(labelled.unionByName(last_ticks, allowMissingColumns=True), commit)
 
+    def _learn(self, commit: str) -> None:
+        examples = self._recent.read().where(F.col("label").isNotNull())
+        self._labels.append(examples.withColumnRenamed("ts", "window_end"), commit)
         cells = self._summary.read().unionByName(training.summarise(examples))
         self._summary.replace(training.merge_summaries(cells), commit)
-
-        last_ticks = _TIMELINE.last(timeline.where("is_tick"), self._horizon)
-        self._waiting.replace(windows.where(~labelled).unionByName(last_ticks), commit)
+        self._store.save(training.fit_summary(self._summary.read()), self._name, commit)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,12 +95,14 @@ class StreamRun:
 
     def deduplicated(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Rows for windows that are updated in place: each `identity` once, within the lateness."""
+        rows = _without_nearby_copies(rows, identity)
         if self.lateness is not None:
             rows = rows.withWatermark("ts", f"{self.lateness} seconds")
         return rows.dropDuplicates([*identity, "ts"])
 
     def first_copies(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The first of the rows that are equal in `identity`, however late it comes."""
+        rows = _without_nearby_copies(rows, identity)
         if self.memory is None:
             return rows.dropDuplicates(list(identity))
         return (
@@ -154,6 +158,22 @@ class StreamRun:
             query.stop()
 
 
+def _without_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch, before they are shuffled.
+
+    Spark's streaming de-duplication has no partial step, so it would send every copy of a row that
+    is repeated endlessly to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.table({**{name: batch[name] for name in identity}, "row": np.arange(len(batch))})
+            firsts = ids.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the defaults for stateful queries, which copy the settings as they start."""

@@ -131,7 +131,8 @@ def start_chart_series(
     """Keep the last `count` points of every series, numbered in `point_no`, in `chart_series`.
 
     With `watched`, which gives the current watchlist, only points received during their symbol's
-    current subscription are taken.
+    current subscription are taken. A removed symbol's series stay stored until it is added again,
+    so a reader of a running stream's table should apply `charts.since_watched` too.
     """
     numbered = points.withColumn("point_no", F.lit(0))
     table = KeyedTable(folder / "chart_series", numbered.schema, keys=series.keys)

@@ -1,4 +1,4 @@
-"""Sliding-window statistics of a tick stream.
+"""Windows over a tick stream that are published once, when they close.
 
 A late tick moves every later one a place along, so a window's trend cannot be kept as running sums:
 its ticks have to wait in state until the window closes. Holding them per symbol would pile a dominant

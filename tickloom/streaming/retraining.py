@@ -47,7 +47,7 @@ class OnlineTrainer:
         self._recent = KeyedTable(
             folder / "recent_events",
             "symbol string, ts timestamp, is_tick boolean, partition_no bigint, msg_offset bigint,"
-            f" price double, {_FEATURE_FIELDS}",
+            f" price double, {_FEATURE_FIELDS}, label int",
         )
 
     def start(self, run: StreamRun, records: DataFrame) -> None:

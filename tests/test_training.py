@@ -11,10 +11,10 @@ from tests.support import assert_rows, assert_same, at, land, rows_of, run_sql
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import KernelModel, ModelStore, NoModelError, read_catalog
-from tickloom.ml.numerics import fit_linear_svm, margins
+from tickloom.ml.numerics import fit_kernel_svm, fit_linear_svm, margins
 from tickloom.ml.scoring import score, score_by_every_model
 from tickloom.ml.selection import GridSearch
-from tickloom.ml.training import fit_classifier, summarise
+from tickloom.ml.training import COST, GAMMA, LANDMARKS, fit_classifier, summarise
 from tickloom.plans import scoring, training
 from tickloom.plans.bars_sql import BARS_IN_RANGE
 from tickloom.plans.common_sql import with_features
@@ -79,6 +79,18 @@ def test_the_summary_counts_every_example_and_stops_growing(spark):
     assert counted == 2_000_000 and cells < 25_000
 
 
+def test_fitting_the_summary_is_as_good_as_fitting_every_example(spark, examples):
+    rows = examples.to_pandas()
+    points, labels = rows[list(FEATURES)].to_numpy(), rows.label.to_numpy()
+
+    def mean_hinge_loss(intercept, vectors):
+        return np.maximum(0, 1 - (2 * labels - 1) * margins(points, GAMMA, intercept, vectors)).mean()
+
+    model = KernelModel.from_row(fit_classifier(spark.createDataFrame(examples)).first())
+    unsummarised = fit_kernel_svm(points, labels, np.full(len(rows), COST), GAMMA, LANDMARKS)
+    assert mean_hinge_loss(model.intercept, model.vectors) <= 1.005 * mean_hinge_loss(*unsummarised)
+
+
 def test_too_few_labels_are_refused(spark):
     with pytest.raises(ValueError, match="0 up"):
         fit_classifier(sphere(spark, 50, "false"))

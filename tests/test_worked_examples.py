@@ -103,8 +103,8 @@ def test_folds_are_consecutive_blocks_with_the_larger_first(spark):
 def test_a_correct_not_up_counts_toward_accuracy_only(spark):
     log = frame(spark, "prediction_log", [(i, "A", at(30 + i), said) for i, said in enumerate("101001")])
     archive = ticks(spark, [("A", i, price) for i, price in enumerate(PEAK)])
-    judged = outcomes.prediction_outcomes(outcomes.valid_predictions(log), archive)
-    assert_rows(rows_of(outcomes.hit_rates(judged)), [("A", 6, 1, 1 / 6, 1 / 2)])
+    decided = outcomes.prediction_outcomes(outcomes.valid_predictions(log), archive)
+    assert_rows(rows_of(outcomes.hit_rates(decided)), [("A", 6, 1, 1 / 6, 1 / 2)])
 
 
 def test_an_unbroken_chain_of_trades_carries_across_segments(spark, tiny_segments):

@@ -22,6 +22,8 @@ from tickloom.ml.training import COST, summarise
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Predicts up where `weights . features + intercept` is positive."""
+
     weights: Sequence[float] = (0.0, 0.0, 0.0)
     intercept: float = 0.0
 

@@ -94,8 +94,8 @@ def fit_summaries(
 
 
 def fit_summary(cells: DataFrame, gamma: float = GAMMA, cost: float = COST) -> DataFrame:
-    """Fit one kernel SVM to a whole summary. No row is returned unless it has both labels."""
-    return fit_summaries(cells.withColumn("whole", F.lit(True)), ["whole"], gamma, cost).drop("whole")
+    """Fit one kernel SVM to one summary, which the grid bounds. No row unless it has both labels."""
+    return fit_summaries(cells.withColumn("fit_no", F.lit(1)), ["fit_no"], gamma, cost).drop("fit_no")
 
 
 def fit_classifier(examples: DataFrame, gamma: float = GAMMA, cost: float = COST) -> DataFrame:

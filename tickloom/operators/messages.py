@@ -96,10 +96,10 @@ def encode_signals(signals: DataFrame, stamp: str = "window_end") -> DataFrame:
     return _window_records(signals, wire.signal_payload(F.col(stamp)))
 
 
-def decode_results(records: DataFrame, stamp: str = "window_end") -> DataFrame:
-    """Add the fields of stats or signal messages to their records, the message time as `stamp`."""
+def decode_results(records: DataFrame) -> DataFrame:
+    """Add the fields of stats or signal messages to their records, the message time as `window_end`."""
     fields = wire.result_fields(F.col("document"))
-    fields[stamp] = F.timestamp_seconds(fields.pop("point_time"))
+    fields["window_end"] = F.timestamp_seconds(fields.pop("point_time"))
     parsed = with_object(records, "document", F.col("payload"), wire.RESULT_FIELDS)
     return parsed.withColumns(fields).drop("document", "payload")
 

@@ -56,7 +56,7 @@ def rose_after(horizon: int) -> Column:
 def prediction_outcomes(
     predictions: DataFrame, ticks: DataFrame, horizon: int = HORIZON, **columns: Running
 ) -> DataFrame:
-    """The predictions that can be judged, with the prices that decide them."""
+    """The predictions whose outcome is known, with the prices that decide them."""
     later = F.col(f"later_{horizon}")
     return (
         follow_predictions(predictions, ticks, [horizon], **columns)

@@ -38,26 +38,32 @@ TREND = "CASE WHEN min(price) < max(price) THEN regr_slope(place, price) END"
 
 
 def period_start(ts: str, seconds: int) -> str:
+    """The start of the epoch-aligned period that holds `ts`."""
     return f"to_timestamp(epoch_us({ts}) // {seconds}000000 * {seconds})"
 
 
 def period_end(ts: str, seconds: int) -> str:
+    """The exclusive end of the epoch-aligned period that holds `ts`."""
     return f"({period_start(ts, seconds)} + INTERVAL {seconds} SECOND)"
 
 
 def clock_label(epoch_seconds: str) -> str:
+    """Epoch seconds as a clock time."""
     return f"strftime(to_timestamp(floor({epoch_seconds})), '%H:%M:%S')"
 
 
 def document(text: str) -> str:
+    """The text if it is valid JSON, else null."""
     return f"CASE WHEN json_valid({text}) THEN {text} END"
 
 
 def string_at(doc: str, path: str) -> str:
+    """The JSON string at `path`, else null."""
     return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN ({doc} ->> '{path}') END"
 
 
 def number_at(doc: str, path: str, quoted_too: bool = False) -> str:
+    """The finite JSON number at `path`, or with `quoted_too` the number in a string, else null."""
     text = f"({doc} ->> '{path}')"
     readable = f"json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     if quoted_too:
@@ -67,6 +73,7 @@ def number_at(doc: str, path: str, quoted_too: bool = False) -> str:
 
 
 def in_sliding_windows(ticks: str) -> str:
+    """Each tick three times, once with the end of each of its sliding windows."""
     return f"""
     SELECT *, {period_start("ts", 10)} + to_seconds(unnest([10, 20, 30])) AS window_end
     FROM ({ticks})
@@ -74,6 +81,7 @@ def in_sliding_windows(ticks: str) -> str:
 
 
 def tumbling_windows(ticks: str) -> str:
+    """Mean and variance per symbol and 5 seconds."""
     return f"""
     SELECT symbol, {period_end("ts", 5)} AS window_end,
            count(*) AS n, avg(price) AS average, var_pop(price) AS variance
@@ -82,6 +90,7 @@ def tumbling_windows(ticks: str) -> str:
 
 
 def sliding_windows(ticks: str, order: str = "ts, tick_id") -> str:
+    """Mean, variance and trend per symbol and sliding window."""
     return f"""
     SELECT symbol, window_end, count(*) AS n, avg(price) AS average, var_pop(price) AS variance,
            {TREND} AS trend
@@ -92,6 +101,7 @@ def sliding_windows(ticks: str, order: str = "ts, tick_id") -> str:
 
 
 def with_features(rows: str, mean: str = "average") -> str:
+    """Rows of statistics with their unit-length features."""
     return f"""
     SELECT * EXCLUDE (norm), coalesce({mean} / norm, 0) AS x_mean,
            coalesce(variance / norm, 0) AS x_variance, coalesce(trend / norm, 0) AS x_trend
@@ -101,6 +111,7 @@ def with_features(rows: str, mean: str = "average") -> str:
 
 
 def scored(rows: str, models: str = NEWEST_MODEL) -> str:
+    """Each row once per model, with its margin and prediction."""
     return f"""
     SELECT * EXCLUDE (terms), {MARGIN} AS margin, (margin > 0)::INT AS prediction
     FROM (SELECT *, unnest((SELECT list(m) FROM ({models}) m), max_depth := 2) FROM ({rows}))
@@ -108,6 +119,7 @@ def scored(rows: str, models: str = NEWEST_MODEL) -> str:
 
 
 def watched_at_the_time(rows: str) -> str:
+    """The rows whose symbol's last request up to their time was an add."""
     return f"""
     SELECT * FROM ({rows}) r
     WHERE 'add' = (SELECT arg_max(op, (c.ts, command_id)) FROM ({COMMANDS}) c
@@ -116,6 +128,7 @@ def watched_at_the_time(rows: str) -> str:
 
 
 def last_points(points: str, *order: str) -> str:
+    """The last 100 points of each series, numbered oldest first."""
     return f"""
     SELECT *, (row_number() OVER (PARTITION BY symbol, metric ORDER BY {", ".join(order)}))::INT
               AS point_no

@@ -5,6 +5,7 @@ from tickloom.plans.stats_sql import SLIDING_STATS
 
 
 def framed_bars(bars: str, order: str) -> str:
+    """Every bar with its place, the statistics of its frame and its label."""
     return f"""
     SELECT *, avg(average) OVER frame AS mean, var_pop(average) OVER frame AS variance,
            CASE WHEN min(average) OVER frame < max(average) OVER frame

@@ -1,4 +1,4 @@
-"""Jobs that judge the published predictions against the tick archive."""
+"""Jobs that check the published predictions against the tick archive."""
 
 from __future__ import annotations
 

@@ -1,9 +1,10 @@
-"""The results of the jobs that judge predictions, in DuckDB SQL."""
+"""The results of the jobs that score predictions, in DuckDB SQL."""
 
 from tickloom.plans.common_sql import NUMBERED_TICKS
 
 
 def followed_predictions(*horizons: int) -> str:
+    """Each prediction once per horizon, with its anchor and its later tick where they exist."""
     return f"""
     WITH ticks AS ({NUMBERED_TICKS}),
     instants AS (SELECT symbol, ts, max(place) AS place FROM ticks GROUP BY symbol, ts),

@@ -5,6 +5,7 @@ from tickloom.plans.examples_sql import BAR_EXAMPLES, ROLLING_FEATURES, WINDOW_E
 
 
 def signals(ticks: str, order: str = "ts, tick_id") -> str:
+    """The sliding windows of the ticks, scored by the newest model."""
     return f"""
     SELECT symbol, window_end, average, variance, trend, margin, prediction
     FROM ({scored(with_features(sliding_windows(ticks, order)))})

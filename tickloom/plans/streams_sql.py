@@ -39,13 +39,13 @@ FROM windows LEFT JOIN ({MODELS}) USING (model_id)
 """
 
 PUNCTUAL_STATS = f"""
-WITH judged AS (
+WITH screened AS (
     SELECT symbol, {period_end("ts", 5)} AS window_end,
            CASE WHEN received_at < window_end + INTERVAL 10 SECOND THEN price END AS accepted
     FROM ({TICKS}))
 SELECT symbol, window_end, count(accepted) AS n, count(*) - count(accepted) AS dropped,
        avg(accepted) AS average, var_pop(accepted) AS variance
-FROM judged GROUP BY ALL
+FROM screened GROUP BY ALL
 """
 
 DAILY_STATS = f"""

@@ -49,10 +49,15 @@ class Folder:
         """The sorted names of the entries that start with `prefix`."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        # Joined inside the JVM: a long-lived table has too many entries to fetch one call at a time.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def usage(self) -> Usage:
+        """How many files and bytes lie at or below this path."""
         summary = self._file_system.getContentSummary(self._location)
         return Usage(summary.getFileCount(), summary.getLength())
 

@@ -23,6 +23,8 @@ COMPACTION_INTERVAL = 16
 
 @dataclass
 class _StoredTable:
+    """Rows are fitted to `schema` by name as they are written; other columns are left out."""
+
     folder: Folder
     schema: StructType | str
     partition_by: Sequence[str] = ()

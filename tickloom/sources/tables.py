@@ -39,8 +39,8 @@ SCHEMAS = {
 # The tables whose rows hold JSON, where parsing costs far more than reading.
 _JSON_TABLES = ("quote_responses", "tick_records", "feed_envelopes", "bar_responses")
 
-# Up to this size, a table may be a single Parquet row group, which one task has to read alone.
-_ONE_TASK_BYTES = 128 * 2**20
+# Spark gives a task at least 4 MB of a file. Below half of that per core, most cores would be idle.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
 _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
@@ -69,5 +69,7 @@ class Tables:
         if name not in _JSON_TABLES:
             return rows
         files, size = Folder(self.spark, self._path(name)).usage()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if 2 * files < tasks and size < _ONE_TASK_BYTES else rows
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        leaves_cores_idle = 2 * files < tasks and size < cores * _SMALL_BYTES_PER_CORE
+        return rows.repartition(tasks) if leaves_cores_idle else rows

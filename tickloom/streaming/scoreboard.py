@@ -2,7 +2,7 @@
 
 A late tick can change any outcome that reaches across it, so ticks and predictions are logged by date.
 A table of hourly counts tells how far back a batch can have an effect. Only that stretch of the log is
-read and judged again, and for a punctual batch that is the last hour or two.
+read and scored again, and for a punctual batch that is the last hour or two.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class Scoreboard:
             self._days.upsert(self._sum_days(scope), commit)
 
     def _scope(self, events: DataFrame) -> DataFrame:
-        """Per symbol with new events, the first hour to judge again and the first to read.
+        """Per symbol with new events, the first hour to score again and the first to read.
 
         An hour's predictions are settled if `horizon` ticks lie between it and the new events. The
         first unsettled ones may be anchored in the last earlier hour that has a tick.
@@ -90,19 +90,19 @@ class Scoreboard:
         )
         return changed.join(earlier, "symbol", "left").select(
             "symbol",
-            F.least(changed_from, "first_open").alias("judge_from"),
+            F.least(changed_from, "first_open").alias("rescore_from"),
             F.least(changed_from, "first_open", "last_anchor").alias("read_from"),
         )
 
     def _count_hours(self, events: DataFrame) -> DataFrame:
-        is_tick, is_judged = F.col("tick_id").isNotNull(), F.col("ts") >= F.col("judge_from")
+        is_tick, is_rescored = F.col("tick_id").isNotNull(), F.col("ts") >= F.col("rescore_from")
         ticks = (
             events.where(is_tick & (F.col("ts") >= F.col("read_from")))
-            .select(*TICK_COLUMNS, is_judged.alias("is_judged"))
+            .select(*TICK_COLUMNS, is_rescored.alias("is_rescored"))
             .distinct()
         )
         predictions = (
-            events.where(~is_tick & is_judged)
+            events.where(~is_tick & is_rescored)
             .select("prediction_id", "symbol", F.col("ts").alias("window_end"), "prediction")
             .distinct()
         )
@@ -110,7 +110,7 @@ class Scoreboard:
             "symbol", F.col("window_end").alias("ts"), "prediction", rose_after(self._horizon).alias("rose")
         )
         return (
-            outcomes.unionByName(ticks.where("is_judged"), allowMissingColumns=True)
+            outcomes.unionByName(ticks.where("is_rescored"), allowMissingColumns=True)
             .groupBy("symbol", times.period_start("ts", times.HOUR).alias("hour"))
             .agg(
                 F.count("tick_id").alias("ticks"),
@@ -125,7 +125,7 @@ class Scoreboard:
             self._hours.read()
             .join(scope, "symbol")
             .withColumn("trade_date", times.utc_date("hour"))
-            .where(F.col("trade_date") >= times.utc_date("judge_from"))
+            .where(F.col("trade_date") >= times.utc_date("rescore_from"))
             .groupBy("symbol", "trade_date")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where(F.col("scored") + F.col("pending") > 0)

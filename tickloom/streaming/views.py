@@ -69,7 +69,7 @@ def start_watched_stats(
 ) -> KeyedTable:
     """Keep window stats of the ticks whose symbol was watched at the tick's own time.
 
-    Requests are logged as they arrive, and each batch of ticks is judged by the log so far. So a
+    Requests are logged as they arrive, and each batch of ticks is filtered by the log so far. So a
     request must arrive no later than the ticks it governs.
     """
     ticks = valid_ticks(history)

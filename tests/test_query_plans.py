@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import at, land, physical_plan, setting, tick_rows
 from tickloom.plans import bars, dashboard, examples, ingest, outcomes, scoring, stats, watchlist
 
 
@@ -43,6 +43,25 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, job):
     assert ", Partial" in physical_plan(job(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", [watchlist.watchlist_filter, stats.price_spikes])
+def test_a_dominant_symbols_join_partition_is_split(spark, tmp_path, job):
+    for part in range(4):
+        hot = [("HOT", 20, price) for price in range(3000)]
+        cold = [(f"S{number % 50}", number % 30, number) for number in range(500)]
+        land(tmp_path, tick_history=tick_rows(*hot, *cold, first_id=part * 10**6))
+    land(tmp_path, watch_commands=[(1, "HOT", at(0), "add")])
+    # These settings stand in for large data: nothing fits a broadcast, and stages have several tasks.
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        result = job(spark, str(tmp_path))
+        result.collect()
+        assert "skew=true" in physical_plan(result)
+
+
 def test_a_range_scan_opens_only_the_folders_of_its_dates(spark, awkward_dir, folder):
     files = bars.bars_range_scan(spark, awkward_dir, folder.path, end_date="2019-04-01", days=2).inputFiles()
     dates = {path.split("request_date=")[1][:8] for path in files if "request_date=" in path}

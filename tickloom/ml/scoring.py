@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.evaluation import computed_once
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.models import KernelModel
 from tickloom.ml.numerics import margins
@@ -39,7 +40,7 @@ def score_by_model_id(
     if size <= broadcast_limit:
         by_id = {row.model_id: KernelModel.from_row(row) for row in models.collect()}
         return _with_prediction(rows, _broadcast_margin(rows, by_id, F.col("model_id")))
-    joined = _with_prediction(rows.join(models, "model_id", "left"), _joined_margin())
+    joined = _with_prediction(lookup(rows, models, ["model_id"], "left"), _joined_margin())
     return joined.select(*rows.columns, "margin", "prediction")
 
 

@@ -33,10 +33,10 @@ def poll_coverage(ticks: DataFrame, commands: DataFrame, poll_seconds: int = POL
         commands,
         previous_ts=behind("tick_ts", skip_nulls=True),
     )
-    silence = times.micros_between(F.greatest("previous_ts", "from_ts"), "ts")
+    silence = times.micros_between(F.greatest("previous_ts", "started_at", start), "ts")
     heard = (
-        subscribed.join(clipped.select("command_id", "from_ts", "to_ts"), "command_id")
-        .where(F.col("ts") < F.col("to_ts"))
+        subscribed.withColumn("span", span)
+        .where(F.col("ts") < end)
         .groupBy("command_id")
         .agg(F.count("*").alias("n"), F.max("ts").alias("last_ts"), F.max(silence).alias("silence"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import CHART_POINTS, HORIZON
+from tickloom.functions.joins import lookup
 from tickloom.functions.times import clock_label
 from tickloom.operators.outcomes import hit_scores
 from tickloom.operators.series import Series, ahead, behind, position
@@ -57,7 +58,7 @@ def latest_points(points: DataFrame, count: int = CHART_POINTS) -> DataFrame:
 
 def since_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows received during their symbol's current subscription: a remove drops its history."""
-    watched = rows.join(watchlist, "symbol").where(F.col("received_at") >= F.col("watched_since"))
+    watched = lookup(rows, watchlist, ["symbol"]).where(F.col("received_at") >= F.col("watched_since"))
     return watched.select(rows.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FRAME_ROWS, HORIZON
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import FEATURES, mean_and_variance, trend, unit_features
 from tickloom.operators.bars import STORED_BARS
 from tickloom.operators.series import Nearby, Series, ahead, behind, moving, position, series_length
@@ -66,7 +67,7 @@ def changed_examples(
     """The examples that `new_bars` create or alter, computed from just the old bars they need."""
     place = F.struct(*STORED_BARS.order)
     first_new = new_bars.groupBy("symbol").agg(F.min(place).alias("first_new"))
-    candidates = old_bars.join(first_new, "symbol")
+    candidates = lookup(old_bars, first_new, ["symbol"])
     lead_in = STORED_BARS.last(candidates.where(place < F.col("first_new")), frame - 1 + horizon)
     bars = (
         lead_in.unionByName(candidates.where(place > F.col("first_new")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import SLIDE_SECONDS
 from tickloom.functions import times
 from tickloom.functions.evaluation import let
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import mean_and_variance
 from tickloom.operators.stats import by_sliding_window, merge_moments
 from tickloom.operators.ticks import TICK_COLUMNS
@@ -34,7 +35,7 @@ def price_spikes(ticks: DataFrame, deviations: float = 6.0, least_ticks: int = 5
     allowed = _allowed_distance(F.col("variance"), deviations)
     return (
         ticks.withColumn("window_end", times.period_start("ts", SLIDE_SECONDS))
-        .join(baselines, ["symbol", "window_end"])
+        .transform(lookup, baselines, ["symbol", "window_end"])
         .where(F.abs(F.col("price") - F.col("average")) > allowed)
         .select(*TICK_COLUMNS, "window_end", "average", "variance")
     )
@@ -62,6 +63,7 @@ def clipped_stats(
     if large_days.isEmpty():
         days = _clip_whole_days(levels, deviations, passes)
     else:
+        large_days = materialize(large_days)
         small = _clip_whole_days(levels.join(large_days, _DAY, "anti"), deviations, passes)
         large = _clip_chunked_days(levels.join(large_days, _DAY), deviations, passes)
         days = small.unionByName(large)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import has_symbol
 from tickloom.operators.series import (
     INTERLEAVED,
@@ -91,24 +92,24 @@ def command_outcomes(commands: DataFrame) -> DataFrame:
 
 def keep_watched(rows: DataFrame, commands: DataFrame) -> DataFrame:
     """The rows of the symbols that are watched now, whenever they occurred."""
-    return rows.join(last_commands(commands).where("active"), "symbol", "semi").select(rows.columns)
+    watched = last_commands(commands).where("active")
+    return lookup(rows, watched, ["symbol"], "semi").select(rows.columns)
 
 
 def keep_subscribed(ticks: DataFrame, commands: DataFrame, **columns: Nearby) -> DataFrame:
-    """The ticks whose symbol was watched at their own time, with the opening add's `command_id`.
+    """The ticks whose symbol was watched at their own time. Requests act before ticks at that time.
 
-    A request takes effect before ticks of the same instant. `columns` are computed in the same
-    pass, on the timeline of both requests and ticks.
+    Each gets the `command_id` and `started_at` of its subscription. `columns` are computed in the
+    same pass, on the timeline of both requests and ticks.
     """
     opening_add = F.when(F.col("change") > 0, F.col("command_id")).alias("command_id")
-    states = _with_change(commands).select(
-        "symbol", "ts", "command_id", F.when(F.col("change") != 0, F.struct(opening_add)).alias("state")
-    )
+    state = F.when(F.col("change") != 0, F.struct(opening_add, F.col("ts").alias("started_at")))
+    states = _with_change(commands).select("symbol", "ts", "command_id", state.alias("state"))
     timeline = interleave(states, "command_id", ticks, "tick_id")
     return (
         INTERLEAVED.annotate(timeline, in_force=behind("state", skip_nulls=True), **columns)
         .where(F.col("tick_id").isNotNull() & F.col("in_force.command_id").isNotNull())
-        .select(*ticks.columns, "in_force.command_id", *columns)
+        .select(*ticks.columns, "in_force.*", *columns)
     )
 
 

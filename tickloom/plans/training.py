@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import HISTORY_DAYS, HISTORY_END, HORIZON, LATENESS_SECONDS
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import ModelStore, newest_in, read_catalog
@@ -91,7 +92,7 @@ def per_symbol_models(
     sizes = examples.groupBy("symbol").agg(F.count("*").alias("train_rows"))
     models = store.current()
     own_model = models.select(F.col("model_name").alias("symbol"), "model_id").join(sizes, "symbol")
-    scored = score_by_model_id(examples.join(own_model, "symbol"), models)
+    scored = score_by_model_id(lookup(examples, own_model, ["symbol"]), models)
     return scored.select("bar_id", "symbol", "label", "train_rows", "prediction")
 
 

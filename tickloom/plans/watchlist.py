@@ -38,7 +38,7 @@ def subscription_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ticks that occurred while their symbol was watched."""
     tables = Tables(spark, data_dir)
     ticks = clean_ticks(tables.read("tick_history"))
-    return watchlist.keep_subscribed(ticks, tables.read("watch_commands"))
+    return watchlist.keep_subscribed(ticks, tables.read("watch_commands")).drop("started_at")
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

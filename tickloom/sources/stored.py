@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tickloom.functions.joins import lookup
 from tickloom.sources.folders import Folder
 
 # A keyed table considers compacting itself once in this many commits.
@@ -109,7 +110,7 @@ class KeyedTable(_StoredTable):
         if not commits:
             self.replace(rows, commit)
         elif self._changes_outweigh_base(generation, commits):
-            kept = self.read().join(rows.select(*self.keys).distinct(), list(self.keys), "anti")
+            kept = lookup(self.read(), rows.select(*self.keys).distinct(), self.keys, "anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), commit)
         else:
             staging = self._staging_folder()
@@ -125,7 +126,7 @@ class KeyedTable(_StoredTable):
         if len(commits) > 1:
             changes = rows.where(F.col("commit") > commits[0].removeprefix("commit="))
             newest = changes.groupBy(*self.keys).agg(F.max("commit").alias("newest_commit"))
-            rows = rows.join(newest, list(self.keys), "left").where(
+            rows = lookup(rows, newest, self.keys, "left").where(
                 F.col("commit") == F.coalesce("newest_commit", "commit")
             )
         return rows.select(*self.schema.names)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HORIZON
 from tickloom.functions import times
+from tickloom.functions.joins import lookup
 from tickloom.operators.outcomes import follow_predictions, rose_after, valid_predictions
 from tickloom.operators.ticks import TICK_COLUMNS, valid_ticks
 from tickloom.session import cached
@@ -59,8 +60,8 @@ class Scoreboard:
             first_day = scope.agg(F.min(times.utc_date("read_from"))).first()[0]
             if first_day is None:
                 return
-            recent = self._log.read().where(F.col("trade_date") >= first_day).join(scope, "symbol")
-            self._hours.upsert(self._count_hours(recent), commit)
+            recent = self._log.read().where(F.col("trade_date") >= first_day)
+            self._hours.upsert(self._count_hours(lookup(recent, scope, ["symbol"])), commit)
             self._days.upsert(self._sum_days(scope), commit)
 
     def _scope(self, events: DataFrame) -> DataFrame:

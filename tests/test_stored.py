@@ -31,7 +31,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_once(folder, rows):
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3)), "first")
     table.upsert(rows(("a", 4), ("c", 5)), "second")
     table.upsert(rows(("b", 99)), "second")
-    assert rows_of(table.read()) == [("a", 4), ("b", 3), ("c", 5)]
+    assert rows_of(table.read()) == rows_of(stored.load(folder, ["name"])) == [("a", 4), ("b", 3), ("c", 5)]
+    with pytest.raises(ValueError, match="name its keys"):
+        stored.load(folder)
+
+
+def test_a_saved_table_loads_as_its_last_run_left_it(spark, awkward_dir, sample_dir, folder):
+    stats.ticks_to_bars(spark, sample_dir, folder.path)
+    last_run = stats.ticks_to_bars(spark, awkward_dir, folder.path)
+    assert all("/trade_date=" in path for path in last_run.inputFiles())
+    assert_same(stored.load(folder / "tick_bars").select(last_run.columns), last_run)
 
 
 def test_compaction_starts_a_new_generation_with_the_same_rows(folder, rows, monkeypatch):

@@ -9,7 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same, at, land, record_rows, rows_of, run_sql, tick_rows
+from tests.support import (
+    assert_rows,
+    assert_same,
+    at,
+    land,
+    record_rows,
+    rows_of,
+    run_sql,
+    setting,
+    tick_rows,
+)
 from tests.test_jobs_match_sql import SQL_OF_JOB
 from tickloom.ml.models import KernelModel, ModelStore, NoModelError, newest_model, read_catalog
 from tickloom.operators.messages import decode_results
@@ -90,6 +100,14 @@ def test_windows_stay_open_until_the_final_run(spark, data_dir, folder, job, str
     assert_same(result, run_sql(data_dir, SQL_OF_JOB[job]))
 
 
+def test_a_final_run_that_stopped_just_before_closing_the_windows_can_be_repeated(spark, data_dir, folder):
+    land(data_dir, tick_records=record_rows(("A", 1, 5)))
+    run = partial(streams.stats_stream_job, spark, str(data_dir), folder.path)
+    with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", False):
+        assert run().isEmpty()
+    assert rows_of(run()) == [("A", at(5), 5, 0)]
+
+
 def test_ticks_after_the_final_run_are_not_lost_silently(spark, data_dir, folder):
     streams.stats_stream_job(spark, land(data_dir, tick_records=record_rows(("A", 1, 5))), folder.path)
     land(data_dir, tick_records=record_rows(("A", 99, 5), first_offset=1))

@@ -79,7 +79,8 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if arguments.name == "producer":
             start_producer(run, tables.stream("quote_responses"), commands, ticks, out / "quote_quarantine")
         elif arguments.name == "analytics":
-            start_analytics(run, ticks.stream(), model(), *results, out / "tick_quarantine")
+            quarantine = out / "tick_quarantine"
+            start_analytics(run, ticks.stream(), model(), *results, quarantine, arguments.by_arrival)
         elif arguments.name == "relay":
             start_relay(run, subscribe([ticks, *results]), names, out / "feed")
         else:
@@ -132,6 +133,7 @@ def _add_live_options(parser: argparse.ArgumentParser) -> None:
     add("--signal-topic", default=TopicNames.signals)
     add("--model-store", help="a trainer's models folder; by default the newest landed model is used")
     add("--model-name", default=training.MODEL_NAME)
+    add("--by-arrival", action="store_true", help="analytics only: window ticks by when they arrive")
     add("--lateness", type=int, default=LATENESS_SECONDS, help="seconds to wait for late ticks")
     add("--memory", type=int, default=HOUR, help="seconds for which a repeated record is recognised")
     pace = parser.add_mutually_exclusive_group().add_argument

@@ -91,7 +91,7 @@ class KeyedTable(_StoredTable):
     keys: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return self._generation().exists()
+        return _generation(self.folder).exists()
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> None:
         """Make `rows` the whole table, unless the latest commit already has this name."""
@@ -99,13 +99,13 @@ class KeyedTable(_StoredTable):
             return
         staging = self._staging_folder()
         self._write(rows, staging / _commit_folder(0, commit))
-        staging.rename(self._generation(ahead=1))
+        staging.rename(_generation(self.folder, ahead=1))
 
     def upsert(self, rows: DataFrame, commit: str | None = None) -> None:
         """Replace the keys found in `rows`, unless the latest commit already has this name."""
         if self._is_latest(commit):
             return
-        generation = self._generation()
+        generation = _generation(self.folder)
         commits = generation.names("commit=")
         if not commits:
             self.replace(rows, commit)
@@ -118,12 +118,14 @@ class KeyedTable(_StoredTable):
             staging.rename(generation / _commit_folder(len(commits), commit))
 
     def read(self) -> DataFrame:
-        generation = self._generation()
+        generation = _generation(self.folder)
         commits = generation.names("commit=")
         if not commits:
             return self._no_rows()
         rows = self._read_commits(generation)
         if len(commits) > 1:
+            if not self.keys:
+                raise ValueError(f"{self.folder.path} has upserts; name its keys to read it")
             changes = rows.where(F.col("commit") > commits[0].removeprefix("commit="))
             newest = changes.groupBy(*self.keys).agg(F.max("commit").alias("newest_commit"))
             rows = lookup(rows, newest, self.keys, "left").where(
@@ -131,13 +133,8 @@ class KeyedTable(_StoredTable):
             )
         return rows.select(*self.schema.names)
 
-    def _generation(self, ahead: int = 0) -> Folder:
-        names = self.folder.names("generation=")
-        current = int(names[-1].removeprefix("generation=")) if names else 0
-        return self.folder / f"generation={current + ahead:09d}"
-
     def _is_latest(self, commit: str | None) -> bool:
-        commits = self._generation().names("commit=") if commit else []
+        commits = _generation(self.folder).names("commit=") if commit else []
         return bool(commits) and commits[-1] == _commit_folder(len(commits) - 1, commit)
 
     @staticmethod
@@ -146,12 +143,24 @@ class KeyedTable(_StoredTable):
         return due and generation.usage().size > 2 * (generation / commits[0]).usage().size
 
 
-def _commit_folder(number: int, commit: str | None) -> str:
-    return f"commit={number:09d}-{commit or 'unnamed'}"
-
-
 def save(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the whole table in `folder`, replacing an earlier run's, and read it back."""
     table = KeyedTable(folder, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def load(folder: Folder, keys: Sequence[str] = ()) -> DataFrame:
+    """The current rows of a table that a job has replaced, or has upserted by `keys`."""
+    stored = folder.spark.read.parquet(_generation(folder).path).drop("commit")
+    return KeyedTable(folder, stored.schema, keys=keys).read()
+
+
+def _generation(table: Folder, ahead: int = 0) -> Folder:
+    names = table.names("generation=")
+    current = int(names[-1].removeprefix("generation=")) if names else 0
+    return table / f"generation={current + ahead:09d}"
+
+
+def _commit_folder(number: int, commit: str | None) -> str:
+    return f"commit={number:09d}-{commit or 'unnamed'}"

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -82,17 +83,21 @@ class StreamRun:
         A watermark only moves with new rows. To close the last windows, a final run sends one
         far-future marker through a source of its own, and filters it out again.
         """
-        markers = AppendTable(self.checkpoints / "end_of_input", "ts timestamp")
-        end = F.expr(_END_OF_INPUT)
-        if self.final:
-            markers.append(rows.sparkSession.range(0, 1, 1, 1).select(end.alias("ts")), "end")
         wait = _UNTIL_END_OF_INPUT if self.lateness is None else self.lateness
         return (
-            rows.unionByName(markers.stream(), allowMissingColumns=True)
+            rows.unionByName(self._markers.stream(), allowMissingColumns=True)
             .withWatermark("ts", f"{wait} seconds")
-            .where(F.col("ts") < end)
+            .where(F.col("ts") < F.expr(_END_OF_INPUT))
         )
 
+    @cached_property
+    def _markers(self) -> AppendTable:
+        """Every final run sends a new marker, as a restarted query does nothing without input."""
+        markers = AppendTable(self.checkpoints / "end_of_input", "ts timestamp")
+        if self.final:
+            markers.append(self.checkpoints.spark.sql(f"select {_END_OF_INPUT} as ts"))
+        return markers
+
     def deduplicated(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Rows for windows that are updated in place: each `identity` once, within the lateness."""
         rows = _without_nearby_copies(rows, identity)

@@ -46,7 +46,8 @@ def start_punctual_stats(
     """Keep window stats of the ticks received within `grace` seconds of their window's end.
 
     The others are counted as `dropped` and stored in `late_ticks`. A tick's own `received_at`
-    decides this, so a replay sets aside exactly the ticks that the live run did.
+    decides this, so a replay sets aside exactly the ticks that the live run did. A run with a
+    `lateness` still sets every late tick aside, but counts only those that come within it.
     """
     ticks = valid_ticks(history, "received_at")
     deadline = times.plus_seconds(times.period_end("ts", STATS_SECONDS), grace)

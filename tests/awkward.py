@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import math
 import random
 
 import pyarrow as pa
@@ -61,6 +62,29 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
     return {name: arrow_table(name, source.sample(table, len(table))) for name, table in rows.items()}
 
 
+def trending_tables(seed: int = 1) -> dict[str, pa.Table]:
+    """Three weeks of bars that drift one way for hours, so there is something to learn, amid odd ones."""
+    source, bars, responses = _Source(seed), [], []
+    for symbol in dict.fromkeys(SYMBOLS):
+        price, drift = 3e6 if symbol == "HUGE" else 40.0, 0.03
+        for day in range(1, 22):
+            opening, averages = datetime.datetime(2019, 4, day, tzinfo=datetime.UTC), []
+            for minute in range(20 * SYMBOLS.count(symbol)):
+                drift *= -1 if source.random() < 0.008 else 1
+                price += 0 if symbol == "FLAT" else source.gauss(drift, 0.02)
+                averages.append(source.choice(BAD_PRICES) if source.random() < 0.03 else price)
+                ts = opening + datetime.timedelta(minutes=minute // 2)
+                bars.append((len(bars), symbol, opening.date(), ts, averages[-1], 100))
+            body = source.spoiled([{"average": _finite(average)} for average in averages], *ODD_DAYS)
+            responses.append((len(responses), symbol, 20190400 + day, opening, body))
+    rows = {"minute_bars": bars, "bar_responses": responses}
+    return {name: arrow_table(name, table) for name, table in rows.items()}
+
+
+def _finite(price: float | None) -> float | None:
+    return price if price is not None and math.isfinite(price) else None
+
+
 class _Source(random.Random):
     def with_copies(self, rows: list) -> list:
         return rows + self.sample(rows, len(rows) // 10) + [rows[0]] * 50
@@ -80,8 +104,7 @@ class _Source(random.Random):
         return (3e6 if symbol == "HUGE" else 100) + self.randrange(-300, 300) / 100
 
     def wire_price(self, symbol: str | None) -> float | None:
-        price = self.price(symbol)
-        return price if price is not None and abs(price) < float("inf") else None
+        return _finite(self.price(symbol))
 
     def spoiled(self, document: object, *oddities: str) -> str | None:
         if self.random() < 0.15:

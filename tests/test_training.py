@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import trending_tables
 from tests.support import assert_rows, assert_same, at, land, rows_of, run_sql
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
@@ -43,9 +44,16 @@ def lead_over_trend_rule(result, examples, keys=("bar_id",)):
     return (rows.prediction == rows.label).mean() - ((rows.x_trend > 0.1) == rows.label).mean()
 
 
+@pytest.fixture(scope="module", params=["sample", "odd rows"])
+def bars_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return land(tmp_path_factory.mktemp("trending"), **trending_tables())
+
+
 @pytest.fixture(scope="module")
-def examples(sample_dir):
-    return run_sql(sample_dir, BAR_EXAMPLES)
+def examples(bars_dir):
+    return run_sql(bars_dir, BAR_EXAMPLES)
 
 
 @pytest.mark.parametrize("cost", [1e-3, 1.0, 1e9])
@@ -105,8 +113,8 @@ def test_a_fold_is_tested_by_a_model_that_never_saw_it(spark):
     assert scores.where("fold = 0").first().accuracy < 0.05
 
 
-def test_train_classifier(spark, sample_dir, examples, folder):
-    result = training.train_classifier(spark, sample_dir, folder.path, model_name="mine").toArrow()
+def test_train_classifier(spark, bars_dir, examples, folder):
+    result = training.train_classifier(spark, bars_dir, folder.path, model_name="mine").toArrow()
     assert rows_of(result, "bar_id", "symbol", "label") == rows_of(examples, "bar_id", "symbol", "label")
     assert lead_over_trend_rule(result, examples) > -0.03
 
@@ -115,9 +123,18 @@ def test_train_classifier(spark, sample_dir, examples, folder):
     assert result.sort_by("bar_id")["margin"].to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
-def test_grid_search(spark, sample_dir, examples):
-    scores = training.grid_search(spark, sample_dir).toPandas()
-    fold_sizes = dict(rows_of(run_sql(sample_dir, f"SELECT fold, count(*) FROM ({FOLDS}) GROUP BY ALL")))
+@pytest.mark.parametrize("trainer", [training.train_classifier, training.model_training_job])
+def test_a_saved_model_predicts_prices_it_has_never_seen(spark, tmp_path, folder, trainer):
+    trainer(spark, land(tmp_path / "past", **trending_tables(seed=1)), folder.path)
+    unseen = run_sql(land(tmp_path / "future", **trending_tables(seed=2)), BAR_EXAMPLES)
+    model = ModelStore(folder / "models").load(training.MODEL_NAME)
+    rows = score(spark.createDataFrame(unseen), model).toPandas()
+    assert (rows.prediction == rows.label).mean() > 0.75 > max(rows.label.mean(), 1 - rows.label.mean())
+
+
+def test_grid_search(spark, bars_dir, examples):
+    scores = training.grid_search(spark, bars_dir).toPandas()
+    fold_sizes = dict(rows_of(run_sql(bars_dir, f"SELECT fold, count(*) FROM ({FOLDS}) GROUP BY ALL")))
     assert len(scores) == len(scores.groupby(["gamma_exp", "c_exp", "fold"])) == 150
     assert (scores.test_rows == scores.fold.map(fold_sizes)).all()
     assert (scores.train_rows + scores.test_rows == examples.num_rows).all()
@@ -130,10 +147,10 @@ def test_grid_search(spark, sample_dir, examples):
     assert ranked.mean_accuracy.iat[0] > ((rows.x_trend > 0.1) == rows.label).mean() - 0.03
 
 
-def test_model_training_job(spark, sample_dir, folder):
-    result = training.model_training_job(spark, sample_dir, folder.path, model_name="april").toArrow()
+def test_model_training_job(spark, bars_dir, folder):
+    result = training.model_training_job(spark, bars_dir, folder.path, model_name="april").toArrow()
     framed = with_features(framed_bars(BARS_IN_RANGE, "trade_date, bar_index"), "mean")
-    expected = run_sql(sample_dir, f"FROM ({framed}) WHERE place >= 30 AND label IS NOT NULL")
+    expected = run_sql(bars_dir, f"FROM ({framed}) WHERE place >= 30 AND label IS NOT NULL")
     keys = ("symbol", "trade_date", "bar_index")
     assert rows_of(result, *keys, "label") == rows_of(expected, *keys, "label")
     assert lead_over_trend_rule(result, expected, keys) > -0.03
@@ -142,19 +159,19 @@ def test_model_training_job(spark, sample_dir, folder):
     assert math.log2(cost) in range(-5, 16, 4)
 
 
-def test_per_symbol_models(spark, sample_dir, examples, folder):
-    result = training.per_symbol_models(spark, sample_dir, folder.path).toArrow()
+def test_per_symbol_models(spark, bars_dir, examples, folder):
+    result = training.per_symbol_models(spark, bars_dir, folder.path).toArrow()
     eligible = f"""
         SELECT bar_id, symbol, label, count(*) OVER w AS train_rows FROM ({BAR_EXAMPLES})
         WINDOW w AS (PARTITION BY symbol) QUALIFY least(sum(label) OVER w, sum(1 - label) OVER w) >= 5
     """
-    assert_same(result.drop_columns("prediction"), run_sql(sample_dir, eligible))
+    assert_same(result.drop_columns("prediction"), run_sql(bars_dir, eligible))
     assert lead_over_trend_rule(result, examples) > -0.02
     assert ModelStore(folder / "symbol_models").load(result["symbol"][0].as_py()).vectors
 
 
-def test_walk_forward_trains_only_on_labels_known_before_the_week(spark, sample_dir, examples):
-    result = training.walk_forward_validation(spark, sample_dir).toArrow()
+def test_walk_forward_trains_only_on_labels_known_before_the_week(spark, bars_dir, examples):
+    result = training.walk_forward_validation(spark, bars_dir).toArrow()
     expected = f"""
         WITH examples AS (
             SELECT *, date_trunc('week', ts) AS week FROM (
@@ -168,12 +185,12 @@ def test_walk_forward_trains_only_on_labels_known_before_the_week(spark, sample_
         SELECT bar_id, symbol, week::DATE AS week_start, train_rows, label
         FROM examples JOIN weeks USING (week)
     """
-    assert_same(result.drop_columns("prediction"), run_sql(sample_dir, expected))
+    assert_same(result.drop_columns("prediction"), run_sql(bars_dir, expected))
     assert lead_over_trend_rule(result, examples) > -0.05
 
 
-def test_the_linear_baseline_reaches_the_optimum_over_the_single_examples(spark, sample_dir, examples):
-    row, rows = training.linear_svm_baseline(spark, sample_dir).first(), examples.to_pandas()
+def test_the_linear_baseline_reaches_the_optimum_over_the_single_examples(spark, bars_dir, examples):
+    row, rows = training.linear_svm_baseline(spark, bars_dir).first(), examples.to_pandas()
     problem = rows[list(FEATURES)].to_numpy(), rows.label.to_numpy(), np.full(len(rows), 8.0)
     weights = np.array([row.w_mean, row.w_variance, row.w_trend])
     assert (row.examples, row.positives) == (len(rows), rows.label.sum())

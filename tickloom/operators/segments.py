@@ -115,17 +115,16 @@ def plan_segments(
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     partitions = min(MAX_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    longest = _long_series(rows, keys, identity, least_rows, partitions)
-    lengths = longest["_length"].to_pylist()
+    lengths = _long_series(rows, keys, identity, least_rows, partitions)
     if not lengths:
         return None
 
-    segment_rows = max(least_rows, sum(lengths) / (SEGMENTS_PER_PARTITION * partitions))
-    pieces = [math.ceil(length / segment_rows) for length in lengths]
-    wanted = spark.createDataFrame(longest.select(keys).append_column("_pieces", pa.array(pieces)))
+    segment_rows = max(least_rows, sum(lengths.values()) / (SEGMENTS_PER_PARTITION * partitions))
+    pieces = [math.ceil(length / segment_rows) for length in lengths.values()]
+    wanted = spark.createDataFrame(pa.table({"_series": list(lengths), "_pieces": pieces}))
     neighbours = sum(reach.before + reach.after for reach in reaches)
     rate = max(_CUT_SAMPLES, neighbours / _OVERLAP_SHARE) / segment_rows
-    sample = _sample(rows, identity, rate).join(F.broadcast(wanted), list(keys))
+    sample = _sample(rows, identity, rate).join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_series"))
     stretches = _stretch_table(sample, keys, order, reaches).toArrow()
     most_stretches = max(map(len, stretches["_stretches"]), default=0)
     return Segments(keys, order, reaches, spark.createDataFrame(stretches), most_stretches)
@@ -133,20 +132,21 @@ def plan_segments(
 
 def _long_series(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], least_rows: int, partitions: int
-) -> pa.Table:
-    """The series that would fill over half a shuffle partition, with their estimated `_length`."""
+) -> dict[int, float]:
+    """The estimated lengths of the series that would fill over half a partition, by their keys' hash."""
     rate = min(1.0, _LENGTH_SAMPLES / least_rows)
-    total_then_series = (
+    longest = (
         _sample(rows, identity, rate)
-        .groupingSets([[], keys], *keys)
-        .agg((F.count("*") / rate).alias("_length"), F.grouping_id().alias("_is_total"))
-        .where(F.col("_length") > 2 * least_rows)
-        .orderBy(F.desc("_is_total"), F.desc("_length"))
+        .select(F.xxhash64(*keys).alias("series"))
+        .rollup("series")
+        .agg((F.count("*") / rate).alias("length"))
+        .orderBy(F.desc("length"), "series")
         .limit(1 + 2 * partitions)
-        .toArrow()
     )
-    total, *lengths = total_then_series["_length"].to_pylist() or [0]
-    return total_then_series.slice(1, sum(length > total / (2 * partitions) for length in lengths))
+    lengths = dict(longest.collect())
+    total = lengths.pop(None, 0)
+    too_long = max(2 * least_rows, total / (2 * partitions))
+    return {series: length for series, length in lengths.items() if length > too_long}
 
 
 def _sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:

@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, land, physical_plan, setting, tick_rows
+from tickloom.functions.joins import lookup
 from tickloom.plans import bars, dashboard, examples, ingest, outcomes, scoring, stats, watchlist
 
 
@@ -43,23 +45,41 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, job):
     assert ", Partial" in physical_plan(job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [watchlist.watchlist_filter, stats.price_spikes])
-def test_a_dominant_symbols_join_partition_is_split(spark, tmp_path, job):
-    for part in range(4):
-        hot = [("HOT", 20, price) for price in range(3000)]
-        cold = [(f"S{number % 50}", number % 30, number) for number in range(500)]
-        land(tmp_path, tick_history=tick_rows(*hot, *cold, first_id=part * 10**6))
-    land(tmp_path, watch_commands=[(1, "HOT", at(0), "add")])
-    # These settings stand in for large data: nothing fits a broadcast, and stages have several tasks.
+@pytest.fixture
+def like_large_data(spark):
+    """Nothing looks small in advance, stages have several tasks, and 10 kB is a large partition."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
     ):
-        result = job(spark, str(tmp_path))
-        result.collect()
-        assert "skew=true" in physical_plan(result)
+        yield
+
+
+@pytest.mark.parametrize("job", [watchlist.watchlist_filter, stats.price_spikes])
+def test_a_dominant_symbols_join_partition_is_split(spark, tmp_path, like_large_data, job):
+    for part in range(4):
+        hot = [("HOT", 20, price) for price in range(3000)]
+        cold = [(f"S{number % 50}", number % 30, number) for number in range(500)]
+        land(tmp_path, tick_history=tick_rows(*hot, *cold, first_id=part * 10**6))
+    result = job(spark, land(tmp_path, watch_commands=[(1, "HOT", at(0), "add")]))
+    result.collect()
+    assert "skew=true" in physical_plan(result)
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "1m"], ids=["nothing fits", "only the table fits"])
+def test_a_lookup_spreads_a_key_that_a_plain_join_leaves_in_one_task(spark, like_large_data, broadcast_limit):
+    def tasks_of_hot_key(joined):
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"))
+        return len(dict(tasks.collect())[0])
+
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id % 997) as key", "hash(id) as value")
+    table = spark.range(5000).groupBy((F.col("id") % 997).alias("key")).agg(F.max("id").alias("bound"))
+    above = F.col("value") > F.col("bound")
+    with setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_limit):
+        assert tasks_of_hot_key(rows.join(table, "key").where(above)) == 1
+        assert tasks_of_hot_key(lookup(rows, table, ["key"]).where(above)) == 8
 
 
 def test_a_range_scan_opens_only_the_folders_of_its_dates(spark, awkward_dir, folder):

@@ -13,7 +13,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows`, of which one key may hold any share, to a `table` that grows with the keys.
 
     Adaptive execution broadcasts `table` if it turns out small, and otherwise splits the oversized
-    partitions. It can split them only if both sides come straight from a shuffle, which a table
-    grouped by the same keys does not. So the table's partitioning is hidden from the planner.
+    partitions. But it leaves a dominant key in one task wherever a step just before or after the join
+    shares its partitioning, as an aggregate by the same keys does. So both are hidden from the planner.
     """
-    return rows.join(computed_once(table, *keys), list(keys), how)
+    return computed_once(rows.join(computed_once(table, *keys), list(keys), how), *keys)

@@ -17,8 +17,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 OPERATOR_DEFAULTS = {
     # A JSON object that repeats a field is still valid JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot symbol's join partition even when that costs the next aggregate a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # Further settings for sessions that this package builds itself.

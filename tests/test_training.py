@@ -88,7 +88,7 @@ def test_the_summary_counts_every_example_and_stops_growing(spark):
 
 
 def test_fitting_the_summary_is_as_good_as_fitting_every_example(spark, examples):
-    rows = examples.to_pandas()
+    rows = examples.sort_by("bar_id").to_pandas()
     points, labels = rows[list(FEATURES)].to_numpy(), rows.label.to_numpy()
 
     def mean_hinge_loss(intercept, vectors):

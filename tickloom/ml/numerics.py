@@ -8,6 +8,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+from numpy.polynomial import chebyshev, legendre
 from pyspark import cloudpickle
 
 # Send these functions along with each task, so that executors need not have the package installed.
@@ -31,12 +32,13 @@ def fit_kernel_svm(
 ) -> tuple[float, np.ndarray]:
     """Fit a sigmoid-kernel SVM whose support vectors are a few well-spread points.
 
-    This is the Nystroem method (Williams and Seeger, 2001). The sigmoid kernel is indefinite, so
-    only the directions in which it is positive are used. Returns the intercept and the vectors.
+    This is the Nystroem method (Williams and Seeger, 2001). Returns the intercept and the vectors.
     """
     chosen = _spread_points(points, int(costs.argmax()), landmarks)
-    strengths, directions = np.linalg.eigh(np.tanh(gamma * chosen @ chosen.T))
-    usable = strengths > 1e-9 * np.abs(strengths).max()
+    lengths = np.linalg.norm(chosen, axis=1, keepdims=True)
+    chosen = chosen / np.where(lengths > 0, lengths, 1)
+    strengths, directions = np.linalg.eigh(_definite_kernel(chosen @ chosen.T, gamma))
+    usable = strengths > 1e-9 * max(strengths.max(), gamma)
     basis = directions[:, usable] / np.sqrt(strengths[usable])
     weights, intercept = fit_linear_svm(np.tanh(gamma * points @ chosen.T) @ basis, labels, costs)
     return intercept, np.column_stack([basis @ weights, chosen])
@@ -92,6 +94,17 @@ def fit_linear_svm(
     return solution[:-1], float(solution[-1])
 
 
+def _definite_kernel(cosines: np.ndarray, gamma: float, degree: int = 31) -> np.ndarray:
+    """The positive definite counterpart of the sigmoid kernel, by which a model's size is measured.
+
+    The sigmoid kernel itself is indefinite, so some large models would go unpenalised. On a sphere, a
+    kernel is definite exactly when no coefficient of its Legendre series is negative (Schoenberg, 1942).
+    """
+    nodes = chebyshev.chebpts1(degree + 1)
+    series = np.linalg.solve(legendre.legvander(nodes, degree), np.tanh(gamma * nodes))
+    return legendre.legval(cosines, np.abs(series))
+
+
 def _spread_points(points: np.ndarray, first: int, count: int) -> np.ndarray:
     """Up to `count` distinct points, each the farthest from those taken before it."""
     taken = [first]

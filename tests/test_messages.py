@@ -33,6 +33,8 @@ VERDICTS = {
     **{f"[{TICK % 1}]{tail}": "malformed" for tail in ("x", "]", "}", ",1", ',"a":1', "[]")},
     **{f"[{TICK % price}]": "malformed" for price in ("NaN", "01", "+1", "'1'", "1,")},
     f"[{TICK % 1},]": "malformed",
+    f'[{TICK % 1}],[{{"end_of_the_tickloom_document":true}}]': "malformed",
+    f'[{TICK % 1}],"end_of_the_tickloom_document"': "malformed",
     f"[{TICK % 1},{{": "malformed",
 }
 

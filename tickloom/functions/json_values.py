@@ -66,7 +66,7 @@ def _with_parsed(
         schema, mark, found = f"array<{schema}>", f"[{mark}]", F.get(found, 0)
     marked = F.concat(F.lit('{"pair":['), text, F.lit(f",{mark}]}}"))
     quick = F.from_json(marked, f"pair array<{schema}>, faulty_text string", _STRICT)
-    flawless = found[_END_MARK] & F.col(name)["faulty_text"].isNull()
+    flawless = found[_END_MARK] & (F.size(pair) == 2) & F.col(name)["faulty_text"].isNull()
     result = F.when(flawless, F.get(pair, 0)).when(F.col(name).isNotNull(), careful)
     return rows.withColumn(name, quick).withColumn(name, result)
 
@@ -75,6 +75,7 @@ def _document(text: Column) -> Column:
     """`text` as a variant, or null unless all of it is one JSON document."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    complete &= F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 

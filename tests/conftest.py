@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import land, setting
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,3 +47,30 @@ def tiny_segments(spark):
     """Cut even short series, into segments shorter than the frames that look across them."""
     with setting(spark, SEGMENT_ROWS_SETTING, 12):
         yield
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> Path:
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Run a job that dies right after its `nth` commit to a path with `after` in it."""
+    rename = Folder.rename
+
+    def run(job, after="", nth=1):
+        seen = []
+
+        def rename_and_die(source, target):
+            rename(source, target)
+            if after in target.path:
+                seen.append(target)
+                if len(seen) >= nth:
+                    raise OSError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, OSError), match="made-up crash"):
+            patch.setattr(Folder, "rename", rename_and_die)
+            job()
+
+    return run

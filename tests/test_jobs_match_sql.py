@@ -36,6 +36,7 @@ SQL_OF_JOB = {
     ingest.quarantine_ticks: ingest_sql.REJECTED_RECORDS,
     ingest.tick_replay: ingest_sql.REPLAYED_MESSAGES,
     ingest.tick_archive_load: ingest_sql.ARCHIVE_SUMMARY,
+    ingest.tick_archive_retention_job: ingest_sql.RETAINED_MINUTES,
     ingest.topic_relay_job: ingest_sql.RELAYED_ENVELOPES,
     ingest.topic_offset_audit: ingest_sql.OFFSET_AUDIT,
     watchlist.active_watchlist: watchlist_sql.ACTIVE_WATCHLIST,
@@ -80,6 +81,7 @@ SQL_OF_JOB = {
     streams.stats_stream_job: streams_sql.STATS_MESSAGES,
     streams.signal_stream_job: streams_sql.SIGNAL_MESSAGES,
     streams.tick_stream_job: streams_sql.RESULT_MESSAGES,
+    streams.result_topic_repair_job: streams_sql.REPAIRED_MESSAGES,
     streams.stream_model_swap: streams_sql.SIGNALS_BY_MODEL_IN_FORCE,
     streams.stream_late_tick_stats: streams_sql.PUNCTUAL_STATS,
     streams.stream_stats_upsert: streams_sql.DAILY_STATS,
@@ -95,6 +97,8 @@ SQL_OF_JOB = {
     dashboard.aligned_series: dashboard_sql.ALIGNED_PRICES,
     dashboard.dashboard_score_job: dashboard_sql.FEED_SCORES,
     dashboard.dashboard_series_job: dashboard_sql.WATCHED_CHART_SERIES,
+    dashboard.live_dashboard_job: dashboard_sql.SUBSCRIPTION_SERIES,
+    dashboard.service_score_job: dashboard_sql.SERVICE_SCORES,
     dashboard.quotes_to_dashboard_job: dashboard_sql.CHART_SERIES_FROM_QUOTES,
     dashboard.stream_latest_points: dashboard_sql.LATEST_POINTS,
 }

@@ -1,17 +1,33 @@
 """Stored tables under reruns, replays and failures."""
 
+import datetime
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of, setting
-from tickloom.plans import bars, examples, ingest, scoring, stats
+from tests.support import assert_same, at, land, rows_of, run_sql, setting, tick_rows
+from tickloom.plans import bars, examples, ingest, ingest_sql, scoring, stats, training, watchlist
+from tickloom.plans.examples_sql import REFRESHED_EXAMPLES
 from tickloom.session import CHECKPOINT_DIR, materialize
 from tickloom.sources import stored
 from tickloom.sources.stored import AppendTable, KeyedTable
+from tickloom.sources.tiered import TieredArchive
 
 SCHEMA = "name string, value bigint"
 
+REJECTED_QUOTES = f"SELECT fetch_id, status AS reason FROM ({ingest_sql.QUOTE_STATUSES}) WHERE status <> 'ok'"
+REJECTED_COMMANDS = """
+    SELECT *, CASE WHEN symbol <> '' THEN 'unknown_op' ELSE 'missing_symbol' END AS reason
+    FROM watch_commands WHERE (symbol <> '' AND op IN ('add', 'remove')) IS NOT TRUE
+"""
+REJECTED_RESPONSES = """
+    SELECT response_id, body, CASE WHEN symbol <> '' THEN 'malformed' ELSE 'missing_symbol' END AS reason
+    FROM bar_responses WHERE request_date BETWEEN 20190401 AND 20190430
+    AND (symbol <> '' AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY') IS NOT TRUE
+"""
+
 
 @pytest.fixture
 def rows(spark):
@@ -36,6 +52,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_once(folder, rows):
         stored.load(folder)
 
 
+def test_deleted_keys_stay_gone_until_they_are_upserted_again(folder, rows, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACTION_INTERVAL", 3)
+    table = KeyedTable(folder, SCHEMA, keys=["name"])
+    steps = [("abc", "", "abc"), ("", "a", "bc"), ("b", "bz", "bc"), ("d", "c", "bd"), ("a", "d", "ab")]
+    for upserted, deleted, remaining in steps:
+        table.upsert(rows(*((name, 1) for name in upserted)), delete=rows(*((name, 0) for name in deleted)))
+        assert rows_of(table.read()) == rows_of(stored.load(folder, ["name"])) == [(name, 1) for name in remaining]
+    assert len(folder.names("generation=")) > 1
+
+
 def test_a_saved_table_loads_as_its_last_run_left_it(spark, awkward_dir, sample_dir, folder):
     stats.ticks_to_bars(spark, sample_dir, folder.path)
     last_run = stats.ticks_to_bars(spark, awkward_dir, folder.path)
@@ -83,6 +109,7 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark, tmp_path):
         scoring.model_store,
         ingest.tick_replay,
         ingest.tick_archive_load,
+        ingest.tick_archive_retention_job,
         bars.bars_range_scan,
         bars.bar_history_merge,
         examples.training_set_refresh,
@@ -91,3 +118,56 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark, tmp_path):
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, folder, job):
     first = job(spark, awkward_dir, folder.path).toArrow()
     assert_same(job(spark, awkward_dir, folder.path), first)
+
+
+@pytest.mark.parametrize(
+    "job, name, sql",
+    [
+        (ingest.quarantine_ticks, "valid_ticks", ingest_sql.DECODED_TICKS),
+        (ingest.tick_archive_load, "tick_quarantine", ingest_sql.REJECTED_RECORDS),
+        (ingest.quote_producer_job, "quote_quarantine", REJECTED_QUOTES),
+        (watchlist.watchlist_stream_job, "rejected_commands", REJECTED_COMMANDS),
+        (training.model_training_job, "rejected_responses", REJECTED_RESPONSES),
+    ],
+    ids=["valid ticks", "records", "quotes", "commands", "responses"],
+)
+def test_a_side_table_holds_what_the_job_sorted_out(spark, awkward_dir, folder, job, name, sql):
+    job(spark, awkward_dir, folder.path)
+    expected = run_sql(awkward_dir, sql)
+    assert expected.num_rows
+    assert_same(spark.read.parquet((folder / name).path).select(expected.column_names), expected)
+
+
+def test_a_refresh_after_any_number_of_new_days_equals_a_fresh_run(spark, data_dir, folder):
+    times = [at(86400 * day + 60 * minute) for day in range(6) for minute in range(50)]
+    history = [(number, "A", ts.date(), ts, 100.0 + number * 7 % 11, 1) for number, ts in enumerate(times)]
+    for landed in (history[:100], history[100:150], history[150:250], history[250:270], history[270:]):
+        result = examples.training_set_refresh(spark, land(data_dir, minute_bars=landed), folder.path)
+        assert_same(result, run_sql(data_dir, REFRESHED_EXAMPLES))
+
+
+def test_upkeep_removes_expired_ticks_and_compacts_the_rest(spark, sample_dir, folder):
+    ingest.tick_archive_retention_job(spark, sample_dir, folder.path, loads=4)
+    files = spark.read.parquet((folder / "tiered_archive" / "ticks").path).inputFiles()
+    dates = [path.split("trade_date=")[1][:10] for path in files]
+    assert min(dates) == "2019-05-01" and len(dates) == len(set(dates))
+    assert not TieredArchive(folder / "tiered_archive").superseded()
+
+
+def test_late_ticks_join_their_summary_once_across_an_interrupted_upkeep(spark, data_dir, folder, crash):
+    run = partial(ingest.tick_archive_retention_job, spark, str(data_dir), folder.path, cutoff="2024-01-02")
+    first = tick_rows(("A", 1, 3e6 + 1), ("A", 2, 3e6 + 3), ("A", 86400, 5))
+    land(data_dir, tick_history=first)
+    run()
+    land(data_dir, tick_history=[*first, *tick_rows(("A", 59, 3e6 + 8), ("A", 86401, 7), first_id=10)])
+    crash(run, after="summaries")
+    expected = [
+        ("A", at(0), "summary", 1, 3, 3e6 + 4, pytest.approx(26 / 3), 3e6 + 1, 3e6 + 8),
+        ("A", at(86400), "ticks", 2, 2, 6, 1, 5, 7),
+    ]
+    assert rows_of(run()) == expected
+
+    archive = TieredArchive(folder / "tiered_archive")
+    archive.upkeep(datetime.date(2024, 1, 3))
+    assert rows_of(archive.minutes(), "tier", "n") == [("summary", 2), ("summary", 3)]
+    assert archive.superseded() and all(earlier.exists() for earlier in archive.superseded())

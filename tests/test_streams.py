@@ -5,29 +5,18 @@ from functools import partial
 
 import pyarrow.compute as pc
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import (
-    assert_rows,
-    assert_same,
-    at,
-    land,
-    record_rows,
-    rows_of,
-    run_sql,
-    setting,
-    tick_rows,
-)
+from tests.support import assert_same, at, land, record_rows, rows_of, run_sql, setting, tick_rows
 from tests.test_jobs_match_sql import SQL_OF_JOB
-from tickloom.ml.models import KernelModel, ModelStore, NoModelError, newest_model, read_catalog
+from tickloom.ml.models import ModelStore, NoModelError, newest_model, read_catalog
 from tickloom.operators.messages import decode_results
 from tickloom.plans import dashboard, ingest, ingest_sql, streams, streams_sql, training, watchlist
 from tickloom.plans.common_sql import TICKS, period_end
 from tickloom.plans.dashboard_sql import CHART_SERIES_FROM_QUOTES
 from tickloom.plans.examples_sql import WINDOW_EXAMPLES
-from tickloom.sources.folders import Folder
+from tickloom.session import BATCH_BYTES, SHUFFLE_PARTITIONS
 from tickloom.sources.stored import KeyedTable
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic
@@ -38,6 +27,10 @@ from tickloom.streaming.service import start_service
 STREAMED_TABLES = {
     ingest.quote_producer_job: ["quote_responses"],
     ingest.topic_relay_job: ["tick_records", "result_records"],
+    ingest.tick_archive_load: ["tick_records", "tick_history"],
+    ingest.tick_archive_retention_job: ["tick_history"],
+    dashboard.live_dashboard_job: ["feed_envelopes"],
+    streams.stream_watched_stats: ["tick_history"],
     watchlist.watchlist_stream_job: ["watch_commands"],
     streams.stream_late_tick_stats: ["tick_history"],
     streams.stream_stats_upsert: ["tick_history"],
@@ -58,29 +51,6 @@ def deliveries(data_dir, streamed, count=3):
         yield number == count - 1
 
 
-@pytest.fixture
-def data_dir(tmp_path):
-    return tmp_path / "data"
-
-
-@pytest.fixture
-def crash(monkeypatch):
-    """Run a job that dies right after a commit, before Spark has noted that the batch is done."""
-    rename = Folder.rename
-
-    def run(job, after=""):
-        def rename_and_die(source, target):
-            rename(source, target)
-            if after in target.path and "end_of_input" not in target.path:
-                raise OSError("made-up crash")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Folder, "rename", rename_and_die)
-            job()
-
-    return run
-
-
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_shuffled_deliveries_and_a_crash_change_nothing(spark, data_dir, folder, crash, job):
     run = partial(job, spark, str(data_dir), folder.path)
@@ -92,27 +62,41 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, data_dir, folder,
 
 @pytest.mark.parametrize(
     "job, streamed",
-    [(streams.stream_model_swap, "tick_history"), (dashboard.quotes_to_dashboard_job, "quote_responses")],
+    [
+        (streams.stream_model_swap, "tick_history"),
+        (streams.tick_stream_job, "tick_records"),
+        (dashboard.service_score_job, "tick_records"),
+        (dashboard.quotes_to_dashboard_job, "quote_responses"),
+    ],
 )
-def test_windows_stay_open_until_the_final_run(spark, data_dir, folder, job, streamed):
+def test_windows_stay_open_until_the_final_run(spark, data_dir, folder, crash, job, streamed):
     for is_last in deliveries(data_dir, [streamed], count=2):
-        result = job(spark, str(data_dir), folder.path, final=is_last)
+        run = partial(job, spark, str(data_dir), folder.path, final=is_last)
+        if is_last:
+            crash(run, after="tick_log")
+        result = run()
     assert_same(result, run_sql(data_dir, SQL_OF_JOB[job]))
 
 
-def test_a_final_run_that_stopped_just_before_closing_the_windows_can_be_repeated(spark, data_dir, folder):
-    land(data_dir, tick_records=record_rows(("A", 1, 5)))
-    run = partial(streams.stats_stream_job, spark, str(data_dir), folder.path)
-    with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", False):
-        assert run().isEmpty()
-    assert rows_of(run()) == [("A", at(5), 5, 0)]
+@pytest.mark.parametrize(
+    "job, query, streamed",
+    [
+        (streams.signal_stream_job, "windows", ["tick_records"]),
+        (streams.stream_watched_stats, "gate", ["tick_history", "watch_commands"]),
+    ],
+)
+def test_one_file_per_batch_gives_the_same_result(spark, data_dir, folder, job, query, streamed):
+    landings = len(list(deliveries(data_dir, streamed)))
+    with setting(spark, BATCH_BYTES, 1):
+        assert_same(job(spark, str(data_dir), folder.path), run_sql(data_dir, SQL_OF_JOB[job]))
+    assert len((folder / "checkpoints" / query / "commits").names()) >= landings
 
 
-def test_ticks_after_the_final_run_are_not_lost_silently(spark, data_dir, folder):
-    streams.stats_stream_job(spark, land(data_dir, tick_records=record_rows(("A", 1, 5))), folder.path)
-    land(data_dir, tick_records=record_rows(("A", 99, 5), first_offset=1))
-    with pytest.raises(RuntimeError, match="already closed"):
-        streams.stats_stream_job(spark, str(data_dir), folder.path)
+def test_a_stream_on_a_cluster_needs_its_number_of_state_partitions(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with setting(spark, SHUFFLE_PARTITIONS, 8), pytest.raises(RuntimeError, match=SHUFFLE_PARTITIONS):
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        streams.stream_stats_upsert(spark, land(data_dir), str(data_dir / "out"))
 
 
 def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, data_dir, folder, crash):
@@ -123,7 +107,7 @@ def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, da
         model = newest_model(read_catalog(tables))
         with StreamRun(folder / "checkpoints", final=final) as run:
             records = tables.stream("tick_records")
-            analytics.start_analytics(run, records, model, stats, signals, folder / "bad")
+            analytics.start_analytics(run, records, model, stats, signals, folder)
 
     for _ in deliveries(data_dir, ["tick_records"], count=2):
         application(final=False)
@@ -133,28 +117,10 @@ def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, da
     for topic, sql in [(stats, streams_sql.STATS_MESSAGES), (signals, streams_sql.SIGNAL_MESSAGES)]:
         expected = run_sql(data_dir, sql)
         assert_same(decode_results(topic.read()).select(expected.column_names), expected)
-    quarantined = spark.read.parquet((folder / "bad").path).drop("commit")
+    quarantined = spark.read.parquet((folder / "tick_quarantine").path).drop("commit")
     assert_same(quarantined, run_sql(data_dir, ingest_sql.REJECTED_RECORDS))
 
 
-def test_live_windows_close_as_time_moves_on_and_drop_what_comes_too_late(spark, data_dir, folder):
-    records = Tables(spark, land(data_dir)).stream("tick_records")
-    stats, signals = FileTopic(folder, "stats"), FileTopic(folder, "signals")
-    batches = [[(1, 10), (12, 20)], [(3, 30)], [(60, 40)], [(2, 999)], [(200, 0)]]
-    with StreamRun(folder / "checkpoints", lateness=10, every="0 seconds") as run:
-        analytics.start_stats(run, records, stats)
-        analytics.start_signals(run, records, KernelModel(1.0, 1.0, []), signals)
-        for number, batch in enumerate(batches):
-            land(data_dir, tick_records=record_rows(*(("A", *t) for t in batch), first_offset=10 * number))
-            run.catch_up()
-        run.stop()
-    published = rows_of(decode_results(stats.read()), "window_end", "average")
-    assert published == [(at(5), 20), (at(15), 20), (at(65), 40)]
-    published = rows_of(decode_results(signals.read()), "window_end", "average", "trend")
-    assert_rows(published[:3], [(at(10), 20, 0.05), (at(20), 20, 0.05), (at(30), 20, 0.05)])
-    assert [end for end, _, _ in published[3:]] == [at(40), at(70), at(80), at(90)]
-
-
 def test_the_whole_service_with_bounded_state_loses_nothing_that_is_punctual(spark, data_dir, folder):
     inputs = awkward_tables()
     quotes = inputs.pop("quote_responses")
@@ -223,30 +189,40 @@ def test_a_model_saved_under_a_running_stream_takes_over(spark, data_dir, folder
     tables = Tables(spark, land(data_dir, svm_models=[(1, "old", at(20), 1.0, -1.0)]))
     with StreamRun(folder / "checkpoints", lateness=0, every="0 seconds") as run:
         catalog = partial(read_catalog, tables)
-        signals = analytics.start_model_swap(run, tables.stream("tick_history"), catalog, folder / "signals")
-        land(data_dir, tick_history=tick_rows(("A", 1, 1), ("A", 35, 1)))
-        run.catch_up()
-        land(data_dir, svm_models=[(2, "new", at(50), 1.0, 1.0)])
-        land(data_dir, tick_history=tick_rows(("A", 100, 1), first_id=2))
-        run.catch_up()
+        signals = analytics.start_model_swap(run, tables.stream("tick_history"), catalog, folder)
+        for number, second in enumerate([1, 35, 36, 100, 101]):
+            if second == 100:
+                land(data_dir, svm_models=[(2, "new", at(50), 1.0, 1.0)])
+            land(data_dir, tick_history=tick_rows(("A", second, 1), first_id=number))
+            run.catch_up()
         run.stop()
     expected = [(10, None, None), (20, 1, 0), (30, 1, 0), (40, 1, 0), (50, 2, 1), (60, 2, 1)]
     scored = rows_of(signals.read(), "window_end", "model_id", "prediction")
     assert scored == [(at(end), *rest) for end, *rest in expected]
 
 
-def test_retraining_labels_every_window_and_uses_its_new_models(spark, awkward_dir, data_dir, folder, crash):
-    run = partial(training.online_retraining, spark, awkward_dir, folder.path)
-    crash(run, after="training_summary")
+def test_retraining_labels_every_window_and_uses_its_new_models(spark, tmp_path, data_dir, folder, crash):
+    tables = awkward_tables()
+    in_time_order = rows_of(tables.pop("tick_records"), "ts", "payload")
+    records = [(offset, offset % 3, *record) for offset, record in enumerate(in_time_order)]
+    punctual_dir = land(tmp_path / "punctual", tick_records=records, **tables)
+    too_late = record_rows(("HOT", 1, 999), first_offset=len(records))
+
+    landed = tmp_path / "landed"
+    run = partial(training.online_retraining, spark, str(landed), folder.path, deliveries=2)
+    land(landed, tick_records=records[:400], **tables)
+    crash(partial(run, final=False), after="training_summary")
+    land(landed, tick_records=records[400:] + too_late)
     signals = run()
-    windows = run_sql(awkward_dir, streams_sql.SIGNAL_MESSAGES)
+    windows = run_sql(punctual_dir, streams_sql.SIGNAL_MESSAGES)
     assert rows_of(signals, "symbol", "window_end") == rows_of(windows, "symbol", "window_end")
+    assert rows_of(spark.read.parquet((folder / "late_ticks").path), "symbol", "price") == [("HOT", 999)]
 
     as_archive = f"""
         SELECT row_number() OVER (ORDER BY partition_no, msg_offset) AS tick_id, symbol, ts, price,
                ts AS received_at FROM ({ingest_sql.DECODED_TICKS})
     """
-    examples = run_sql(land(data_dir, tick_history=run_sql(awkward_dir, as_archive)), WINDOW_EXAMPLES)
+    examples = run_sql(land(data_dir, tick_history=run_sql(punctual_dir, as_archive)), WINDOW_EXAMPLES)
     labelled = ("symbol", "window_end", "label")
     assert rows_of(signals.where(F.col("label").isNotNull()), *labelled) == rows_of(examples, *labelled)
     summary = KeyedTable(folder / "training_summary", "n bigint").read()
@@ -257,11 +233,25 @@ def test_retraining_labels_every_window_and_uses_its_new_models(spark, awkward_d
     assert len(used) > 1 and used == saved[: len(used)]
 
 
-def test_batching_by_arrival_ignores_record_times_and_stamps_the_send_time(spark, awkward_dir):
-    started = spark.sql("select current_timestamp()").first()[0]
-    sent = streams.live_broker_job(spark, awkward_dir)
-    whole = f"SELECT symbol, avg(price) average, var_pop(price) variance FROM ({ingest_sql.DECODED_TICKS})"
-    expected = run_sql(awkward_dir, f"{whole} GROUP BY ALL")
-    assert_same(sent.where("topic = 'stats'").select(expected.column_names), expected)
-    assert sent.where("topic = 'signals'").count() == 3 * expected.num_rows
-    assert sent.where(~F.col("sent_at").between(started, F.current_timestamp())).isEmpty()
+def test_batching_by_arrival_ignores_record_times_and_stamps_the_send_time(spark, data_dir, folder):
+    def clock():
+        """Twenty seconds pass with each delivery."""
+        return at(1 + 20 * len((folder / "topics" / "ticks").names("commit="))).timestamp()
+
+    run = partial(streams.live_broker_job, spark, str(data_dir), folder.path, clock=clock)
+    records = record_rows(*(("A", -1000 * price, price) for price in (1, 3, 5, 7, 9, 11, 13)))
+    land(data_dir, tick_records=records[:6], svm_models=[(1, "up", at(0), 1.0, 1.0)])
+    sent = run(deliveries=3)
+    stats = rows_of(sent.where("topic = 'stats'"), "window_end", "sent_at", "average")
+    assert stats == [(at(25), at(41), 2), (at(45), at(61), 6), (at(65), at(61), 10)]
+    signals = rows_of(sent.where("topic = 'signals'"), "window_end", "average")
+    assert signals == [(at(end), mean) for end, mean in zip(range(30, 100, 10), [2, 2, 4, 6, 8, 10, 10])]
+
+
+def test_one_new_tick_rewrites_only_the_gaps_next_to_it(spark, data_dir, folder):
+    hourly = tick_rows(*(("A", 7200 * number, 1) for number in range(50)))
+    for ticks in (hourly, tick_rows(("A", 3600, 2), first_id=100)):
+        result = streams.stream_feed_gaps(spark, land(data_dir, tick_history=ticks), folder.path)
+    assert_same(result, run_sql(data_dir, streams_sql.FEED_GAPS))
+    commits = spark.read.parquet((folder / "feed_gaps").path).groupBy("commit").count()
+    assert [rows for _, rows in rows_of(commits)] == [50, 2]

@@ -2,26 +2,30 @@
 
 import itertools
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import trending_tables
-from tests.support import assert_rows, assert_same, at, land, rows_of, run_sql
+from tests.awkward import awkward_tables, trending_tables
+from tests.support import assert_rows, assert_same, at, land, record_rows, rows_of, run_sql
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import KernelModel, ModelStore, NoModelError, read_catalog
 from tickloom.ml.numerics import fit_kernel_svm, fit_linear_svm, margins
 from tickloom.ml.scoring import score, score_by_every_model
 from tickloom.ml.selection import GridSearch
-from tickloom.ml.training import COST, GAMMA, LANDMARKS, fit_classifier, summarise
+from tickloom.ml.training import COST, GAMMA, LANDMARKS, Detail, fit_classifier, summarise
+from tickloom.operators.messages import decode_traced_signals
 from tickloom.plans import scoring, training
 from tickloom.plans.bars_sql import BARS_IN_RANGE
 from tickloom.plans.common_sql import with_features
 from tickloom.plans.examples_sql import BAR_EXAMPLES, FOLDS, FRAMED_BARS, framed_bars
 from tickloom.plans.streams_sql import SIGNAL_MESSAGES
+from tickloom.sources.stored import load
 from tickloom.sources.tables import Tables
+from tickloom.sources.topics import FileTopic
 
 
 def sphere(spark, count, label, seed=0):
@@ -159,6 +163,39 @@ def test_model_training_job(spark, bars_dir, folder):
     assert math.log2(cost) in range(-5, 16, 4)
 
 
+def test_each_chosen_symbol_gets_the_winner_of_its_own_search(spark, tmp_path, folder):
+    data_dir, trained = land(tmp_path / "data", **trending_tables()), ["HOT", "hot"]
+    chosen = {"model_name": "april", "symbols": [*trained, "FLAT", "UNKNOWN"], "landmarks": 6, "grid_lines": 16}
+    result = training.chosen_symbols_training_job(spark, data_dir, folder.path, **chosen).toArrow()
+    framed = with_features(framed_bars(BARS_IN_RANGE, "trade_date, bar_index"), "mean")
+    folded = f"""
+        SELECT *, (ntile(5) OVER (PARTITION BY symbol, label ORDER BY place) - 1)::INT AS fold
+        FROM ({framed}) WHERE place >= 30 AND label IS NOT NULL AND symbol IN ('HOT', 'hot')
+    """
+    expected, keys = run_sql(data_dir, folded), ("symbol", "trade_date", "bar_index")
+    assert rows_of(result, *keys, "label") == rows_of(expected, *keys, "label")
+    assert lead_over_trend_rule(result, expected, keys) > -0.03
+    assert rows_of(load(folder / "untrained_symbols"), "symbol", "up") == [("FLAT", 0), ("UNKNOWN", 0)]
+
+    for symbol, gamma, cost, accuracy in set(rows_of(result, "symbol", "gamma", "c", "cv_accuracy")):
+        own = spark.createDataFrame(expected).where(F.col("symbol") == symbol)
+        best = GridSearch(own, detail=Detail(6, 16)).scores().where("best").first()
+        assert (gamma, cost, accuracy) == (2**best.gamma_exp, 2**best.c_exp, pytest.approx(best.mean_accuracy))
+        saved = ModelStore(folder / "models").load(f"april/{symbol}")
+        assert (saved.gamma, len(saved.vectors)) == (gamma, 6)
+
+
+def test_by_default_the_watched_symbols_are_chosen(spark, tmp_path, folder):
+    commands = [(1, "A", at(0), "add"), (2, "B", at(0), "add"), (3, "B", at(1), "remove")]
+    assert training.chosen_symbols_training_job(spark, land(tmp_path, watch_commands=commands), folder.path).isEmpty()
+    assert rows_of(load(folder / "untrained_symbols")) == [("A", 0, 0)]
+
+
+def test_one_model_can_be_trained_on_some_symbols_only(spark, awkward_dir):
+    result = training.model_training_job(spark, awkward_dir, symbols=["HOT"], landmarks=4)
+    assert rows_of(result.select("symbol").distinct()) == [("HOT",)]
+
+
 def test_per_symbol_models(spark, bars_dir, examples, folder):
     result = training.per_symbol_models(spark, bars_dir, folder.path).toArrow()
     eligible = f"""
@@ -227,6 +264,19 @@ def test_the_stream_scores_with_the_model_that_was_saved(spark, awkward_dir, fol
     assert (rows.prediction == (rows.margin > 0)).all()
 
 
+def test_a_resumed_stream_keeps_its_model_when_new_bars_have_landed(spark, data_dir, folder):
+    run = partial(training.train_then_score_stream, spark, str(data_dir), folder.path)
+    ticks = record_rows(("A", 1, 5), ("A", 2, 6), ("A", 101, 5), ("A", 102, 6))
+    land(data_dir, minute_bars=awkward_tables()["minute_bars"], tick_records=ticks[:2])
+    run()
+    land(data_dir, minute_bars=trending_tables()["minute_bars"][1000:], tick_records=ticks[2:])
+    streamed = rows_of(run().where("source = 'stream'"), "margin", "prediction")
+    [(margin, prediction)] = set(streamed)
+    assert len(streamed) == 6 and prediction == (margin > 0)
+    published = decode_traced_signals(FileTopic(folder / "topics", "signals").read())
+    assert set(rows_of(published, "model_id")) == set(rows_of(ModelStore(folder / "models").history(), "model_id"))
+
+
 def test_inline_broadcast_and_joined_scoring_agree(spark, awkward_dir):
     catalog, rows = read_catalog(Tables(spark, awkward_dir)), sphere(spark, 200, "true")
     broadcast = score_by_every_model(rows, catalog)

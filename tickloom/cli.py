@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -51,7 +52,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
-    options = {name: getattr(arguments, name) for name in list(inspect.signature(job).parameters)[1:]}
+    options = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
+    if "topics" in options:
+        options["topics"] = TopicNames(*options["topics"])
     result = job(spark, **options)
     if arguments.out_dir and "out_dir" not in options:
         result = save(result, Folder(spark, arguments.out_dir) / arguments.name)
@@ -79,8 +82,7 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if arguments.name == "producer":
             start_producer(run, tables.stream("quote_responses"), commands, ticks, out / "quote_quarantine")
         elif arguments.name == "analytics":
-            quarantine = out / "tick_quarantine"
-            start_analytics(run, ticks.stream(), model(), *results, quarantine, arguments.by_arrival)
+            start_analytics(run, ticks.stream(), model(), *results, out, time.time if arguments.by_arrival else None)
         elif arguments.name == "relay":
             start_relay(run, subscribe([ticks, *results]), names, out / "feed")
         else:
@@ -111,10 +113,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
-        if default is parameter.empty or name == "out_dir":
+        if default is parameter.empty or parameter.kind is parameter.KEYWORD_ONLY or name == "out_dir":
             continue
         if isinstance(default, bool):
             reading = {"action": argparse.BooleanOptionalAction}
+        elif isinstance(default, TopicNames):
+            reading = {"nargs": 3, "metavar": ("TICKS", "STATS", "SIGNALS")}
+        elif isinstance(default, tuple):
+            reading = {"nargs": "+"}
         else:
             reading = {"type": str if default is None else type(default)}
         flag = f"--{name.replace('_', '-')}"
@@ -139,5 +145,5 @@ def _add_live_options(parser: argparse.ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group().add_argument
     pace("--every", default=f"{STATS_SECONDS} seconds", help="the micro-batch interval")
     pace("--once", action="store_true", help="process what has arrived, then stop")
-    pace("--finish", action="store_true", help="as --once, and close all windows for good")
+    pace("--finish", action="store_true", help="as --once, and publish the windows still open")
     parser.set_defaults(action=_run_live)

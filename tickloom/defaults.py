@@ -23,3 +23,6 @@ CHART_POINTS = 100
 
 # How long a live stream waits for late ticks.
 LATENESS_SECONDS = 10
+
+# The archive keeps single ticks from this date on, and minute summaries before it.
+RETENTION_CUTOFF = "2019-05-01"

@@ -22,6 +22,7 @@ RESULT_FIELDS = (
     "symbol: variant, timestamp: double, average: double, variance: double,"
     " trend: double, prediction: variant"
 )
+TRACE_FIELDS = "margin: double, model_id: bigint"
 ENVELOPE_FIELDS = "topic: string, value: variant"
 
 # A tick message just as the producer writes it, if the symbol needs no escapes.
@@ -56,10 +57,14 @@ def stats_payload(stamp: Column) -> Column:
     return _json_object("symbol", _epoch_seconds(stamp), "average", "variance")
 
 
-def signal_payload(stamp: Column) -> Column:
-    """A signal message. The trend is written even when null; the prediction is a string."""
+def signal_payload(stamp: Column, traced: bool = False) -> Column:
+    """A signal message. The trend is written even when null; the prediction is a string.
+
+    A `traced` one ends with the `TRACE_FIELDS`.
+    """
     prediction = F.col("prediction").cast("string").alias("prediction")
-    return _json_object("symbol", _epoch_seconds(stamp), "variance", "average", "trend", prediction)
+    trace = ("margin", "model_id") if traced else ()
+    return _json_object("symbol", _epoch_seconds(stamp), "variance", "average", "trend", prediction, *trace)
 
 
 def envelope(topic: Column, payload: Column) -> Column:

@@ -96,3 +96,7 @@ class ModelStore:
 
     def load(self, name: str) -> KernelModel:
         return newest_model(self.history().where(F.col("model_name") == name))
+
+    def load_version(self, model_id: int) -> KernelModel:
+        """One particular model, even if its name now stands for a later one."""
+        return newest_model(self.history().where(F.col("model_id") == model_id))

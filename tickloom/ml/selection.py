@@ -7,18 +7,21 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
+from tickloom.functions.joins import lookup
 from tickloom.functions.prices import FEATURES
-from tickloom.ml.numerics import margins
+from tickloom.ml.numerics import fit_kernel_svm, margins
 from tickloom.ml.scoring import score_by_model_id
 from tickloom.ml.training import (
+    Detail,
     fit_summaries,
     fit_summary,
     merge_summaries,
     require_both_labels,
+    side_by_side,
     summarise,
 )
 from tickloom.operators.examples import FOLDS
@@ -31,6 +34,9 @@ COST_EXPONENTS = (-5, -1, 3, 7, 11, 15)
 _CANDIDATE = ["gamma_exp", "c_exp"]
 _FIT = [*_CANDIDATE, "fold"]
 
+# About how many examples of one symbol and fold are tested together.
+_TEST_BLOCK = 4096
+
 
 class GridSearch:
     """Cross-validates every candidate on stored examples that have a `fold`.
@@ -45,24 +51,22 @@ class GridSearch:
         gamma_exponents: Sequence[int] = GAMMA_EXPONENTS,
         cost_exponents: Sequence[int] = COST_EXPONENTS,
         folds: int = FOLDS,
+        detail: Detail = Detail(),
     ):
         self._examples = examples
         self._candidates = list(product(gamma_exponents, cost_exponents))
-        self._folds = folds
-        self._cells = materialize(summarise(examples, ["fold"]))
+        self._folds, self._detail = folds, detail
+        self._cells = materialize(summarise(examples, ["fold"], detail))
         require_both_labels(self._cells, least=folds)
 
     def scores(self) -> DataFrame:
         """The accuracy of each candidate on each fold. Ties for `best` go to the simpler model."""
         tested = self._test(self._fit_without_each_fold())
-        # Sorted before summing, so that candidates with the same accuracies tie exactly.
-        accuracies = F.sort_array(F.collect_list("accuracy"))
-        mean = F.aggregate(accuracies, F.lit(0.0), lambda total, one: total + one) / F.count("*")
         folds = F.collect_list(F.struct("fold", "train_rows", "test_rows", "accuracy"))
         ranking = Window.orderBy(F.desc("mean_accuracy"), "c_exp", "gamma_exp")
         return (
             tested.groupBy(*_CANDIDATE)
-            .agg(folds.alias("folds"), mean.alias("mean_accuracy"))
+            .agg(folds.alias("folds"), _mean_accuracy().alias("mean_accuracy"))
             .withColumn("best", F.row_number().over(ranking) == 1)
             .select(*_CANDIDATE, F.inline("folds"), "mean_accuracy", "best")
         )
@@ -71,15 +75,14 @@ class GridSearch:
         """The winning candidate fitted to all examples, with its gamma and its cost."""
         best = self.scores().where("best").first()
         gamma, cost = 2.0**best.gamma_exp, 2.0**best.c_exp
-        return fit_summary(merge_summaries(self._cells), gamma, cost), gamma, cost
+        return fit_summary(merge_summaries(self._cells), gamma, cost, self._detail), gamma, cost
 
     def _fit_without_each_fold(self) -> DataFrame:
-        other_folds = F.array_remove(F.lit(list(range(self._folds))), F.col("fold"))
-        training = merge_summaries(self._cells.withColumn("fold", F.explode(other_folds)), ["fold"])
+        training = _without_each_fold(self._cells, self._folds)
         grid = F.array(*(F.struct(*map(F.lit, candidate)) for candidate in self._candidates))
         problems = training.select("*", F.inline(grid).alias(*_CANDIDATE))
         gamma, cost = F.pow(2.0, "gamma_exp"), F.pow(2.0, "c_exp")
-        return fit_summaries(problems, _FIT, gamma, cost, least_per_label=0)
+        return fit_summaries(problems, _FIT, gamma, cost, least_per_label=0, detail=self._detail)
 
     def _test(self, fitted: DataFrame) -> DataFrame:
         """Count the right predictions of the models, of which there is one per candidate and fold."""
@@ -108,7 +111,60 @@ class GridSearch:
         )
 
 
-def walk_forward(examples: DataFrame) -> DataFrame:
+def search_per_symbol(examples: DataFrame, folds: int = FOLDS, detail: Detail = Detail()) -> DataFrame:
+    """Search the whole grid for each symbol on its own examples, and refit the winner to all of them.
+
+    `examples` should be stored, and need a `fold`. Returns each symbol's model with its cost `c` and its
+    `cv_accuracy`. Ties go to the simpler model. Nothing passes through the driver.
+    """
+    candidates = [(2.0**gamma, 2.0**cost) for gamma, cost in product(GAMMA_EXPONENTS, COST_EXPONENTS)]
+    held_out, landmarks = ["symbol", "fold"], detail.landmarks
+
+    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["cell", "label"])
+        points, labels, n = cells[list(FEATURES)].to_numpy(), cells["label"].to_numpy(), cells["n"].to_numpy()
+        fits = (fit_kernel_svm(points, labels, n * cost, gamma, landmarks) for gamma, cost in candidates)
+        return pd.DataFrame([(*key, [[intercept, *vectors.ravel()] for intercept, vectors in fits])])
+
+    @F.pandas_udf("array<long>")
+    def right_predictions(blocks: pd.Series, fits: pd.Series) -> pd.Series:
+        def count(block: np.ndarray, models: Sequence[np.ndarray]) -> list[int]:
+            labels, points = np.hsplit(block.reshape(-1, 1 + len(FEATURES)), [1])
+            return [
+                np.sum((margins(points, gamma, model[0], model[1:].reshape(-1, 1 + len(FEATURES))) > 0) == labels.T)
+                for (gamma, _), model in zip(candidates, models)
+            ]
+
+        return pd.Series(map(count, blocks, fits))
+
+    cells = materialize(summarise(examples, held_out, detail))
+    fitted = side_by_side(_without_each_fold(cells, folds, ["symbol"]), held_out).applyInPandas(
+        fit, "symbol string, fold int, models array<array<double>>"
+    )
+    block_counts = cells.groupBy(*held_out).agg(F.ceil(F.sum("n") / _TEST_BLOCK).alias("blocks"))
+    blocks = (
+        lookup(examples, block_counts, held_out)
+        .groupBy(*held_out, F.pmod(F.xxhash64(*examples.columns), "blocks").alias("block"))
+        .agg(F.count("*").alias("tested"), F.flatten(F.collect_list(F.array("label", *FEATURES))).alias("rows"))
+    )
+    chosen = F.lit([list(candidate) for candidate in candidates])[F.col("candidate")]
+    winner = F.min(F.struct(-F.round("cv_accuracy", 12), chosen[1].alias("c"), chosen[0].alias("width"), "cv_accuracy"))
+    winners = materialize(
+        lookup(blocks, fitted, held_out)
+        .select(*held_out, "tested", F.posexplode(right_predictions("rows", "models")).alias("candidate", "correct"))
+        .groupBy(*held_out, "candidate")
+        .agg((F.sum("correct") / F.sum("tested")).alias("accuracy"))
+        .groupBy("symbol", "candidate")
+        .agg(_mean_accuracy().alias("cv_accuracy"))
+        .groupBy("symbol")
+        .agg(winner.alias("winner"))
+        .select("symbol", "winner.width", "winner.c", "winner.cv_accuracy")
+    )
+    problems = merge_summaries(cells, ["symbol"]).join(winners, "symbol")
+    return fit_summaries(problems, ["symbol", "c", "cv_accuracy"], F.col("width"), F.col("c"), detail=detail)
+
+
+def walk_forward(examples: DataFrame, detail: Detail = Detail()) -> DataFrame:
     """Predict each week's examples with a model fitted to the labels known before the week began.
 
     `examples` should be stored, and need a `ts` and the time `labelled_at` of their later price.
@@ -116,12 +172,24 @@ def walk_forward(examples: DataFrame) -> DataFrame:
     examples = examples.withColumn("week_start", times.week_start("ts"))
     weeks = examples.agg(F.collect_set("week_start")).scalar()
     known = (
-        summarise(examples.withColumn("known_in", times.week_start("labelled_at")), ["known_in"])
+        summarise(examples.withColumn("known_in", times.week_start("labelled_at")), ["known_in"], detail)
         .withColumn("weeks", weeks)
         .withColumn("week_start", F.explode("weeks"))
         .where(F.col("week_start") > F.col("known_in"))
     )
-    fitted = fit_summaries(merge_summaries(known, ["week_start"]), ["week_start"])
+    fitted = fit_summaries(merge_summaries(known, ["week_start"]), ["week_start"], detail=detail)
     models = materialize(fitted.withColumn("model_id", F.unix_date("week_start")))
     tested = examples.join(models.select("week_start", "model_id", "train_rows"), "week_start")
     return score_by_model_id(tested, models).drop("model_id")
+
+
+def _without_each_fold(cells: DataFrame, folds: int, keys: Sequence[str] = ()) -> DataFrame:
+    """For each `fold`, the summary of all the others."""
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+    return merge_summaries(cells.withColumn("fold", F.explode(other_folds)), [*keys, "fold"])
+
+
+def _mean_accuracy() -> Column:
+    """Sorted before summing, so that candidates with the same accuracies tie exactly."""
+    accuracies = F.sort_array(F.collect_list("accuracy"))
+    return F.aggregate(accuracies, F.lit(0.0), lambda total, one: total + one) / F.count("*")

@@ -10,40 +10,54 @@ for its examples almost exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.models import MODEL_FIELDS
 from tickloom.ml.numerics import fit_kernel_svm
-from tickloom.session import materialize
+from tickloom.session import SHUFFLE_PARTITIONS, materialize
 
 GAMMA = 2.0
 COST = 8.0
 
-# The most support vectors that a fitted model has.
 LANDMARKS = 16
-
-# Grid lines per feature between 0 and 1. The sphere crosses at most 24 * GRID_LINES ** 2 cells.
 GRID_LINES = 64
 
 
-def grid_cell() -> Column:
+@dataclass(frozen=True)
+class Detail:
+    """How closely a fitted model follows the exact kernel SVM.
+
+    Attributes:
+        landmarks: the most support vectors that a model has.
+        grid_lines: per feature, between 0 and 1. The sphere crosses at most 24 * grid_lines ** 2 cells.
+    """
+
+    landmarks: int = LANDMARKS
+    grid_lines: int = GRID_LINES
+
+    def __post_init__(self) -> None:
+        if min(self.landmarks, self.grid_lines) < 1:
+            raise ValueError("a model needs at least one landmark and one grid line")
+
+
+def grid_cell(lines: int) -> Column:
     """The number of an example's cell. Cells are finest near 0, where most features lie."""
     cell = F.lit(0)
     for feature in FEATURES:
-        line = F.floor(F.signum(feature) * F.sqrt(F.abs(feature)) * GRID_LINES)
-        cell = cell * (2 * GRID_LINES + 1) + line
+        cell = cell * (2 * lines + 1) + F.floor(F.signum(feature) * F.sqrt(F.abs(feature)) * lines)
     return cell
 
 
-def summarise(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def summarise(examples: DataFrame, keys: Sequence[str] = (), detail: Detail = Detail()) -> DataFrame:
     """Per `keys`, grid `cell` and `label`: the number `n` of examples and their mean features."""
     centre = [F.avg(feature).alias(feature) for feature in FEATURES]
-    cells = examples.groupBy(*keys, grid_cell().alias("cell"), "label")
+    cells = examples.groupBy(*keys, grid_cell(detail.grid_lines).alias("cell"), "label")
     return cells.agg(F.count("*").alias("n"), *centre)
 
 
@@ -68,6 +82,7 @@ def fit_summaries(
     gamma: Column | float = GAMMA,
     cost: Column | float = COST,
     least_per_label: int = 1,
+    detail: Detail = Detail(),
 ) -> DataFrame:
     """Fit one kernel SVM per `keys` and return it with its `train_rows`.
 
@@ -75,7 +90,7 @@ def fit_summaries(
     """
     fields = StructType.fromDDL(f"train_rows bigint, {MODEL_FIELDS}")
     schema = StructType([*cells.select(*keys).schema, *fields])
-    columns = schema.names
+    columns, landmarks = schema.names, detail.landmarks
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["cell", "label"])
@@ -84,22 +99,27 @@ def fit_summaries(
             return pd.DataFrame(columns=columns)
         width, costs = group["gamma"].iat[0], n * group["cost"].iat[0]
         points = group[list(FEATURES)].to_numpy()
-        intercept, vectors = fit_kernel_svm(points, labels, costs, width, LANDMARKS)
+        intercept, vectors = fit_kernel_svm(points, labels, costs, width, landmarks)
         return pd.DataFrame([(*key, n.sum(), width, intercept, vectors.tolist())], columns=columns)
 
-    # An explicit count keeps adaptive execution from packing these small, slow groups into one task.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     problems = cells.withColumns({"gamma": F.lit(gamma), "cost": F.lit(cost)})
-    return problems.repartition(tasks, *keys).groupBy(*keys).applyInPandas(fit, schema)
+    return side_by_side(problems, keys).applyInPandas(fit, schema)
+
 
+def side_by_side(cells: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group summaries for fitting. Adaptive execution would pack these small, slow groups into one task."""
+    return cells.repartition(int(cells.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys).groupBy(*keys)
 
-def fit_summary(cells: DataFrame, gamma: float = GAMMA, cost: float = COST) -> DataFrame:
+
+def fit_summary(cells: DataFrame, gamma: float = GAMMA, cost: float = COST, detail: Detail = Detail()) -> DataFrame:
     """Fit one kernel SVM to one summary, which the grid bounds. No row unless it has both labels."""
-    return fit_summaries(cells.withColumn("fit_no", F.lit(1)), ["fit_no"], gamma, cost).drop("fit_no")
+    return fit_summaries(cells.withColumn("fit_no", F.lit(1)), ["fit_no"], gamma, cost, detail=detail).drop("fit_no")
 
 
-def fit_classifier(examples: DataFrame, gamma: float = GAMMA, cost: float = COST) -> DataFrame:
+def fit_classifier(
+    examples: DataFrame, gamma: float = GAMMA, cost: float = COST, detail: Detail = Detail()
+) -> DataFrame:
     """Fit one kernel SVM to all examples, which must hold both labels."""
-    cells = materialize(summarise(examples))
+    cells = materialize(summarise(examples, detail=detail))
     require_both_labels(cells)
-    return fit_summary(cells, gamma, cost)
+    return fit_summary(cells, gamma, cost, detail)

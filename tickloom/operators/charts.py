@@ -62,6 +62,12 @@ def since_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return watched.select(rows.columns)
 
 
+def unwatched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The rows that `since_watched` leaves out."""
+    current = F.coalesce(F.col("received_at") >= F.col("watched_since"), F.lit(False))
+    return lookup(rows, watchlist, ["symbol"], "left").where(~current).select(rows.columns)
+
+
 def snapshot(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per watched symbol with the latest value of each metric."""
     place = F.struct(*POINTS_BY_TIME.order)

@@ -62,7 +62,7 @@ def bar_examples(
 
 
 def changed_examples(
-    old_bars: DataFrame, new_bars: DataFrame, frame: int = FRAME_ROWS, horizon: int = HORIZON
+    old_bars: DataFrame, new_bars: DataFrame, frame: int = FRAME_ROWS, horizon: int = HORIZON, **columns: Nearby
 ) -> DataFrame:
     """The examples that `new_bars` create or alter, computed from just the old bars they need."""
     place = F.struct(*STORED_BARS.order)
@@ -75,7 +75,7 @@ def changed_examples(
         .unionByName(new_bars.withColumn("is_new", F.lit(True)))
     )
     uses_new_bar = moving(F.max("is_new"), before=frame - 1, after=horizon)
-    examples = bar_examples(bars, STORED_BARS, frame, horizon, changed=uses_new_bar)
+    examples = bar_examples(bars, STORED_BARS, frame, horizon, changed=uses_new_bar, **columns)
     return examples.where("changed").drop("changed")
 
 

@@ -91,9 +91,9 @@ def encode_stats(stats: DataFrame, stamp: str = "window_end") -> DataFrame:
     return _window_records(stats, wire.stats_payload(F.col(stamp)))
 
 
-def encode_signals(signals: DataFrame, stamp: str = "window_end") -> DataFrame:
+def encode_signals(signals: DataFrame, stamp: str = "window_end", traced: bool = False) -> DataFrame:
     """Scored windows as records of the signal topic, with the column `stamp` as message time."""
-    return _window_records(signals, wire.signal_payload(F.col(stamp)))
+    return _window_records(signals, wire.signal_payload(F.col(stamp), traced))
 
 
 def decode_results(records: DataFrame) -> DataFrame:
@@ -104,6 +104,12 @@ def decode_results(records: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("document", "payload")
 
 
+def decode_traced_signals(records: DataFrame) -> DataFrame:
+    """Like `decode_results`, with the `margin` and the `model_id` that a traced signal carries."""
+    traced = records.withColumn("trace", F.from_json("payload", f"struct<{wire.TRACE_FIELDS}>"))
+    return decode_results(traced).select("*", "trace.*").drop("trace")
+
+
 def wrap_envelopes(records: DataFrame) -> DataFrame:
     """Records tagged with a `topic` as messages of the dashboard feed."""
     envelope = wire.envelope(F.col("topic"), F.col("payload"))

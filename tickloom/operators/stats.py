@@ -42,14 +42,14 @@ def by_sliding_window(
 
 
 def sliding_stats(
-    ticks: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
+    ticks: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS, series: Series = TICK_SERIES
 ) -> DataFrame:
     """Mean, variance and trend per symbol and sliding window, partly filled windows included.
 
     A slope does not depend on where its positions start. So ticks are numbered once per symbol,
     not once per window, and every statistic is an ordinary mergeable aggregate.
     """
-    numbered = TICK_SERIES.annotate(ticks, position=position())
+    numbered = series.annotate(ticks, position=position())
     return by_sliding_window(numbered, length, slide).agg(*mean_and_variance(), trend().alias("trend"))
 
 
@@ -97,10 +97,10 @@ def arrival_batch_stats(ticks: DataFrame, seconds: int = STATS_SECONDS) -> DataF
     )
 
 
-def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_moments(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Combine the `n`, `average` and `variance` of a few parts per key into those of the whole.
 
-    The spread is taken about the combined mean, so large prices do not cancel.
+    The spread is taken about the combined mean, so large prices do not cancel. `extra` aggregates follow.
     """
     n, average = F.col("n"), F.col("average")
     whole = Window.partitionBy(*keys)
@@ -112,6 +112,7 @@ def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum(n).alias("n"),
             F.max("mean").alias("average"),
             (F.sum(n * (F.col("variance") + offset * offset)) / F.sum(n)).alias("variance"),
+            *extra,
         )
     )
 

@@ -113,6 +113,19 @@ def keep_subscribed(ticks: DataFrame, commands: DataFrame, **columns: Nearby) ->
     )
 
 
+def within(rows: DataFrame, row_id: str, intervals: DataFrame) -> DataFrame:
+    """The rows whose `ts` lies in one of their symbol's subscriptions, with its `command_id` and `ended_at`."""
+    interval = F.struct("command_id", "ended_at").alias("interval")
+    starts = intervals.select("symbol", F.col("started_at").alias("ts"), "command_id", interval)
+    timeline = interleave(starts, "command_id", rows, row_id)
+    still_open = F.coalesce(F.col("ts") < F.col("latest.ended_at"), F.col("latest").isNotNull())
+    return (
+        INTERLEAVED.annotate(timeline, latest=behind("interval", skip_nulls=True))
+        .where(F.col(row_id).isNotNull() & still_open)
+        .select(*rows.columns, "latest.*")
+    )
+
+
 def _is_valid() -> Column:
     return has_symbol() & F.col("op").isNotNull() & F.col("op").isin(ADD, REMOVE)
 

@@ -39,7 +39,7 @@ TREND = "CASE WHEN min(price) < max(price) THEN regr_slope(place, price) END"
 
 def period_start(ts: str, seconds: int) -> str:
     """The start of the epoch-aligned period that holds `ts`."""
-    return f"to_timestamp(epoch_us({ts}) // {seconds}000000 * {seconds})"
+    return f"time_bucket(INTERVAL {seconds} SECOND, {ts}, TIMESTAMPTZ '1970-01-01 00:00:00Z')"
 
 
 def period_end(ts: str, seconds: int) -> str:

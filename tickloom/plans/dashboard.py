@@ -1,4 +1,7 @@
-"""Jobs that turn the envelope feed into the dashboard's data."""
+"""Jobs that turn the envelope feed into the dashboard's data.
+
+`topics` holds the names under which the feed carries ticks, stats and signals.
+"""
 
 from __future__ import annotations
 
@@ -14,18 +17,24 @@ from tickloom.operators.watchlist import active_watchlist
 from tickloom.session import cached, output_folder
 from tickloom.sources.stored import save
 from tickloom.sources.tables import Tables
-from tickloom.sources.topics import FileTopic
+from tickloom.sources.topics import FileTopic, TopicNames, subscribe, with_key
+from tickloom.streaming.analytics import start_analytics
+from tickloom.streaming.live_charts import LiveCharts
 from tickloom.streaming.run import StreamRun
+from tickloom.streaming.scoreboard import FeedScores
 from tickloom.streaming.service import start_service
+from tickloom.streaming.transport import start_relay
 from tickloom.streaming.views import start_chart_series
 
 _POINT = ("symbol", "metric", "point_no", "envelope_id", "point_time", "value")
 
 
-def route_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: TopicNames = TopicNames()
+) -> DataFrame:
     """Unwrap the mixed feed into one typed table per topic, and return them together."""
     out = output_folder(spark, out_dir)
-    with cached(_messages(spark, data_dir)) as messages:
+    with cached(_messages(spark, data_dir, topics)) as messages:
         tables = []
         for topic, fields in MESSAGE_FIELDS.items():
             columns = ["envelope_id", "received_at", *fields]
@@ -35,47 +44,53 @@ def route_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return together.select(messages.columns)
 
 
-def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_series(spark: SparkSession, data_dir: str, topics: TopicNames = TopicNames()) -> DataFrame:
     """Unpivot the feed into the dashboard's six series per symbol."""
-    points = charts.metric_points(_messages(spark, data_dir))
+    points = charts.metric_points(_messages(spark, data_dir, topics))
     return points.select("envelope_id", "metric", "symbol", "received_at", "point_time", "value")
 
 
-def select_metric(spark: SparkSession, data_dir: str, metric: str = "window_average") -> DataFrame:
+def select_metric(
+    spark: SparkSession, data_dir: str, metric: str = "window_average", topics: TopicNames = TopicNames()
+) -> DataFrame:
     """One chosen series for all symbols, in time order and with clock labels."""
-    points = charts.select_metric(_messages(spark, data_dir), metric)
+    points = charts.select_metric(_messages(spark, data_dir, topics), metric)
     return points.select("symbol", "point_no", "envelope_id", "point_time", "time_label", "value")
 
 
-def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_points(spark: SparkSession, data_dir: str, topics: TopicNames = TopicNames()) -> DataFrame:
     """The newest 100 points of every series by their own time, whenever they arrived."""
-    return charts.latest_points(metric_series(spark, data_dir)).select(*_POINT)
+    return charts.latest_points(metric_series(spark, data_dir, topics)).select(*_POINT)
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, data_dir: str, topics: TopicNames = TopicNames()) -> DataFrame:
     """One line per watched symbol with the latest value of each of its six series."""
     watchlist = active_watchlist(Tables(spark, data_dir).read("watch_commands"))
-    return charts.snapshot(_messages(spark, data_dir), watchlist)
+    return charts.snapshot(_messages(spark, data_dir, topics), watchlist)
 
 
-def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_series(spark: SparkSession, data_dir: str, topics: TopicNames = TopicNames()) -> DataFrame:
     """Line up every price with the statistics that the dashboard was showing when it arrived."""
-    return charts.align_with_prices(_messages(spark, data_dir))
+    return charts.align_with_prices(_messages(spark, data_dir, topics))
 
 
-def dashboard_score_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_score_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: TopicNames = TopicNames()
+) -> DataFrame:
     """Store the share of each symbol's predictions that said up and were followed by a rise."""
-    scores = charts.prediction_score(_messages(spark, data_dir))
+    scores = charts.prediction_score(_messages(spark, data_dir, topics))
     return save(scores, output_folder(spark, out_dir) / "scores")
 
 
-def dashboard_series_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_series_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: TopicNames = TopicNames()
+) -> DataFrame:
     """From the envelope stream, keep the last 100 points of each watched symbol's series."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     with StreamRun(out / "checkpoints") as run:
         table = start_chart_series(
             run,
-            _streamed_points(tables),
+            _streamed_points(tables, topics),
             charts.POINTS_BY_ARRIVAL,
             out,
             watched=lambda: active_watchlist(tables.read("watch_commands")),
@@ -83,16 +98,40 @@ def dashboard_series_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return charts.with_time_labels(table.read().select(*_POINT))
 
 
-def stream_latest_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def live_dashboard_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: TopicNames = TopicNames(),
+    deliveries: int = 3,
+) -> DataFrame:
+    """Keep the chart series while symbols are added and removed, and return the live and the deleted ones.
+
+    Envelopes and requests that have landed are taken together in `deliveries` parts, in time order.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    live = LiveCharts(out)
+    with StreamRun(out / "checkpoints") as run:
+        live.start(run, _streamed_points(tables, topics), tables.stream("watch_commands", at_once=True), deliveries)
+    return live.read()
+
+
+def stream_latest_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: TopicNames = TopicNames()
+) -> DataFrame:
     """Keep the result of `latest_points` current from the envelope stream."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     with StreamRun(out / "checkpoints") as run:
-        table = start_chart_series(run, _streamed_points(tables), charts.POINTS_BY_TIME, out)
+        table = start_chart_series(run, _streamed_points(tables, topics), charts.POINTS_BY_TIME, out)
     return table.read().select(*_POINT)
 
 
 def quotes_to_dashboard_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, final: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    topics: TopicNames = TopicNames(),
 ) -> DataFrame:
     """The whole system: quotes pass through producer, analytics and relay to the chart series."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
@@ -104,13 +143,36 @@ def quotes_to_dashboard_job(
             newest_model(read_catalog(tables)),
             partial(FileTopic, out / "topics"),
             out,
+            topics,
         )
     return series.read().select("symbol", "metric", "point_no", "ts", "value", "prediction")
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_envelopes(Tables(spark, data_dir).read("feed_envelopes"))
+def service_score_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    final: bool = True,
+    topics: TopicNames = TopicNames("px", "px-stats", "px-signals"),
+) -> DataFrame:
+    """The service scores itself: ticks pass through analytics and relay, and the relayed feed is scored."""
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    model, records = newest_model(read_catalog(tables)), tables.stream("tick_records")
+    results = [FileTopic(out / "topics", name) for name in (topics.stats, topics.signals)]
+    scores = FeedScores(out)
+    with StreamRun(out / "checkpoints", final=final) as run:
+        start_analytics(run, records, model, *results, out)
+        run.settle()
+        ticks = with_key(records).withColumn("topic", F.lit(topics.ticks))
+        feed = start_relay(run, subscribe(results).unionByName(ticks), topics, out / "feed")
+        run.settle()
+        scores.start(run, route_envelopes(feed.stream(), "envelope", topics))
+    return scores.read()
+
+
+def _messages(spark: SparkSession, data_dir: str, topics: TopicNames) -> DataFrame:
+    return route_envelopes(Tables(spark, data_dir).read("feed_envelopes"), topics=topics)
 
 
-def _streamed_points(tables: Tables) -> DataFrame:
-    return charts.metric_points(route_envelopes(tables.stream("feed_envelopes"))).drop("prediction")
+def _streamed_points(tables: Tables, topics: TopicNames) -> DataFrame:
+    return charts.metric_points(route_envelopes(tables.stream("feed_envelopes"), topics=topics)).drop("prediction")

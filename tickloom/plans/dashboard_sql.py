@@ -8,9 +8,10 @@ from tickloom.plans.common_sql import (
     string_at,
     tumbling_windows,
 )
-from tickloom.plans.ingest_sql import WATCHED_QUOTES
+from tickloom.plans.ingest_sql import DECODED_TICKS, WATCHED_QUOTES
 from tickloom.plans.scoring_sql import signals
-from tickloom.plans.watchlist_sql import ACTIVE_WATCHLIST
+from tickloom.plans.streams_sql import SIGNAL_MESSAGES, STATS_MESSAGES
+from tickloom.plans.watchlist_sql import ACTIVE_WATCHLIST, SUBSCRIPTIONS
 
 _STATISTICS = ("average", "variance", "window_average", "window_variance", "trend")
 
@@ -115,3 +116,31 @@ points AS (
 SELECT symbol, metric, point_no, ts, value, prediction
 FROM ({last_points("FROM points", "ts", "fetch_id")})
 """
+
+SUBSCRIPTION_SERIES = f"""
+SELECT command_id, s.symbol, metric, ended_at AS deleted_at,
+       list(value ORDER BY received_at, envelope_id)[greatest(count(*) - 99, 1):] AS point_values,
+       last(envelope_id ORDER BY received_at, envelope_id) AS last_envelope_id
+FROM ({SUBSCRIPTIONS}) s JOIN ({METRIC_POINTS}) p
+  ON p.symbol = s.symbol AND received_at >= started_at AND received_at < coalesce(ended_at, 'infinity')
+GROUP BY command_id, s.symbol, metric, ended_at
+"""
+
+SERVICE_SCORES = f"""
+WITH prices AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, partition_no, msg_offset) AS place
+    FROM ({DECODED_TICKS})),
+instants AS (SELECT symbol, ts, max(place) AS place FROM prices GROUP BY ALL),
+outcomes AS (
+    SELECT s.symbol, count(later.price) AS scored, count(*) - scored AS pending,
+           count(*) FILTER (prediction = '1' AND later.price > anchor.price) AS hits
+    FROM ({SIGNAL_MESSAGES}) s
+    ASOF JOIN instants i ON i.symbol = s.symbol AND s.window_end > i.ts
+    JOIN prices anchor ON anchor.symbol = s.symbol AND anchor.place = i.place
+    LEFT JOIN prices later ON later.symbol = s.symbol AND later.place = i.place + 10
+    GROUP BY s.symbol)
+SELECT *, hits / nullif(scored, 0) AS score
+FROM (SELECT symbol, count(*) AS prices FROM prices GROUP BY ALL)
+JOIN (SELECT symbol, count(*) AS stats FROM ({STATS_MESSAGES}) GROUP BY ALL) USING (symbol)
+JOIN outcomes USING (symbol)
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.defaults import FRAME_ROWS, HORIZON
 from tickloom.functions.prices import FEATURES
 from tickloom.operators import examples
 from tickloom.operators.bars import valid_bars
+from tickloom.operators.series import moving
 from tickloom.operators.stats import sliding_stats
 from tickloom.operators.ticks import clean_ticks
 from tickloom.session import materialize, output_folder
@@ -16,6 +18,11 @@ from tickloom.sources.tables import Tables
 
 _BAR = ("bar_id", "symbol", "ts")
 
+# Examples with the newest trade date among the bars that each one uses.
+_DATED_EXAMPLES = (
+    f"bar_id bigint, symbol string, {', '.join(f'{name} double' for name in FEATURES)}, label int, newest_date date"
+)
+
 
 def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each bar by whether the price is higher 10 bars later."""
@@ -47,26 +54,24 @@ def window_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def training_set_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the newest day of bars to the stored examples, rewriting only those that it affects.
+    """Add the new days of bars to the stored examples, rewriting only those that they affect.
 
-    The first run builds the table from the earlier days. `refreshed` marks the upserted examples.
+    The first run builds the table from all days but the newest. A later run takes up at the last day
+    that the table has used, as more of it may have landed since. `refreshed` marks the examples
+    that use a bar of the newest day.
     """
-
-    def stored_form(rows: DataFrame, refreshed: bool) -> DataFrame:
-        return rows.select("bar_id", "symbol", *FEATURES, "label", F.lit(refreshed).alias("refreshed"))
-
-    minute_bars = Tables(spark, data_dir).read("minute_bars")
-    new_day = F.lit(minute_bars.agg(F.max("trade_date")).first()[0])
-    old_bars = valid_bars(minute_bars.where(F.col("trade_date") < new_day))
-    new_bars = valid_bars(minute_bars.where(F.col("trade_date") == new_day))
-
-    changed = stored_form(examples.changed_examples(old_bars, new_bars), refreshed=True)
-    folder = output_folder(spark, out_dir) / "refreshed_examples"
-    table = KeyedTable(folder, changed.schema, keys=["bar_id"])
-    if not table.exists():
-        table.replace(stored_form(examples.bar_examples(old_bars), refreshed=False))
-    table.upsert(changed)
-    return table.read()
+    minute_bars, trade_date = Tables(spark, data_dir).read("minute_bars"), F.col("trade_date")
+    new_day = F.lit(minute_bars.agg(F.max(trade_date)).first()[0]).cast("date")
+    newest_date = moving(F.max(trade_date), before=FRAME_ROWS - 1, after=HORIZON)
+    table = KeyedTable(output_folder(spark, out_dir) / "refreshed_examples", _DATED_EXAMPLES, keys=["bar_id"])
+
+    last_used = table.read().agg(F.max("newest_date")).first()[0]
+    is_new = trade_date >= (new_day if last_used is None else F.lit(last_used))
+    old_bars, new_bars = valid_bars(minute_bars.where(~is_new)), valid_bars(minute_bars.where(is_new))
+    if last_used is None:
+        table.replace(examples.bar_examples(old_bars, newest_date=newest_date))
+    table.upsert(examples.changed_examples(old_bars, new_bars, newest_date=newest_date))
+    return table.read().withColumn("refreshed", F.col("newest_date") == new_day).drop("newest_date")
 
 
 def feature_scale_report(spark: SparkSession, data_dir: str) -> DataFrame:

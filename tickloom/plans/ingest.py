@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.defaults import RETENTION_CUTOFF
 from tickloom.operators import audits, messages
-from tickloom.operators.ticks import clean_ticks
+from tickloom.operators.ticks import clean_ticks, valid_ticks
 from tickloom.session import cached, output_folder
 from tickloom.sources.stored import save
 from tickloom.sources.tables import Tables
+from tickloom.sources.tiered import TieredArchive
 from tickloom.sources.topics import FileTopic, TopicNames
 from tickloom.streaming.replay import instalments
 from tickloom.streaming.run import StreamRun
@@ -71,18 +75,41 @@ def tick_replay(
 def tick_archive_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Append the tick topic to the archive in incremental runs, and summarise the archive."""
+    """Append the tick topic to the archive in incremental runs, and summarise the archive.
+
+    Each of the `runs` streams its own range of offsets from its own checkpoint, so a later call on
+    the same `out_dir` loads just what has landed since.
+    """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     archive = TickArchive(out / "tick_archive")
-    archive.add(clean_ticks(tables.read("tick_history")), "history")
-    topic = FileTopic(out / "topics", "ticks")
-    for number, part in enumerate(instalments(tables.read("tick_records"), F.col("msg_offset"), runs)):
-        topic.publish(part, f"instalment-{number}-of-{runs}")
-        with StreamRun(out / "checkpoints") as run:
-            archive.start_load(run, topic.stream(), out / "tick_quarantine")
+    with StreamRun(out / "checkpoints") as run:
+        archive.start_import(run, tables.stream("tick_history"))
+    parts = instalments(out / "checkpoints", tables.read("tick_records"), F.col("msg_offset"), runs)
+    for checkpoints, part in parts.items():
+        with StreamRun(checkpoints) as run:
+            archive.start_load(run, tables.stream("tick_records").where(part), out / "tick_quarantine")
     return archive.summary()
 
 
+def tick_archive_retention_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = RETENTION_CUTOFF, loads: int = 2
+) -> DataFrame:
+    """Keep the archive in `out_dir` small: ticks before the date `cutoff` give way to minute summaries.
+
+    New ticks are added in `loads` parts, in order of arrival, with upkeep after each. Returns every
+    symbol's minutes as the archive then holds them.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    archive, first_kept = TieredArchive(out / "tiered_archive"), datetime.date.fromisoformat(cutoff)
+    parts = instalments(out / "checkpoints", tables.read("tick_history"), F.unix_micros("received_at"), loads)
+    for checkpoints, part in parts.items():
+        with StreamRun(checkpoints) as run:
+            ticks = valid_ticks(tables.stream("tick_history").where(part))
+            run.start("load", run.first_copies(ticks, ["tick_id"]), archive.add)
+        archive.upkeep(first_kept)
+    return archive.minutes()
+
+
 def stream_retry_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the tick topic to a clean topic without resent messages, and return that topic."""
     out = output_folder(spark, out_dir)

@@ -1,5 +1,6 @@
 """The results of the ingest jobs in DuckDB SQL."""
 
+from tickloom.defaults import RETENTION_CUTOFF
 from tickloom.plans.common_sql import TICKS, document, number_at, string_at, watched_at_the_time
 
 _CHECKED_RECORDS = f"""
@@ -80,3 +81,11 @@ SELECT first(fetch_id ORDER BY ts, fetch_id) AS first_fetch_id, symbol, min(ts)
        last(next_ts ORDER BY ts, fetch_id) AS recovered_at
 FROM polls WHERE status <> 'ok' GROUP BY symbol, successes
 """
+
+RETAINED_MINUTES = f"""
+SELECT symbol, date_trunc('minute', ts) AS minute_start,
+       CASE WHEN minute_start < DATE '{RETENTION_CUTOFF}' THEN 'summary' ELSE 'ticks' END AS tier,
+       CASE WHEN tier = 'summary' THEN 1 ELSE count(*) END AS stored_rows, count(*) AS n,
+       avg(price) AS average, var_pop(price) AS variance, min(price) AS low_price, max(price) AS high_price
+FROM ({TICKS}) GROUP BY symbol, minute_start
+"""

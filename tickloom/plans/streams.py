@@ -1,27 +1,36 @@
 """Jobs that run the analytic streams over landed data, to its end and without dropping late rows.
 
 Jobs that publish each window once take `final`. Turn it off while more input is still to land: the
-windows then stay open until a final run on the same `out_dir`.
+windows then stay open until a final run on the same `out_dir`. A tick that lands after one of its
+windows was published cannot change that message any more, and is kept in `late_ticks`.
 """
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.ml.models import newest_model, read_catalog
-from tickloom.operators.messages import decode_results
-from tickloom.session import output_folder
+from tickloom.ml.scoring import score
+from tickloom.operators import messages, reconcile
+from tickloom.operators.examples import with_features
+from tickloom.operators.series import Series
+from tickloom.operators.stats import sliding_stats, tumbling_stats
+from tickloom.session import materialize, output_folder
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic, KafkaTopic, Topic, TopicNames
 from tickloom.streaming import analytics, views
 from tickloom.streaming.gaps import FeedGaps
-from tickloom.streaming.replay import instalments
+from tickloom.streaming.replay import instalments, paced
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.scoreboard import Scoreboard
 
 _STATS = ("symbol", "window_end", "average", "variance")
 _SIGNAL = (*_STATS, "trend", "prediction")
+_TICKS_BY_RECORD = Series(["symbol"], ["ts", *messages.RECORD_ID], messages.RECORD_ID)
 
 
 def stats_stream_job(
@@ -31,8 +40,7 @@ def stats_stream_job(
     records, out = Tables(spark, data_dir).stream("tick_records"), output_folder(spark, out_dir)
     topic = FileTopic(out / "topics", "stats")
     with StreamRun(out / "checkpoints", final=final) as run:
-        analytics.start_stats(run, records, topic)
-        analytics.start_quarantine(run, records, out / "tick_quarantine")
+        analytics.start_windows(run, records, out, [analytics.stats_publisher(topic)])
     return _published(topic).select(*_STATS)
 
 
@@ -41,10 +49,9 @@ def signal_stream_job(
 ) -> DataFrame:
     """From raw tick records, publish each symbol's 30-second signal every 10 seconds."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    records, topic = tables.stream("tick_records"), FileTopic(out / "topics", "signals")
+    model, topic = newest_model(read_catalog(tables)), FileTopic(out / "topics", "signals")
     with StreamRun(out / "checkpoints", final=final) as run:
-        analytics.start_signals(run, records, newest_model(read_catalog(tables)), topic)
-        analytics.start_quarantine(run, records, out / "tick_quarantine")
+        analytics.start_windows(run, tables.stream("tick_records"), out, [analytics.signal_publisher(topic, model)])
     return _published(topic).select(*_SIGNAL)
 
 
@@ -56,44 +63,86 @@ def tick_stream_job(
     stats_topic: str = "stats",
     signal_topic: str = "signals",
     runs: int = 2,
+    final: bool = True,
 ) -> DataFrame:
     """Feed the stats and signal topics from one tick topic, with a stop and restart on the way.
 
-    The landed records reach the tick topic in `runs` instalments, in offset order. The application
-    runs once after each, from its checkpoints.
+    The tick topic is the landed records together with whatever a producer has published under its name
+    in `out_dir`. The application is started `runs` times, and each time reads the next range of offsets.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     names = TopicNames(tick_topic, stats_topic, signal_topic)
     ticks, stats, signals = (FileTopic(out / "topics", name) for name in names)
     model = newest_model(read_catalog(tables))
-    parts = instalments(tables.read("tick_records"), F.col("msg_offset"), runs)
-    for number, part in enumerate(parts, 1):
-        ticks.publish(part, f"instalment-{number}-of-{runs}")
-        with StreamRun(out / "checkpoints", final=number == len(parts)) as run:
-            analytics.start_analytics(run, ticks.stream(), model, stats, signals, out / "tick_quarantine")
-    return _published(stats).unionByName(_published(signals)).select("topic", *_SIGNAL)
+    records = tables.stream("tick_records").unionByName(ticks.stream().drop("key"))
+    parts = instalments(out / "checkpoints", tables.read("tick_records"), F.col("msg_offset"), runs)
+    for number, (checkpoints, part) in enumerate(parts.items(), 1):
+        with StreamRun(checkpoints, final=final and number == len(parts)) as run:
+            analytics.start_analytics(run, records.where(part), model, stats, signals, out)
+    return _published(stats, signals).select("topic", *_SIGNAL)
 
 
 def live_broker_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    brokers: str | None = None,
+    deliveries: int = 6,
+    *,
+    clock: analytics.Clock = time.time,
 ) -> DataFrame:
-    """Send the landed records through the application, batched by arrival and stamped on sending.
+    """Send the landed records to the running application, which batches by arrival and stamps on sending.
 
+    Records not yet sent go out in `deliveries` parts, in offset order, each once the one before is taken.
     The topics are on the Kafka `brokers` if those are given, and file-backed otherwise. Windows and
-    message times follow the wall clock, so they differ from run to run.
+    message times follow the `clock`, so they differ from run to run.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     ticks, stats, signals = (
         KafkaTopic(spark, brokers, name) if brokers else FileTopic(out / "topics", name)
         for name in TopicNames()
     )
+    model, checkpoints = newest_model(read_catalog(tables)), out / "checkpoints"
+
+    def send(records: DataFrame, commit: str) -> None:
+        ticks.publish(records, commit)
+        application.catch_up()
+
+    with StreamRun(checkpoints, lateness=0, every="0 seconds") as application:
+        log = analytics.start_analytics(application, ticks.stream(), model, stats, signals, out, clock)
+        with StreamRun(checkpoints) as sender:
+            in_order = paced(send, checkpoints / "sent", F.col("msg_offset"), deliveries)
+            sender.start("sender", tables.stream("tick_records"), in_order)
+        application.catch_up()
+        application.stop()
+    log.close_all()
+    sent = _published(stats, signals).withColumnRenamed("window_end", "sent_at")
+    return sent.select("topic", "symbol", F.col("ts").alias("window_end"), "sent_at", *_SIGNAL[2:])
+
+
+def result_topic_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the stats and signals that the tick topic calls for and the result topics lack.
+
+    Returns every expected or found symbol and window with what became of it.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     model = newest_model(read_catalog(tables))
-    ticks.publish(tables.read("tick_records"), "landed")
-    with StreamRun(out / "checkpoints", lateness=0, final=True) as run:
-        quarantine = out / "tick_quarantine"
-        analytics.start_analytics(run, ticks.stream(), model, stats, signals, quarantine, by_arrival=True)
-    sent = _published(stats).unionByName(_published(signals)).select("topic", *_SIGNAL)
-    return sent.withColumnRenamed("window_end", "sent_at")
+    topics = [FileTopic(out / "topics", name) for name in reconcile.WINDOW_STEPS]
+    with StreamRun(out / "checkpoints") as run:
+        for topic in topics:
+            existing = tables.stream("result_records").where(F.col("topic") == topic.name)
+            run.start(topic.name, run.first_copies(existing, messages.RECORD_ID), topic.publish)
+
+    ticks = materialize(messages.decode_ticks(tables.read("tick_records")).distinct())
+    signals = score(with_features(sliding_stats(ticks, series=_TICKS_BY_RECORD)), model)
+    called_for = {"stats": messages.encode_stats(tumbling_stats(ticks)), "signals": messages.encode_signals(signals)}
+    reports = []
+    for topic in topics:
+        expected, step = materialize(called_for[topic.name]), reconcile.WINDOW_STEPS[topic.name]
+        topic.publish(reconcile.missing_records(expected, topic.read(), step))
+        report = reconcile.repair_report(expected, topic.read(), step)
+        reports.append(report.select(F.lit(topic.name).alias("topic"), "*"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def stream_model_swap(
@@ -102,9 +151,7 @@ def stream_model_swap(
     """Score the signal stream with whichever model was in force at each window's end."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     with StreamRun(out / "checkpoints", final=final) as run:
-        table = analytics.start_model_swap(
-            run, tables.stream("tick_history"), lambda: read_catalog(tables), out / "model_signals"
-        )
+        table = analytics.start_model_swap(run, tables.stream("tick_history"), lambda: read_catalog(tables), out)
     return table.read()
 
 
@@ -137,7 +184,7 @@ def stream_watched_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     with StreamRun(out / "checkpoints") as run:
         table = views.start_watched_stats(
-            run, tables.stream("tick_history"), tables.stream("watch_commands"), out
+            run, tables.stream("tick_history"), tables.stream("watch_commands", at_once=True), out
         )
     return table.read()
 
@@ -160,5 +207,6 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return gaps.read()
 
 
-def _published(topic: Topic) -> DataFrame:
-    return decode_results(topic.read()).withColumn("topic", F.lit(topic.name))
+def _published(*topics: Topic) -> DataFrame:
+    decoded = (messages.decode_results(topic.read()).withColumn("topic", F.lit(topic.name)) for topic in topics)
+    return reduce(DataFrame.unionByName, decoded)

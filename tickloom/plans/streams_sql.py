@@ -6,7 +6,10 @@ from tickloom.plans.common_sql import (
     NUMBERED_TICKS,
     TICKS,
     TREND,
+    document,
     period_end,
+    period_start,
+    string_at,
     tumbling_windows,
     watched_at_the_time,
     with_features,
@@ -29,6 +32,18 @@ UNION ALL BY NAME
 SELECT 'signals' AS topic, * FROM ({SIGNAL_MESSAGES})
 """
 
+REPAIRED_MESSAGES = f"""
+WITH sent AS (
+    SELECT topic, {string_at("doc", "$.symbol")} AS symbol,
+           CASE topic WHEN 'stats' THEN {period_start("ts", 5)} ELSE {period_start("ts", 10)} END AS window_end
+    FROM (SELECT DISTINCT *, {document("payload")} AS doc FROM result_records WHERE topic IN ('stats', 'signals'))),
+counted AS (SELECT *, count(*) AS messages FROM sent WHERE symbol <> '' GROUP BY ALL)
+SELECT topic, symbol, window_end, coalesce(messages, 0) AS found,
+       CASE WHEN found = 0 THEN 'repaired' WHEN due THEN 'present' ELSE 'unexpected' END AS outcome,
+       CASE WHEN found = 0 THEN COLUMNS(['average', 'variance', 'trend', 'prediction']) END
+FROM (SELECT *, true AS due FROM ({RESULT_MESSAGES})) FULL JOIN counted USING (topic, symbol, window_end)
+"""
+
 SIGNALS_BY_MODEL_IN_FORCE = f"""
 WITH windows AS (
     SELECT *, (SELECT arg_max(model_id, (saved_at, model_id)) FROM svm_models

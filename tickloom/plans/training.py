@@ -1,7 +1,12 @@
-"""Jobs that fit, select and validate the classifier."""
+"""Jobs that fit, select and validate the classifier.
+
+`landmarks` and `grid_lines` say how closely a model follows the exact kernel SVM; see `Detail`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +16,20 @@ from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import ModelStore, newest_in, read_catalog
 from tickloom.ml.scoring import score, score_by_model_id
-from tickloom.ml.selection import GridSearch, walk_forward
-from tickloom.ml.training import COST, GAMMA, fit_classifier, fit_summaries, summarise
+from tickloom.ml.selection import GridSearch, search_per_symbol, walk_forward
+from tickloom.ml.training import COST, GAMMA, GRID_LINES, LANDMARKS, Detail, fit_classifier, fit_summaries, summarise
 from tickloom.operators import bars
-from tickloom.operators.examples import bar_examples, with_features, with_folds
-from tickloom.operators.messages import decode_results
-from tickloom.operators.series import ahead
+from tickloom.operators.examples import FOLDS, bar_examples, with_features, with_folds
+from tickloom.operators.messages import decode_traced_signals
+from tickloom.operators.series import Series, ahead
+from tickloom.operators.watchlist import last_commands
 from tickloom.session import cached, materialize, output_folder
+from tickloom.sources.folders import Folder
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.stored import save
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic
-from tickloom.streaming.analytics import start_signals
-from tickloom.streaming.replay import instalments
+from tickloom.streaming.analytics import signal_publisher, start_windows
 from tickloom.streaming.retraining import OnlineTrainer
 from tickloom.streaming.run import StreamRun
 
@@ -36,17 +43,19 @@ def model_training_job(
     model_name: str = MODEL_NAME,
     end_date: str = HISTORY_END,
     days: int = HISTORY_DAYS,
+    symbols: Sequence[str] = (),
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
 ) -> DataFrame:
-    """The trainer: from raw day responses, search the grid, save the winner and predict in sample."""
-    out = output_folder(spark, out_dir)
-    responses = Tables(spark, data_dir).read("bar_responses")
-    in_range = responses.where(F.col("request_date").isin(bars.request_dates(end_date, days)))
-    with cached(bars.check_responses(in_range)) as checked:
-        save(bars.rejected_responses(checked), out / "rejected_responses")
-        examples = materialize(bar_examples(bars.fetched_bars(checked), bars.FETCHED_BARS))
+    """The trainer: from raw day responses, search the grid, save the winner and predict in sample.
 
-    search = GridSearch(materialize(with_folds(examples, bars.FETCHED_BARS)))
-    fitted, gamma, cost = search.refit_best()
+    One model is fitted to the `symbols` together, or to all symbols if none are named.
+    """
+    responses, out = Tables(spark, data_dir).read("bar_responses"), output_folder(spark, out_dir)
+    if symbols:
+        responses = responses.where(F.col("symbol").isin(*symbols))
+    examples = _fetched_examples(responses, end_date, days, out)
+    fitted, gamma, cost = GridSearch(examples, detail=Detail(landmarks, grid_lines)).refit_best()
     store = ModelStore(out / "models")
     store.save(fitted, model_name)
     return score(examples, store.load(model_name)).select(
@@ -59,6 +68,45 @@ def model_training_job(
     )
 
 
+def chosen_symbols_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = MODEL_NAME,
+    end_date: str = HISTORY_END,
+    days: int = HISTORY_DAYS,
+    symbols: Sequence[str] = (),
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
+) -> DataFrame:
+    """Run the trainer for each of the `symbols` on its own; by default for those now watched.
+
+    Each winner is saved as `<model_name>/<symbol>` and predicts its symbol's examples. Symbols with
+    fewer than five examples of either label are listed in `untrained_symbols` instead.
+    """
+    if not model_name or "/" in model_name:
+        raise ValueError("the models need a name without a slash")
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    if symbols:
+        chosen = spark.range(1).select(F.explode(F.lit(sorted(set(symbols)))).alias("symbol"))
+    else:
+        chosen = last_commands(tables.read("watch_commands")).where("active").select("symbol")
+    examples = _fetched_examples(lookup(tables.read("bar_responses"), chosen, ["symbol"], "semi"), end_date, days, out)
+
+    counts = {"up": F.count_if(F.col("label") == 1), "not_up": F.count_if(F.col("label") == 0)}
+    tallies = examples.groupBy("symbol").agg(*(count.alias(name) for name, count in counts.items()))
+    too_few = chosen.join(tallies, "symbol", "left").fillna(0).where(F.least(*counts) < FOLDS)
+    examples = lookup(examples, save(too_few, out / "untrained_symbols"), ["symbol"], "anti")
+
+    store, own_name = ModelStore(out / "models"), F.concat(F.lit(f"{model_name}/"), "symbol")
+    winners = materialize(search_per_symbol(examples, detail=Detail(landmarks, grid_lines)))
+    store.save(winners, own_name)
+    choice = F.struct("gamma", "c", "cv_accuracy").alias("choice")
+    models = store.current().join(winners.select(own_name.alias("model_name"), "symbol", choice), "model_name")
+    scored = score_by_model_id(lookup(examples, models.select("symbol", "model_id", "choice"), ["symbol"]), models)
+    return scored.select(*bars.SYMBOL_DAY, "bar_index", "label", "choice.*", "prediction")
+
+
 def train_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -66,28 +114,38 @@ def train_classifier(
     model_name: str = MODEL_NAME,
     gamma: float = GAMMA,
     cost: float = COST,
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
 ) -> DataFrame:
     """Fit one sigmoid-kernel SVM to the bar history, save it and predict in sample."""
     examples = _examples(spark, data_dir)
     store = ModelStore(output_folder(spark, out_dir) / "models")
-    store.save(fit_classifier(examples, gamma, cost), model_name)
+    store.save(fit_classifier(examples, gamma, cost, Detail(landmarks, grid_lines)), model_name)
     scored = score(examples, store.load(model_name))
     return scored.select("bar_id", "symbol", "label", "margin", "prediction")
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search(
+    spark: SparkSession, data_dir: str, landmarks: int = LANDMARKS, grid_lines: int = GRID_LINES
+) -> DataFrame:
     """Cross-validate all 30 combinations of gamma and cost, and report which wins."""
-    return GridSearch(materialize(with_folds(_examples(spark, data_dir)))).scores()
+    examples = _folded_examples(_bars(spark, data_dir), bars.STORED_BARS)
+    return GridSearch(examples, detail=Detail(landmarks, grid_lines)).scores()
 
 
 def per_symbol_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, least_per_label: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    least_per_label: int = 5,
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
 ) -> DataFrame:
     """Fit a classifier for each symbol, save it under the symbol and predict in sample."""
-    examples = _examples(spark, data_dir)
-    cells = summarise(examples, ["symbol"])
+    examples, detail = _examples(spark, data_dir), Detail(landmarks, grid_lines)
+    cells = summarise(examples, ["symbol"], detail)
     store = ModelStore(output_folder(spark, out_dir) / "symbol_models")
-    store.save(fit_summaries(cells, ["symbol"], least_per_label=least_per_label), F.col("symbol"))
+    store.save(fit_summaries(cells, ["symbol"], least_per_label=least_per_label, detail=detail), F.col("symbol"))
 
     sizes = examples.groupBy("symbol").agg(F.count("*").alias("train_rows"))
     models = store.current()
@@ -96,10 +154,12 @@ def per_symbol_models(
     return scored.select("bar_id", "symbol", "label", "train_rows", "prediction")
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, landmarks: int = LANDMARKS, grid_lines: int = GRID_LINES
+) -> DataFrame:
     """Retrain each week on what was known by then, and predict that week."""
     examples = bar_examples(_bars(spark, data_dir), labelled_at=ahead("ts", HORIZON))
-    return walk_forward(materialize(examples)).select(
+    return walk_forward(materialize(examples), Detail(landmarks, grid_lines)).select(
         "bar_id", "symbol", "week_start", "train_rows", "label", "prediction"
     )
 
@@ -111,28 +171,36 @@ def linear_svm_baseline(spark: SparkSession, data_dir: str, cost: float = COST)
 
 
 def train_then_score_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = MODEL_NAME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = MODEL_NAME,
+    final: bool = True,
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
 ) -> DataFrame:
     """Fit to the bar history, save the model, and score the tick topic with the saved copy.
 
-    Returns the training examples and the published signals side by side. A message carries no
-    margin, so that is worked out again from the statistics in it.
+    Returns the examples and the published signals side by side. The model belongs to the stream's
+    checkpoint: a run that resumes it fits nothing and goes on with the same model.
     """
     examples, out = _examples(spark, data_dir), output_folder(spark, out_dir)
     store = ModelStore(out / "models")
-    store.save(fit_classifier(examples), model_name)
-    model = store.load(model_name)
 
-    topic = FileTopic(out / "topics", "signals")
-    with StreamRun(out / "checkpoints", final=True) as run:
-        start_signals(run, Tables(spark, data_dir).stream("tick_records"), model, topic)
+    def train() -> int:
+        store.save(fit_classifier(examples, detail=Detail(landmarks, grid_lines)), model_name)
+        return store.load(model_name).model_id
+
+    model = store.load_version(Ledger(out / "checkpoints" / "model").settle(train))
+    records, topic = Tables(spark, data_dir).stream("tick_records"), FileTopic(out / "topics", "signals")
+    with StreamRun(out / "checkpoints", final=final) as run:
+        start_windows(run, records, out, [signal_publisher(topic, model, traced=True)])
 
-    signals = with_features(decode_results(topic.read())).withColumnRenamed("prediction", "published")
-    streamed = score(signals, model).withColumns(
+    streamed = with_features(decode_traced_signals(topic.read())).withColumns(
         {
             "source": F.lit("stream"),
             "row_id": F.unix_seconds("window_end"),
-            "prediction": F.col("published").cast("int"),
+            "prediction": F.col("prediction").cast("int"),
         }
     )
     trained = score(examples, model).withColumns({"source": F.lit("training"), "row_id": F.col("bar_id")})
@@ -142,30 +210,44 @@ def train_then_score_stream(
 
 
 def online_retraining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = 3,
+    lateness: int = LATENESS_SECONDS,
+    final: bool = True,
+    landmarks: int = LANDMARKS,
+    grid_lines: int = GRID_LINES,
 ) -> DataFrame:
-    """Replay the tick topic through a stream that keeps refitting the model it predicts with.
+    """Run the tick topic through one stream that keeps refitting the model it predicts with.
 
-    Starts from the newest landed model. Returns each signal with its model and its later label.
+    Starts from the newest landed model. What has landed is taken in `deliveries` parts, in offset order,
+    and ticks that come after their windows have closed are kept in `late_ticks`. Returns each signal
+    with its model and its later label.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     store = ModelStore(out / "models")
-    store.add(newest_in(read_catalog(tables)).withColumn("model_name", F.lit(MODEL_NAME)), "initial")
-    trainer, topic = OnlineTrainer(store, MODEL_NAME, out), FileTopic(out / "topics", "ticks")
-
-    *earlier, last = instalments(tables.read("tick_records"), F.unix_seconds("ts"), deliveries)
-    with StreamRun(out / "checkpoints", LATENESS_SECONDS, every="0 seconds") as run:
-        trainer.start(run, topic.stream())
-        for number, part in enumerate(earlier):
-            topic.publish(part, f"instalment-{number}-of-{deliveries}")
-            run.catch_up()
-        run.stop()
-    topic.publish(last, "last-instalment")
-    with StreamRun(out / "checkpoints", LATENESS_SECONDS, final=True) as run:
-        trainer.start(run, topic.stream())
+    if store.history().isEmpty():
+        store.add(newest_in(read_catalog(tables)).withColumn("model_name", F.lit(MODEL_NAME)))
+    trainer = OnlineTrainer(store, MODEL_NAME, out, detail=Detail(landmarks, grid_lines))
+    with StreamRun(out / "checkpoints", lateness, final=final) as run:
+        trainer.start(run, tables.stream("tick_records"), deliveries)
     return trainer.read()
 
 
+def _fetched_examples(responses: DataFrame, end_date: str, days: int, out: Folder) -> DataFrame:
+    """The examples, with their folds, from the responses for a range of days. Unusable responses are stored."""
+    in_range = responses.where(F.col("request_date").isin(bars.request_dates(end_date, days)))
+    with cached(bars.check_responses(in_range)) as checked:
+        save(bars.rejected_responses(checked), out / "rejected_responses")
+        return _folded_examples(bars.fetched_bars(checked), bars.FETCHED_BARS)
+
+
+def _folded_examples(valid_bars: DataFrame, series: Series) -> DataFrame:
+    with cached(bar_examples(valid_bars, series)) as examples:
+        return materialize(with_folds(examples, series))
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.valid_bars(Tables(spark, data_dir).read("minute_bars"))
 

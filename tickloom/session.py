@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# The most that a stream takes into one micro-batch, from files and from a broker; the rest waits for
+# the next. Unless they are set, they are these amounts for each shuffle partition.
+BATCH_BYTES = "spark.tickloom.batchBytes"
+BATCH_RECORDS = "spark.tickloom.batchRecords"
+_BATCH_PER_PARTITION = {BATCH_BYTES: 32 * 2**20, BATCH_RECORDS: 1_000_000}
 
 # What the operators rely on. Applied to any session that has not chosen otherwise.
 OPERATOR_DEFAULTS = {
@@ -50,6 +57,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def batch_limit(spark: SparkSession, setting: str) -> str:
+    """The value of `BATCH_BYTES` or `BATCH_RECORDS` in this session."""
+    return spark.conf.get(setting, str(_BATCH_PER_PARTITION[setting] * int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

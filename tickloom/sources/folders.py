@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -56,6 +57,16 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file that must be new."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
     def usage(self) -> Usage:
         """How many files and bytes lie at or below this path."""
         summary = self._file_system.getContentSummary(self._location)
@@ -65,3 +76,7 @@ class Folder:
         """Give the folder a name that is not yet taken."""
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller has itself just written."""
+        self._file_system.delete(self._location, True)

@@ -2,7 +2,7 @@
 
 A commit is written to a hidden folder and then renamed into place, so readers never see half of
 one. A commit has a name, and writing the same name again does nothing; that is what makes a
-replayed micro-batch or a repeated load harmless. Nothing is overwritten or deleted.
+replayed micro-batch or a repeated load harmless. No file is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.joins import lookup
+from tickloom.functions.times import utc_date
+from tickloom.session import BATCH_BYTES, batch_limit
 from tickloom.sources.folders import Folder
 
 # A keyed table considers compacting itself once in this many commits.
 COMPACTION_INTERVAL = 16
 
+# Marks a row that only says that its key was deleted.
+_TOMBSTONE = "_deleted"
+
 
 @dataclass
 class _StoredTable:
@@ -39,16 +44,20 @@ class _StoredTable:
     def _staging_folder(self) -> Folder:
         return self.folder / f"_staging-{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, target: Folder) -> None:
+    def _write(self, rows: DataFrame, target: Folder, deleted_keys: DataFrame | None = None) -> None:
         rows = rows.to(self.schema)
+        if deleted_keys is not None:
+            rows = rows.unionByName(deleted_keys.withColumn(_TOMBSTONE, F.lit(True)), allowMissingColumns=True)
         if self.partition_by:
             # Few files per folder, while a dominant value still spreads over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(target.path)
 
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add(_TOMBSTONE, "boolean").add("commit", "string")
+
     def _read_commits(self, parent: Folder) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "string")
-        return parent.spark.read.schema(schema).parquet(parent.path)
+        return parent.spark.read.schema(self._stored_schema()).parquet(parent.path)
 
     def _no_rows(self) -> DataFrame:
         return self.folder.spark.createDataFrame([], self.schema).limit(0)
@@ -66,16 +75,51 @@ class AppendTable(_StoredTable):
             self._write(rows, staging)
             staging.rename(target)
 
-    def read(self) -> DataFrame:
+    def append_new(self, rows: DataFrame, identity: Sequence[str], commit: str | None = None) -> None:
+        """Add those of `rows` that are not yet stored, each once. Rows equal in `identity` are copies.
+
+        Copies share their time, so only the stored rows within the range of the new `ts` are compared.
+        """
+        new = rows.distinct()
+        if self.folder.exists():
+            bounds = rows.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+            if bounds[0] is None:
+                return
+            first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+            stored = self.read().where(F.col("ts").between(first, last))
+            if "trade_date" in self.partition_by:
+                stored = stored.where(F.col("trade_date").between(utc_date(first), utc_date(last)))
+            new = new.join(stored, list(identity), "anti")
+        self.append(new, commit)
+
+    def commits(self) -> list[str]:
+        return [name.removeprefix("commit=") for name in self.folder.names("commit=")]
+
+    def parts(self, commit: str) -> list[str]:
+        """The paths, from the table's folder, of a commit's folders by the first partition column."""
+        names = (self.folder / f"commit={commit}").names(f"{self.partition_by[0]}=")
+        return [f"commit={commit}/{name}" for name in names]
+
+    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or only those of the named `commits`, whose neighbours are then not even listed."""
+        if commits is not None:
+            return self.read_parts([f"commit={commit}" for commit in commits])
         if not self.folder.exists():
             return self._no_rows()
         return self._read_commits(self.folder).select(*self.schema.names)
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self._no_rows()
+        reader = self.folder.spark.read.schema(self._stored_schema()).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / part).path for part in parts)).select(*self.schema.names)
+
     def stream(self) -> DataFrame:
-        """Past and future commits as a stream."""
+        """Past and future commits as a stream, in micro-batches of bounded size."""
         self.folder.create()
-        schema = StructType(list(self.schema)).add("commit", "string")
-        rows = self.folder.spark.readStream.schema(schema).parquet(self.folder.path)
+        spark = self.folder.spark
+        reader = spark.readStream.schema(self._stored_schema())
+        rows = reader.option("maxBytesPerTrigger", batch_limit(spark, BATCH_BYTES)).parquet(self.folder.path)
         return rows.select(*self.schema.names)
 
 
@@ -101,20 +145,27 @@ class KeyedTable(_StoredTable):
         self._write(rows, staging / _commit_folder(0, commit))
         staging.rename(_generation(self.folder, ahead=1))
 
-    def upsert(self, rows: DataFrame, commit: str | None = None) -> None:
-        """Replace the keys found in `rows`, unless the latest commit already has this name."""
+    def upsert(self, rows: DataFrame, commit: str | None = None, delete: DataFrame | None = None) -> None:
+        """Replace the keys found in `rows`, unless the latest commit already has this name.
+
+        The same commit removes the keys found in `delete`, as far as `rows` does not bring them anew.
+        """
         if self._is_latest(commit):
             return
         generation = _generation(self.folder)
         commits = generation.names("commit=")
+        deleted_keys = None if delete is None else delete.select(*self.keys).distinct()
         if not commits:
             self.replace(rows, commit)
         elif self._changes_outweigh_base(generation, commits):
-            kept = lookup(self.read(), rows.select(*self.keys).distinct(), self.keys, "anti")
+            changed = rows.select(*self.keys)
+            if deleted_keys is not None:
+                changed = changed.unionByName(deleted_keys)
+            kept = lookup(self.read(), changed.distinct(), self.keys, "anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), commit)
         else:
             staging = self._staging_folder()
-            self._write(rows, staging)
+            self._write(rows, staging, deleted_keys)
             staging.rename(generation / _commit_folder(len(commits), commit))
 
     def read(self) -> DataFrame:
@@ -129,7 +180,7 @@ class KeyedTable(_StoredTable):
             changes = rows.where(F.col("commit") > commits[0].removeprefix("commit="))
             newest = changes.groupBy(*self.keys).agg(F.max("commit").alias("newest_commit"))
             rows = lookup(rows, newest, self.keys, "left").where(
-                F.col("commit") == F.coalesce("newest_commit", "commit")
+                (F.col("commit") == F.coalesce("newest_commit", "commit")) & F.col(_TOMBSTONE).isNull()
             )
         return rows.select(*self.schema.names)
 
@@ -152,7 +203,7 @@ def save(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> D
 
 def load(folder: Folder, keys: Sequence[str] = ()) -> DataFrame:
     """The current rows of a table that a job has replaced, or has upserted by `keys`."""
-    stored = folder.spark.read.parquet(_generation(folder).path).drop("commit")
+    stored = folder.spark.read.parquet(_generation(folder).path).drop("commit", _TOMBSTONE)
     return KeyedTable(folder, stored.schema, keys=keys).read()
 
 

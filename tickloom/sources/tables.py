@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import OPERATOR_DEFAULTS, apply_defaults
-from tickloom.sources.folders import Folder
+from tickloom.session import BATCH_BYTES, OPERATOR_DEFAULTS, apply_defaults, batch_limit
 
 SCHEMAS = {
     "watch_commands": "command_id bigint, symbol string, ts timestamp, op string",
@@ -36,13 +35,6 @@ SCHEMAS = {
     ),
 }
 
-# The tables whose rows hold JSON, where parsing costs far more than reading.
-_JSON_TABLES = ("quote_responses", "tick_records", "feed_envelopes", "bar_responses")
-
-# Spark gives a task at least 4 MB of a file. Below half of that per core, most cores would be idle.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-_BYTES_WORTH_A_TASK = 64 * 2**10
-
 
 class Tables:
     """The input tables in one folder, each a Parquet file or folder called `<name>.parquet`."""
@@ -53,23 +45,16 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream that also picks up files landed later."""
-        # A file stream refuses the plain path of a single file but accepts a pattern for it.
-        pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self._spread(name, self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern))
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """The table as a stream that also picks up files landed later.
 
-    def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal the rows of a JSON table in a few small files out to all cores, to parse them there."""
-        if name not in _JSON_TABLES:
-            return rows
-        files, size = Folder(self.spark, self._path(name)).usage()
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        leaves_cores_idle = 2 * files < tasks and size < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(tasks) if leaves_cores_idle else rows
+        A backlog is spread over micro-batches of bounded size. With `at_once` it comes in the first,
+        which keeps a small table of requests from falling behind the rows that it governs.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if not at_once:
+            reader = reader.option("maxBytesPerTrigger", batch_limit(self.spark, BATCH_BYTES))
+        # A file stream refuses the plain path of a single file but accepts a pattern for it.
+        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")

@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.session import BATCH_RECORDS, batch_limit
 from tickloom.sources.folders import Folder
 from tickloom.sources.stored import AppendTable
 
@@ -88,7 +89,8 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options).load())
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options).load())
+        options = {"maxOffsetsPerTrigger": batch_limit(self.spark, BATCH_RECORDS), **self.read_options}
+        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     @property
     def read_options(self) -> dict[str, str]:

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.defaults import STATS_SECONDS
-from tickloom.functions.prices import mean_and_variance
 from tickloom.ml.models import KernelModel
 from tickloom.ml.scoring import score, score_by_model_id, with_model_in_force
 from tickloom.operators import messages
+from tickloom.operators.examples import with_features
 from tickloom.operators.messages import RECORD_ID
 from tickloom.operators.ticks import valid_ticks
 from tickloom.session import cached
 from tickloom.sources.folders import Folder
 from tickloom.sources.stored import AppendTable
 from tickloom.sources.topics import Topic
+from tickloom.streaming.replay import paced
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.windows import ticks_of_closed_windows, window_features
+from tickloom.streaming.windows import ClosedWindows, Publisher, TickLog
 
-MODEL_SIGNAL_SCHEMA = (
-    "symbol string, window_end timestamp, model_id bigint, margin double, prediction int"
-)
+MODEL_SIGNAL_SCHEMA = "symbol string, window_end timestamp, model_id bigint, margin double, prediction int"
+
+# Tells the time in epoch seconds, as `time.time` does.
+Clock = Callable[[], float]
 
 
 def start_analytics(
@@ -32,76 +33,92 @@ def start_analytics(
     model: KernelModel,
     stats: Topic,
     signals: Topic,
-    quarantine: Folder,
-    by_arrival: bool = False,
-) -> None:
+    folder: Folder,
+    clock: Clock | None = None,
+) -> TickLog:
     """Feed both result topics from one stream of tick records, and quarantine the invalid ones.
 
-    Windows follow each record's own time, so a replay gives the same results. With `by_arrival`
-    they follow the wall clock instead, and each message carries the time it was sent.
+    Windows follow each record's own time, so a replay gives the same results. With a `clock` they
+    follow the time of arrival instead, and each message carries the time it was sent.
     """
-    start_signals(run, records, model, signals, by_arrival)
-    start_stats(run, records, stats, by_arrival)
-    start_quarantine(run, records, quarantine)
+    publishers = [stats_publisher(stats, clock), signal_publisher(signals, model, clock)]
+    return start_windows(run, records, folder, publishers, clock)
+
 
+def start_windows(
+    run: StreamRun,
+    records: DataFrame,
+    folder: Folder,
+    publishers: Sequence[Publisher],
+    clock: Clock | None = None,
+    deliveries: int = 1,
+) -> TickLog:
+    """Decode each record once: ticks go to the log of all `publishers`, the rest to `tick_quarantine`.
+
+    With several `deliveries`, each micro-batch is taken in that many parts, in offset order.
+    """
 
-def start_stats(run: StreamRun, records: DataFrame, topic: Topic, by_arrival: bool = False) -> None:
-    """Publish one message with the mean and variance per symbol and tumbling window."""
+    def ticks_of(checked: DataFrame, arrival: Column) -> DataFrame:
+        ticks = messages.accepted_ticks(checked)
+        return ticks.withColumns({"sent_at": F.col("ts"), "ts": arrival}) if clock else ticks
 
-    def publish(closed: DataFrame, commit: str) -> None:
-        stats = closed.groupBy("symbol", "window_end").agg(*mean_and_variance())
-        topic.publish(messages.encode_stats(_stamped(stats, by_arrival), "stamp"), commit)
+    def take(batch: DataFrame, commit: str) -> None:
+        with cached(batch):
+            quarantine.append_new(messages.rejected_records(batch), RECORD_ID, commit)
+            log.add(ticks_of(batch, _time(clock, otherwise="ts")), commit)
 
-    ticks = _timed_ticks(run, records, by_arrival)
-    run.start("stats", ticks_of_closed_windows(ticks, RECORD_ID, STATS_SECONDS, STATS_SECONDS), publish)
+    checked = messages.check_tick_records(records)
+    quarantine = AppendTable(folder / "tick_quarantine", messages.rejected_records(checked).schema)
+    schema, order = ticks_of(checked, F.col("ts")).schema, ["ts", "sent_at"] if clock else ["ts"]
+    log = TickLog(folder, schema, RECORD_ID, publishers, run.lateness, order, clocked=clock is not None)
+    run.start("windows", checked, paced(take, run.checkpoints / "deliveries", F.col("msg_offset"), deliveries))
+    run.at_end_of_input(log.close_all)
+    return log
 
 
-def start_signals(
-    run: StreamRun, records: DataFrame, model: KernelModel, topic: Topic, by_arrival: bool = False
-) -> None:
-    """Publish one message with statistics and a prediction per symbol and sliding window."""
+def stats_publisher(topic: Topic, clock: Clock | None = None) -> Publisher:
+    """Publishes one message with the mean and variance per symbol and tumbling window."""
 
-    def publish(closed: DataFrame, commit: str) -> None:
-        with cached(closed):
-            signals = _stamped(score(window_features(closed, order), model), by_arrival)
-            topic.publish(messages.encode_signals(signals, "stamp"), commit)
+    def publish(closed: ClosedWindows, commit: str) -> None:
+        stats = closed.tumbling_stats().withColumn("stamp", _time(clock, otherwise="window_end"))
+        topic.publish(messages.encode_stats(stats, "stamp"), commit)
 
-    order = ["sent_at", *RECORD_ID] if by_arrival else RECORD_ID
-    ticks = _timed_ticks(run, records, by_arrival)
-    run.start("signals", ticks_of_closed_windows(ticks, RECORD_ID), publish)
+    return publish
 
 
-def start_quarantine(run: StreamRun, records: DataFrame, folder: Folder) -> AppendTable:
-    """Store each record that is no tick once, with the reason, however late it comes."""
-    rejects = messages.rejected_records(messages.check_tick_records(records))
-    table = AppendTable(folder, rejects.schema)
-    run.start("quarantine", run.first_copies(rejects, RECORD_ID), table.append)
-    return table
+def signal_publisher(topic: Topic, model: KernelModel, clock: Clock | None = None, traced: bool = False) -> Publisher:
+    """Publishes one message with statistics and a prediction per symbol and sliding window.
+
+    A `traced` message also carries the margin and the id of the model behind its prediction.
+    """
+
+    def publish(closed: ClosedWindows, commit: str) -> None:
+        signals = score(with_features(closed.sliding_stats()), model).withColumns(
+            {"stamp": _time(clock, otherwise="window_end"), "model_id": F.lit(model.model_id).cast("bigint")}
+        )
+        topic.publish(messages.encode_signals(signals, "stamp", traced), commit)
+
+    return publish
 
 
 def start_model_swap(
     run: StreamRun, history: DataFrame, catalog: Callable[[], DataFrame], folder: Folder
 ) -> AppendTable:
-    """Score each window with the model in force at its end, reading `catalog` anew every batch."""
-    table = AppendTable(folder, MODEL_SIGNAL_SCHEMA)
+    """Score each window into `model_signals` with the model in force at its end, reading `catalog` anew."""
+    table = AppendTable(folder / "model_signals", MODEL_SIGNAL_SCHEMA)
 
-    def store(closed: DataFrame, commit: str) -> None:
-        with cached(closed), cached(window_features(closed, ["tick_id"])) as windows:
+    def store(closed: ClosedWindows, commit: str) -> None:
+        with cached(with_features(closed.sliding_stats())) as windows:
             models = catalog()
             assigned = with_model_in_force(windows, models, at="window_end")
             table.append(score_by_model_id(assigned, models), commit)
 
-    ticks = run.watermarked(valid_ticks(history))
-    run.start("model_swap", ticks_of_closed_windows(ticks, ["tick_id"]), store)
+    ticks = valid_ticks(history)
+    log = TickLog(folder, ticks.schema, ["tick_id"], [store], run.lateness)
+    run.start("model_swap", ticks, log.add)
+    run.at_end_of_input(log.close_all)
     return table
 
 
-def _timed_ticks(run: StreamRun, records: DataFrame, by_arrival: bool) -> DataFrame:
-    ticks = messages.decode_ticks(records)
-    if by_arrival:
-        ticks = ticks.withColumns({"sent_at": F.col("ts"), "ts": F.current_timestamp()})
-    return run.watermarked(ticks)
-
-
-def _stamped(windows: DataFrame, by_arrival: bool) -> DataFrame:
-    return windows.withColumn("stamp", F.current_timestamp() if by_arrival else F.col("window_end"))
+def _time(clock: Clock | None, otherwise: str) -> Column:
+    return F.timestamp_seconds(F.lit(clock())) if clock else F.col(otherwise)

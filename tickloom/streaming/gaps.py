@@ -1,38 +1,42 @@
 """Keep track of the stretches in which a symbol's feed fell silent.
 
-The stored table holds each symbol's bursts: runs of ticks without a long silence, each with its first
-and last tick and the last tick before it. A new tick can only extend, join or add bursts, so no other
-tick has to be remembered.
+The stored table has a row per symbol and hour with a tick. It holds the hour's bursts, which are runs of
+ticks without a long silence, and the last tick before the hour. A new tick can only extend, join or add
+bursts, so it rewrites its own hour and at most the next one that has a tick.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import WINDOW_SECONDS
 from tickloom.functions import times
 from tickloom.operators.ticks import valid_ticks
+from tickloom.session import cached
 from tickloom.sources.folders import Folder
 from tickloom.sources.stored import KeyedTable
 from tickloom.streaming.run import StreamRun
 
 _TICK = "struct<ts: timestamp, tick_id: bigint, price: double>"
+_HOUR = ["symbol", "hour"]
 
 
 class FeedGaps:
     """The silences of more than `seconds` between neighbouring ticks of a symbol."""
 
     def __init__(self, folder: Folder, seconds: int = WINDOW_SECONDS):
-        schema = f"symbol string, previous {_TICK}, first {_TICK}, last {_TICK}"
-        self._bursts = KeyedTable(folder / "feed_gaps", schema, keys=["symbol"])
+        schema = f"symbol string, hour timestamp, previous {_TICK}, bursts array<struct<first: {_TICK}, last: {_TICK}>>"
+        self._hours = KeyedTable(folder / "feed_gaps", schema, keys=_HOUR)
         self._seconds = seconds
 
     def start(self, run: StreamRun, history: DataFrame) -> None:
         run.start("feed_gaps", valid_ticks(history), self._update)
 
     def read(self) -> DataFrame:
-        return self._bursts.read().where(F.col("previous").isNotNull()).select(
+        before_each = F.array_prepend("bursts.last", F.col("previous")).alias("previous")
+        edges = self._hours.read().select("symbol", F.inline(F.arrays_zip(before_each, "bursts.first")))
+        return edges.where(self._after_silence()).select(
             "symbol",
             F.col("previous.ts").alias("silent_from"),
             F.col("first.ts").alias("silent_until"),
@@ -42,28 +46,36 @@ class FeedGaps:
 
     def _update(self, ticks: DataFrame, commit: str) -> None:
         # No silence fits within one period. However fast a symbol ticks, it leaves one row in each.
-        tick = F.struct("ts", "tick_id", "price")
+        tick, hour = F.struct("ts", "tick_id", "price"), times.period_start("ts", times.HOUR).alias("hour")
         arrived = (
-            ticks.groupBy("symbol", times.period_start("ts", self._seconds))
+            ticks.groupBy("symbol", hour, times.period_start("ts", self._seconds))
             .agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
-            .select("symbol", "first", "last")
+            .select(*_HOUR, "first", "last")
         )
-        known = self._bursts.read().join(ticks.select("symbol").distinct(), "symbol", "semi")
-        self._bursts.upsert(self._merged(arrived.unionByName(known.drop("previous"))), commit)
+        with cached(arrived):
+            stored = self._hours.read().join(arrived.select("symbol").distinct(), "symbol", "semi")
+            touched = arrived.select(*_HOUR).distinct()
+            known = stored.join(touched, _HOUR, "semi").select(*_HOUR, F.inline("bursts"))
+            hours = stored.join(touched, _HOUR, "anti").unionByName(
+                self._merged(arrived.unionByName(known)).withColumn("touched", F.lit(True)), allowMissingColumns=True
+            )
+            previous = F.lag(F.element_at("bursts.last", -1)).over(Window.partitionBy("symbol").orderBy("hour"))
+            linked = hours.withColumns({"relinked": ~F.col("previous").eqNullSafe(previous), "previous": previous})
+            self._hours.upsert(linked.where("touched or relinked"), commit)
 
     def _merged(self, bursts: DataFrame) -> DataFrame:
-        """Join the bursts that overlap or follow one another closely."""
-        in_order = Window.partitionBy("symbol").orderBy("first")
+        """Join the bursts of an hour that overlap or follow one another closely."""
+        in_order = Window.partitionBy(*_HOUR).orderBy("first")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        after_silence = times.micros_between("previous.ts", "first.ts") > self._seconds * times.MICROS
         return (
             bursts.withColumn("previous", F.max("last").over(earlier))
-            .withColumn("burst", F.count_if(after_silence).over(so_far))
-            .groupBy("symbol", "burst")
-            .agg(
-                F.max(F.when(after_silence, F.col("previous"))).alias("previous"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-            )
+            .withColumn("burst", F.count_if(self._after_silence()).over(so_far))
+            .groupBy(*_HOUR, "burst")
+            .agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("edges"))
+            .groupBy(*_HOUR)
+            .agg(F.sort_array(F.collect_list("edges")).alias("bursts"))
         )
+
+    def _after_silence(self) -> Column:
+        return times.micros_between("previous.ts", "first.ts") > self._seconds * times.MICROS

@@ -1,16 +1,56 @@
-"""Divide landed records for a replay that delivers them bit by bit, as a broker would."""
+"""Take landed rows bit by bit, in the order in which they once arrived.
+
+Where the rows are divided is stored, so that a restart divides them in the same places.
+"""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import cached
+from tickloom.sources.folders import Folder
+from tickloom.sources.ledger import Ledger
+from tickloom.streaming.run import BatchWriter
+
+
+def instalments(folder: Folder, rows: DataFrame, progress: Column, count: int) -> dict[Folder, Column]:
+    """Conditions that divide all present and future rows by `progress`, by the checkpoint folder for each.
 
-def instalments(records: DataFrame, progress: Column, count: int) -> list[DataFrame]:
-    """All records, in `count` parts of similar size that follow one another in `progress`."""
+    The first call on a `folder` cuts `rows` into about `count` equal parts, and later calls keep its cuts.
+    A stream per condition then takes every row exactly once, whenever it lands.
+    """
+    bounds = Ledger(folder / "bounds").settle(lambda: _bounds(rows, progress, count))
+    return {folder / f"instalment-{number}": part for number, part in enumerate(_parts(progress, bounds))}
+
+
+def paced(write: BatchWriter, folder: Folder, progress: Column, count: int) -> BatchWriter:
+    """Hand each micro-batch to `write` in up to `count` deliveries that follow one another in `progress`."""
     if count < 2:
-        return [records]
+        return write
+    ledger = Ledger(folder)
+
+    def deliver(batch: DataFrame, commit: str) -> None:
+        with cached(batch):
+            plan = ledger.read({})
+            if plan.get("commit") != commit:
+                ledger.write(plan := {"commit": commit, "bounds": _bounds(batch, progress, count), "done": 0})
+            for number, part in list(enumerate(_parts(progress, plan["bounds"])))[plan["done"] :]:
+                write(batch.where(part), f"{commit}-{number}")
+                ledger.write(plan | {"done": number + 1})
+
+    return deliver
+
+
+def _bounds(rows: DataFrame, progress: Column, count: int) -> list[int]:
+    if count < 2:
+        return []
     shares = [number / count for number in range(1, count)]
-    bounds = records.agg(F.percentile_approx(progress, shares)).first()[0] or []
-    part = sum(((progress > bound).cast("int") for bound in bounds), F.lit(0))
-    return [records.where(part == number) for number in range(count)]
+    return sorted(set(rows.agg(F.percentile_approx(progress, shares)).first()[0] or []))
+
+
+def _parts(progress: Column, bounds: list[int]) -> list[Column]:
+    beyond = [F.lit(True), *(progress > bound for bound in bounds), F.lit(False)]
+    return [past_start & ~past_end for past_start, past_end in pairwise(beyond)]

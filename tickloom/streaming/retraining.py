@@ -10,22 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.defaults import HORIZON, SLIDE_SECONDS
+from tickloom.defaults import HORIZON
 from tickloom.functions.prices import FEATURES
-from tickloom.functions.times import period_end
 from tickloom.ml import training
 from tickloom.ml.models import ModelStore
 from tickloom.ml.scoring import score
 from tickloom.operators.examples import with_features
-from tickloom.operators.messages import RECORD_ID, decode_ticks
+from tickloom.operators.messages import RECORD_ID
 from tickloom.operators.series import Series, ahead
-from tickloom.operators.stats import series_stats
 from tickloom.session import cached
 from tickloom.sources.folders import Folder
 from tickloom.sources.stored import AppendTable, KeyedTable
-from tickloom.streaming.analytics import MODEL_SIGNAL_SCHEMA
+from tickloom.streaming.analytics import MODEL_SIGNAL_SCHEMA, start_windows
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.windows import ticks_of_closed_windows, window_series
+from tickloom.streaming.windows import ClosedWindows, TickLog
 
 _FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -36,8 +34,15 @@ _TIMELINE = Series(["symbol"], ["ts", "is_tick", *RECORD_ID])
 class OnlineTrainer:
     """Keeps the model called `name` in `store` up to date. One must be saved there to begin with."""
 
-    def __init__(self, store: ModelStore, name: str, folder: Folder, horizon: int = HORIZON):
-        self._store, self._name, self._horizon = store, name, horizon
+    def __init__(
+        self,
+        store: ModelStore,
+        name: str,
+        folder: Folder,
+        horizon: int = HORIZON,
+        detail: training.Detail = training.Detail(),
+    ):
+        self._store, self._name, self._folder, self._horizon, self._detail = store, name, folder, horizon, detail
         self._signals = AppendTable(folder / "signals", MODEL_SIGNAL_SCHEMA)
         self._labels = AppendTable(folder / "labels", "symbol string, window_end timestamp, label int")
         self._summary = KeyedTable(
@@ -50,37 +55,32 @@ class OnlineTrainer:
             f" price double, {_FEATURE_FIELDS}, label int",
         )
 
-    def start(self, run: StreamRun, records: DataFrame) -> None:
-        ticks = run.watermarked(decode_ticks(records))
-        run.start("retraining", ticks_of_closed_windows(ticks, RECORD_ID), self._update)
+    def start(self, run: StreamRun, records: DataFrame, deliveries: int = 1) -> TickLog:
+        """Start the stream, or raise `NoModelError` if there is no model to begin with."""
+        self._store.load(self._name)
+        return start_windows(run, records, self._folder, [self._update], deliveries=deliveries)
 
     def read(self) -> DataFrame:
         """Every signal with the id of the model that gave it, and its `label` once that is known."""
         return self._signals.read().join(self._labels.read(), ["symbol", "window_end"], "left")
 
-    def _update(self, closed: DataFrame, commit: str) -> None:
+    def _update(self, closed: ClosedWindows, commit: str) -> None:
         """Each step reads what the one before it stored, so a replay can pick up at any of them."""
-        with cached(closed):
-            if not closed.count():
-                return
-            last_price = F.max_by("price", "position").alias("price")
-            windows = with_features(series_stats(closed, window_series(RECORD_ID), last_price))
-            with cached(windows):
-                self._predict(windows, commit)
-                self._label(closed, windows, commit)
+        last_price = F.max_by("price", "position").alias("price")
+        with cached(with_features(closed.sliding_stats(last_price))) as windows, cached(closed.new_ticks()) as ticks:
+            self._predict(windows, commit)
+            self._label(ticks, windows, commit)
         self._learn(commit)
 
     def _predict(self, windows: DataFrame, commit: str) -> None:
         model = self._store.load(self._name)
         self._signals.append(score(windows, model).withColumn("model_id", F.lit(model.model_id)), commit)
 
-    def _label(self, closed: DataFrame, windows: DataFrame, commit: str) -> None:
+    def _label(self, ticks: DataFrame, windows: DataFrame, commit: str) -> None:
         """Put the new windows and ticks after the waiting ones, and label what can be told."""
         waiting = self._recent.read().where(F.col("label").isNull()).drop("label")
         no_record = dict.fromkeys(RECORD_ID, F.lit(0))
         ends = windows.withColumns({"ts": F.col("window_end"), "is_tick": F.lit(False), **no_record})
-        # Every tick is released with several windows, but lies in the last slide of only one.
-        ticks = closed.where(F.col("window_end") == period_end("ts", SLIDE_SECONDS))
         events = (
             waiting.unionByName(ends, allowMissingColumns=True)
             .unionByName(ticks.withColumn("is_tick", F.lit(True)), allowMissingColumns=True)
@@ -97,6 +97,6 @@ class OnlineTrainer:
     def _learn(self, commit: str) -> None:
         examples = self._recent.read().where(F.col("label").isNotNull())
         self._labels.append(examples.withColumnRenamed("ts", "window_end"), commit)
-        cells = self._summary.read().unionByName(training.summarise(examples))
+        cells = self._summary.read().unionByName(training.summarise(examples, detail=self._detail))
         self._summary.replace(training.merge_summaries(cells), commit)
-        self._store.save(training.fit_summary(self._summary.read()), self._name, commit)
+        self._store.save(training.fit_summary(self._summary.read(), detail=self._detail), self._name, commit)

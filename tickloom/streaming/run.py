@@ -6,7 +6,6 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import DAY
-from tickloom.session import OPERATOR_DEFAULTS, apply_defaults
+from tickloom.session import OPERATOR_DEFAULTS, SHUFFLE_PARTITIONS, apply_defaults
 from tickloom.sources.folders import Folder
-from tickloom.sources.stored import AppendTable
 
 # Writes one micro-batch. The name is the same if the batch is replayed, and unique otherwise.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -31,10 +28,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# The time of the end-of-input marker, and a wait so long that only this marker outlasts it.
-_END_OF_INPUT = "timestamp '9000-01-01 00:00:00Z'"
-_UNTIL_END_OF_INPUT = 3000 * 365 * DAY
-
 _STARTING = threading.Lock()
 
 
@@ -46,8 +39,8 @@ class StreamRun:
 
     Attributes:
         checkpoints: the folder for the queries' progress and state.
-        lateness: seconds that windows wait for late rows, which bounds their state. Later rows are
-            dropped and counted in the query's progress. None waits until the input ends.
+        lateness: seconds that windows which are published once wait for late ticks. Later ones are set
+            aside. None waits until the input ends.
         memory: seconds for which streams that only pass rows on recognise a repeat. They never
             drop a row for being late. None remembers every row.
         every: keep running, with a micro-batch at this interval, such as "5 seconds". None processes
@@ -61,6 +54,7 @@ class StreamRun:
     every: str | None = None
     final: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    _last_steps: list[Callable[[], None]] = field(default_factory=list, init=False)
 
     def __post_init__(self) -> None:
         if self.final and self.every:
@@ -77,33 +71,10 @@ class StreamRun:
         finally:
             self.stop()
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Put a watermark on `ts` for windows that are published once, when they close.
-
-        A watermark only moves with new rows. To close the last windows, a final run sends one
-        far-future marker through a source of its own, and filters it out again.
-        """
-        wait = _UNTIL_END_OF_INPUT if self.lateness is None else self.lateness
-        return (
-            rows.unionByName(self._markers.stream(), allowMissingColumns=True)
-            .withWatermark("ts", f"{wait} seconds")
-            .where(F.col("ts") < F.expr(_END_OF_INPUT))
-        )
-
-    @cached_property
-    def _markers(self) -> AppendTable:
-        """Every final run sends a new marker, as a restarted query does nothing without input."""
-        markers = AppendTable(self.checkpoints / "end_of_input", "ts timestamp")
+    def at_end_of_input(self, step: Callable[[], None]) -> None:
+        """In a final run, take `step` once the queries started so far have ended."""
         if self.final:
-            markers.append(self.checkpoints.spark.sql(f"select {_END_OF_INPUT} as ts"))
-        return markers
-
-    def deduplicated(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Rows for windows that are updated in place: each `identity` once, within the lateness."""
-        rows = _without_nearby_copies(rows, identity)
-        if self.lateness is not None:
-            rows = rows.withWatermark("ts", f"{self.lateness} seconds")
-        return rows.dropDuplicates([*identity, "ts"])
+            self._last_steps.append(step)
 
     def first_copies(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The first of the rows that are equal in `identity`, however late it comes."""
@@ -150,15 +121,12 @@ class StreamRun:
         """Return when all queries have ended, or raise as soon as one has failed."""
         while not all([query.awaitTermination(1) for query in self.queries]):
             pass
-        if self.lateness is None and self.dropped_rows():
-            raise RuntimeError("rows arrived for windows that a final run had already closed")
-
-    def dropped_rows(self) -> int:
-        """How many rows, or partial aggregates of rows, recent micro-batches dropped as too late."""
-        reports = (report for query in self.queries for report in query.recentProgress)
-        return sum(state.numRowsDroppedByWatermark for r in reports for state in r.stateOperators)
+        while self._last_steps:
+            self._last_steps.pop(0)()
 
     def stop(self) -> None:
+        """End the queries where they are. Their input has then not ended, so no last step is taken."""
+        self._last_steps.clear()
         for query in self.queries:
             query.stop()
 
@@ -182,10 +150,13 @@ def _without_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFram
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the defaults for stateful queries, which copy the settings as they start."""
-    # State partitions are never coalesced, so without a configured number there is one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    # A checkpoint fixes the number of state partitions for good. One per core suits a single machine,
+    # but a cluster's cores at this moment say nothing about the state that is to come.
+    context = spark.sparkContext
     with _STARTING:
-        lent = apply_defaults(spark, {**STATE_DEFAULTS, **partitions})
+        if not context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+            raise RuntimeError(f"set {SHUFFLE_PARTITIONS} before starting a stream on a cluster")
+        lent = apply_defaults(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(context.defaultParallelism)})
         try:
             yield
         finally:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import HORIZON
 from tickloom.functions import times
 from tickloom.functions.joins import lookup
+from tickloom.operators.messages import RECORD_ID
 from tickloom.operators.outcomes import follow_predictions, rose_after, valid_predictions
 from tickloom.operators.ticks import TICK_COLUMNS, valid_ticks
 from tickloom.session import cached
@@ -25,14 +26,17 @@ _COUNT_FIELDS = ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
 class Scoreboard:
-    """Scores each prediction once the tick `horizon` places after its anchor has arrived."""
+    """Scores each prediction once the tick `horizon` places after its anchor has arrived.
 
-    def __init__(self, folder: Folder, horizon: int = HORIZON):
+    Ticks and predictions are named, and ordered within an instant, by ids of the type `id_type`.
+    """
+
+    def __init__(self, folder: Folder, horizon: int = HORIZON, id_type: str = "bigint"):
         self._horizon = horizon
         self._log = AppendTable(
             folder / "score_events",
-            "symbol string, ts timestamp, tick_id bigint, price double,"
-            " prediction_id bigint, prediction int, trade_date date",
+            f"symbol string, ts timestamp, tick_id {id_type}, price double,"
+            f" prediction_id {id_type}, prediction int, trade_date date",
             partition_by=["trade_date"],
         )
         self._hours = KeyedTable(
@@ -49,13 +53,18 @@ class Scoreboard:
     def start(self, run: StreamRun, prediction_log: DataFrame, history: DataFrame) -> None:
         predictions = valid_predictions(prediction_log).withColumnRenamed("window_end", "ts")
         events = valid_ticks(history).unionByName(predictions, allowMissingColumns=True)
-        run.start("scoreboard", events.withColumn("trade_date", times.utc_date("ts")), self._update)
+        run.start("scoreboard", events, self.update)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _update(self, events: DataFrame, commit: str) -> None:
-        self._log.append(events, commit)
+    def hours(self) -> DataFrame:
+        """Per symbol and hour, its ticks and its scored, pending and hit predictions."""
+        return self._hours.read()
+
+    def update(self, events: DataFrame, commit: str) -> None:
+        """Take in a batch of rows that are each either a tick or a prediction."""
+        self._log.append(events.withColumn("trade_date", times.utc_date("ts")), commit)
         with cached(self._scope(events)) as scope:
             first_day = scope.agg(F.min(times.utc_date("read_from"))).first()[0]
             if first_day is None:
@@ -132,3 +141,42 @@ class Scoreboard:
             .where(F.col("scored") + F.col("pending") > 0)
             .withColumn("hit_rate", F.try_divide("hits", "scored"))
         )
+
+
+class FeedScores:
+    """Each symbol's message counts and overall score in `scores`, from the feed that the relay writes."""
+
+    def __init__(self, folder: Folder, horizon: int = HORIZON):
+        self._board = Scoreboard(folder, horizon, id_type="struct<partition_no: bigint, msg_offset: bigint>")
+        schema = f"symbol string, prices bigint, stats bigint, {_COUNT_FIELDS}, score double"
+        self._scores = KeyedTable(folder / "scores", schema, keys=["symbol"])
+
+    def start(self, run: StreamRun, messages: DataFrame) -> None:
+        """`messages` are the feed's routed envelopes, of which none is repeated."""
+        run.start("feed_scores", messages, self._update)
+
+    def read(self) -> DataFrame:
+        return self._scores.read().where(F.col("prices") > 0)
+
+    def _update(self, messages: DataFrame, commit: str) -> None:
+        is_price, is_prediction = F.col("price").isNotNull(), F.col("prediction").isin("0", "1")
+        with cached(messages):
+            events = messages.where(is_price | is_prediction).withColumns(
+                {
+                    "tick_id": F.when(is_price, F.struct(*RECORD_ID)),
+                    "prediction_id": F.when(is_prediction, F.struct(*RECORD_ID)),
+                    "prediction": (F.col("prediction") == "1").cast("int"),
+                }
+            )
+            self._board.update(events, commit)
+
+            arrived = messages.groupBy("symbol").agg(F.count_if(F.col("topic") == "stats").alias("stats"))
+            known = self._board.hours().withColumnRenamed("ticks", "prices")
+            known = known.unionByName(self._scores.read().select(arrived.columns), allowMissingColumns=True)
+            totals = (
+                known.join(arrived, "symbol", "semi")
+                .unionByName(arrived, allowMissingColumns=True)
+                .groupBy("symbol")
+                .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("prices", "stats", *_COUNTS)))
+            )
+            self._scores.upsert(totals.withColumn("score", F.try_divide("hits", "scored")), commit)

@@ -34,7 +34,7 @@ def start_service(
     ticks, stats, signals = topics = [open_topic(name) for name in names]
     start_producer(run, responses, commands, ticks, folder / "quote_quarantine")
     run.settle()
-    start_analytics(run, ticks.stream(), model, stats, signals, folder / "tick_quarantine")
+    start_analytics(run, ticks.stream(), model, stats, signals, folder)
     run.settle()
     feed = start_relay(run, subscribe(topics), names, folder / "feed")
     run.settle()

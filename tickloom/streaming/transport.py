@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_date
 from tickloom.operators import messages
 from tickloom.operators.messages import RECORD_ID
+from tickloom.operators.ticks import valid_ticks
 from tickloom.operators.watchlist import keep_subscribed
 from tickloom.session import cached
 from tickloom.sources.folders import Folder
@@ -72,21 +73,19 @@ class TickArchive:
     def __init__(self, folder: Folder):
         self._table = AppendTable(folder, ARCHIVE_SCHEMA, partition_by=["trade_date"])
 
-    def add(self, ticks: DataFrame, commit: str) -> None:
-        """Archive ticks, unless a load of this name is already there."""
-        absent = [name for name in ("tick_id", *RECORD_ID) if name not in ticks.columns]
-        filled = {name: F.lit(None).cast("bigint") for name in absent}
-        self._table.append(ticks.withColumns({**filled, "trade_date": utc_date("ts")}), commit)
+    def start_import(self, run: StreamRun, history: DataFrame) -> None:
+        """Archive the valid ticks of an earlier archive that are not here yet."""
+        run.start("import", valid_ticks(history), lambda ticks, commit: self._add(ticks, ["tick_id"], commit))
 
     def start_load(self, run: StreamRun, records: DataFrame, quarantine: Folder) -> AppendTable:
         """Archive the ticks among the records that no earlier run took; return the quarantine."""
-        checked = run.first_copies(messages.check_tick_records(records), RECORD_ID)
+        checked = messages.check_tick_records(records)
         rejects = AppendTable(quarantine, messages.rejected_records(checked).schema)
 
         def load(batch: DataFrame, commit: str) -> None:
             with cached(batch):
-                rejects.append(messages.rejected_records(batch), commit)
-                self.add(messages.accepted_ticks(batch), commit)
+                rejects.append_new(messages.rejected_records(batch), RECORD_ID, commit)
+                self._add(messages.accepted_ticks(batch), RECORD_ID, commit)
 
         run.start("archive", checked, load)
         return rejects
@@ -101,3 +100,7 @@ class TickArchive:
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
         )
+
+    def _add(self, ticks: DataFrame, identity: Sequence[str], commit: str) -> None:
+        absent = {name: F.lit(None).cast("bigint") for name in ("tick_id", *RECORD_ID) if name not in identity}
+        self._table.append_new(ticks.withColumns({**absent, "trade_date": utc_date("ts")}), identity, commit)

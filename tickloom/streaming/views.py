@@ -32,7 +32,7 @@ def start_daily_stats(run: StreamRun, history: DataFrame, folder: Folder) -> Key
     """Keep each symbol's mean, variance and last price per day in `daily_stats`."""
     last = F.max(F.struct(*TICK_SERIES.order, "price"))
     days = (
-        run.deduplicated(valid_ticks(history), ["tick_id"])
+        run.first_copies(valid_ticks(history), ["tick_id"])
         .groupBy("symbol", F.window("ts", "1 day"))
         .agg(*mean_and_variance(), last["ts"].alias("last_ts"), last["price"].alias("last_price"))
     )
@@ -46,8 +46,7 @@ def start_punctual_stats(
     """Keep window stats of the ticks received within `grace` seconds of their window's end.
 
     The others are counted as `dropped` and stored in `late_ticks`. A tick's own `received_at`
-    decides this, so a replay sets aside exactly the ticks that the live run did. A run with a
-    `lateness` still sets every late tick aside, but counts only those that come within it.
+    decides this, so a replay sets aside exactly the ticks that the live run did.
     """
     ticks = valid_ticks(history, "received_at")
     deadline = times.plus_seconds(times.period_end("ts", STATS_SECONDS), grace)
@@ -57,7 +56,7 @@ def start_punctual_stats(
     run.start("late_ticks", run.first_copies(ticks.where(too_late), ["tick_id"]), late_ticks.append)
 
     windows = (
-        run.deduplicated(ticks, ["tick_id"])
+        run.first_copies(ticks, ["tick_id"])
         .groupBy("symbol", F.window("ts", f"{STATS_SECONDS} seconds"))
         .agg(*mean_and_variance(F.when(~too_late, F.col("price"))), F.count_if(too_late).alias("dropped"))
         .select("symbol", F.col("window.end").alias("window_end"), "n", "dropped", "average", "variance")
@@ -85,7 +84,7 @@ def start_watched_stats(
     events = ticks.unionByName(watchlist.valid_commands(commands), allowMissingColumns=True)
     run.start("gate", events, gate)
     run.settle()
-    windows = tumbling_stats(run.deduplicated(watched.stream(), ["tick_id"]))
+    windows = tumbling_stats(run.first_copies(watched.stream(), ["tick_id"]))
     return _start_upserts(run, "watched_stats", windows, ["symbol", "window_end"], folder)
 
 
@@ -132,20 +131,21 @@ def start_chart_series(
     """Keep the last `count` points of every series, numbered in `point_no`, in `chart_series`.
 
     With `watched`, which gives the current watchlist, only points received during their symbol's
-    current subscription are taken. A removed symbol's series stay stored until it is added again,
-    so a reader of a running stream's table should apply `charts.since_watched` too.
+    current subscription are taken, and each batch deletes the points of subscriptions that have ended.
     """
     numbered = points.withColumn("point_no", F.lit(0))
     table = KeyedTable(folder / "chart_series", numbered.schema, keys=series.keys)
 
     def update(batch: DataFrame, commit: str) -> None:
         with cached(batch):
-            changed = batch.select(*series.keys).distinct()
-            held = table.read().join(changed, list(series.keys), "semi").drop("point_no")
-            merged = batch.unionByName(held)
+            stored, changed = table.read().drop("point_no"), batch.select(*series.keys)
+            current = watched() if watched else None
             if watched:
-                merged = charts.since_watched(merged, watched())
-            table.upsert(series.last(merged, count, number="point_no"), commit)
+                changed = changed.unionByName(charts.unwatched(stored, current).select(*series.keys))
+            merged = batch.unionByName(stored.join(changed.distinct(), list(series.keys), "semi"))
+            if watched:
+                merged = charts.since_watched(merged, current)
+            table.upsert(series.last(merged, count, number="point_no"), commit, delete=changed if watched else None)
 
     run.start("chart_series", points, update)
     return table

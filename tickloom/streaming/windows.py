@@ -1,48 +1,259 @@
 """Windows over a tick stream that are published once, when they close.
 
 A late tick moves every later one a place along, so a window's trend cannot be kept as running sums:
-its ticks have to wait in state until the window closes. Holding them per symbol would pile a dominant
-symbol's ticks into one state row. They are held per block of consecutive ids instead, which bounds
-every row and spreads the state evenly, and the batch operators take over once a window has closed.
+its ticks have to wait until it closes. They wait in a log in folders by date, each once, and not in
+the stream's state. Closing reads the part of the log that is due and applies the batch operators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.defaults import SLIDE_SECONDS, WINDOW_SECONDS
-from tickloom.operators.examples import with_features
-from tickloom.operators.series import Series
-from tickloom.operators.stats import series_stats
+from tickloom.defaults import SLIDE_SECONDS, STATS_SECONDS, WINDOW_SECONDS
+from tickloom.functions import times
+from tickloom.functions.joins import lookup
+from tickloom.functions.prices import mean_and_variance, trend
+from tickloom.operators.series import Series, position
+from tickloom.sources.folders import Folder
+from tickloom.sources.ledger import Ledger
+from tickloom.sources.stored import AppendTable
 
-# A state row holds the ticks of at most 2 ** _BLOCK_BITS consecutive ids.
-_BLOCK_BITS = 9
+# A backlog is published in commits of whole days, with no more ticks than this unless one day has.
+TICKS_PER_COMMIT = 1_000_000_000
 
+# A batch has reached the time that this share of its ticks lies before. The rest may be misdated.
+_TRUSTED_SHARE = 0.9
 
-def ticks_of_closed_windows(
-    ticks: DataFrame, ids: Sequence[str], length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
-) -> DataFrame:
-    """Release each tick of a watermarked stream once per window, with its `window_end`.
 
-    All ticks of a window come in the micro-batch that closes it. `ids` name a tick, the last of
-    them by a number; repeated rows count once.
+@dataclass(frozen=True)
+class ClosedWindows:
+    """The windows of one commit: all their `ticks`, and a test of a tick's `window_end` for being among them."""
+
+    ticks: DataFrame
+    series: Series
+    is_due: Column
+
+    def tumbling_stats(self) -> DataFrame:
+        ticks = self._due(self.ticks, times.period_end("ts", STATS_SECONDS))
+        return ticks.groupBy("symbol", "window_end").agg(*mean_and_variance())
+
+    def sliding_stats(self, *extra: Column) -> DataFrame:
+        """Mean, variance and trend, and `extra` aggregates, which see each tick's `position`."""
+        ticks = self._due(self.series.annotate(self.ticks, position=position()), _each_window_end())
+        return ticks.groupBy("symbol", "window_end").agg(*mean_and_variance(), trend().alias("trend"), *extra)
+
+    def new_ticks(self) -> DataFrame:
+        """The ticks whose first sliding window closes now. Over all commits, that is every tick once."""
+        return self._due(self.ticks, times.period_end("ts", SLIDE_SECONDS))
+
+    def _due(self, ticks: DataFrame, window_end: Column) -> DataFrame:
+        return ticks.withColumn("window_end", window_end).where(self.is_due)
+
+
+# Publishes closed windows. The name is the same if they are published again after a crash.
+Publisher = Callable[[ClosedWindows, str], None]
+
+
+class _Part(NamedTuple):
+    """The ticks of one batch on one day. They are `fresh` until the first closing after their arrival."""
+
+    commit: str
+    first: int
+    last: int
+    ticks: int
+    fresh: bool
+
+    @property
+    def last_window_end(self) -> int:
+        return self.last - self.last % SLIDE_SECONDS + WINDOW_SECONDS
+
+
+@dataclass
+class _Progress:
+    """How far the log has come. Times are epoch seconds.
+
+    Attributes:
+        batch: the last batch that was logged.
+        reached: the time that the last batch with a punctual tick reached.
+        closed_until: the windows that end by this time are published, but for those of fresh ticks.
+        parts: the parts of the log that still have an open window.
+        closing: the name and the end of a closing that was begun. It is stored before anything is
+            published, so that a restart publishes the same windows under the same names.
     """
-    block = F.shiftright(ids[-1], _BLOCK_BITS).alias("block")
-    return (
-        ticks.groupBy(F.window("ts", f"{length} seconds", f"{slide} seconds"), *ids[:-1], block)
-        .agg(F.collect_set(F.struct(*ticks.columns)).alias("ticks"))
-        .select(F.col("window.end").alias("window_end"), F.inline("ticks"))
-    )
+
+    batch: str | None = None
+    reached: int | None = None
+    closed_until: int | None = None
+    parts: list[_Part] = field(default_factory=list)
+    closing: tuple[str, int] | None = None
+
+    def __post_init__(self) -> None:
+        self.parts = [_Part(*part) for part in self.parts]
+
+
+class TickLog:
+    """Logs a stream's ticks in `folder` and hands every window to the `publishers` once.
+
+    With a `lateness`, a window closes once two batches in a row have reached that many seconds beyond its
+    end, so a misdated tick closes nothing. Ticks dated before the last closed end are then too late.
+    Without one, windows wait for `close_all`, and a later tick is too late only if one of its symbol's
+    windows was already published. Either way such ticks are kept in `late_ticks`.
+
+    `ids` name a tick, and repeated rows count once. `order` sorts a symbol's ticks. Set `clocked` if `ts`
+    is the receiver's own clock, which needs no second batch to confirm it.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        ids: Sequence[str],
+        publishers: Sequence[Publisher],
+        lateness: int | None = None,
+        order: Sequence[str] = ("ts",),
+        clocked: bool = False,
+    ):
+        self._log = AppendTable(folder / "tick_log", StructType(list(schema)).add("trade_date", "date"), ["trade_date"])
+        self._late = AppendTable(folder / "late_ticks", schema)
+        self._ledger = Ledger(folder / "window_progress")
+        self._progress = _Progress(**self._ledger.read({}))
+        self._ids, self._series = list(ids), Series(["symbol"], [*order, *ids], ids)
+        self._publishers, self._lateness, self._clocked = publishers, lateness, clocked
+
+    def add(self, ticks: DataFrame, commit: str) -> None:
+        """Log one micro-batch, and publish the windows that it closes."""
+        self._finish_closing()
+        progress = self._progress
+        if progress.batch == commit:
+            return
+        self._log.append(self._punctual(ticks, commit).withColumn("trade_date", times.utc_date("ts")), commit)
+        parts, reached = self._survey(commit)
+        progress.batch, progress.parts = commit, progress.parts + parts
+        if reached is not None:
+            confirmed = reached if self._clocked else progress.reached
+            progress.reached = reached
+            if confirmed is not None:
+                now = reached if self._clocked else int(time.time())
+                self._plan_closing(min(reached, confirmed, now) - self._lateness)
+        self._ledger.write(asdict(progress))
+        self._finish_closing()
+
+    def close_all(self) -> None:
+        """Publish every window that is still open."""
+        self._finish_closing()
+        if self._progress.parts:
+            self._plan_closing(max(part.last_window_end for part in self._progress.parts))
+            self._ledger.write(asdict(self._progress))
+            self._finish_closing()
+
+    def counted(self) -> DataFrame:
+        """The ticks that are, or will be, part of their windows."""
+        return self._log.read().drop("trade_date").distinct()
+
+    def set_aside(self) -> DataFrame:
+        """The ticks that came too late, without mere repeats of counted ones."""
+        return self._late.read().distinct().join(self._log.read(), self._ids, "anti")
+
+    def _punctual(self, ticks: DataFrame, commit: str) -> DataFrame:
+        """Store the ticks that are too late, and return the others."""
+        if self._progress.closed_until is None:
+            return ticks
+        overdue = F.col("ts") < _instant(self._progress.closed_until)
+        second = F.unix_seconds("ts")
+        first, last = ticks.where(overdue).agg(F.min(second), F.max(second)).first()
+        if first is None:
+            return ticks
+        if self._lateness is not None:
+            self._late.append(ticks.where(overdue), commit)
+            return ticks.where(~overdue)
+
+        unpublished = {commit, *(part.commit for part in self._progress.parts if part.fresh)}
+        nearby = self._logged(set(self._log.commits()) - unpublished, first - WINDOW_SECONDS, last + WINDOW_SECONDS)
+        published = nearby.select("symbol", _each_window_end().alias("window_end")).distinct()
+        published = published.where(F.col("window_end") <= _instant(self._progress.closed_until))
+        windows = ticks.where(overdue).withColumn("window_end", _each_window_end())
+        too_late = lookup(windows, published, published.columns, "semi")
+        self._late.append(too_late.select(ticks.columns).distinct(), commit)
+        return ticks.join(self._late.read([commit]), self._ids, "anti")
+
+    def _survey(self, commit: str) -> tuple[list[_Part], int | None]:
+        """A logged batch's parts, and the time that it reached if windows close by time."""
+        logged, second = self._log.read([commit]), F.unix_seconds("ts")
+        days = logged.groupBy("trade_date").agg(F.min(second), F.max(second), F.count("*")).drop("trade_date")
+        parts = [_Part(commit, *day, fresh=True) for day in days.collect()]
+        if self._lateness is None:
+            return parts, None
+        return parts, logged.agg(F.percentile_approx(second, _TRUSTED_SHARE)).first()[0]
+
+    def _plan_closing(self, until: int) -> None:
+        progress = self._progress
+        until -= until % SLIDE_SECONDS
+        if progress.closed_until is None or until > progress.closed_until:
+            progress.closing = uuid.uuid4().hex, until
+        elif any(part.fresh and part.first < progress.closed_until for part in progress.parts):
+            progress.closing = uuid.uuid4().hex, progress.closed_until
+
+    def _finish_closing(self) -> None:
+        progress = self._progress
+        if progress.closing is None:
+            return
+        name, until = progress.closing
+        for number, (start, end) in enumerate(_steps(progress.parts, until)):
+            windows = self._windows_ending(start, end)
+            for publish in self._publishers:
+                publish(windows, f"{name}-{number}")
+        progress.parts = [part._replace(fresh=False) for part in progress.parts if part.last_window_end > until]
+        progress.closed_until, progress.closing = until, None
+        self._ledger.write(asdict(progress))
+
+    def _windows_ending(self, start: int, end: int) -> ClosedWindows:
+        """The unpublished windows that end after `start` and by `end`."""
+        parts, closed_until = self._progress.parts, self._progress.closed_until
+        published_until = start if closed_until is None else max(start, closed_until)
+        fresh, older = ({p.commit for p in parts if p.fresh == kind and p.first < end} for kind in (True, False))
+        ticks = self._logged(fresh, start - WINDOW_SECONDS, end).withColumn("due_after", _instant(start))
+        if older:
+            lead_in = self._logged(older, published_until - WINDOW_SECONDS, end)
+            ticks = ticks.unionByName(lead_in.withColumn("due_after", _instant(published_until)))
+        once = ticks.groupBy(self._late.schema.names).agg(F.max("due_after").alias("due_after"))
+        is_due = (F.col("window_end") > F.col("due_after")) & (F.col("window_end") <= _instant(end))
+        return ClosedWindows(once, self._series, is_due)
+
+    def _logged(self, commits: set[str], start: int, end: int) -> DataFrame:
+        first, last = _instant(start), _instant(end)
+        on_dates = F.col("trade_date").between(times.utc_date(first), times.utc_date(last))
+        ticks = self._log.read(sorted(commits)).where(on_dates & (F.col("ts") >= first) & (F.col("ts") < last))
+        return ticks.drop("trade_date")
+
+
+def _steps(parts: Sequence[_Part], until: int) -> list[tuple[int, int]]:
+    """Cut the time from the first logged tick to `until` at midnights, into commits of bounded size."""
+    per_day = Counter()
+    for part in parts:
+        if part.first < until:
+            per_day[part.first - part.first % times.DAY] += part.ticks
+    starts, ticks = [], 0
+    for midnight in sorted(per_day):
+        if not starts or ticks + per_day[midnight] > TICKS_PER_COMMIT:
+            starts.append(midnight)
+            ticks = 0
+        ticks += per_day[midnight]
+    return list(pairwise([*starts, until]))
 
 
-def window_series(ids: Sequence[str]) -> Series:
-    """The order of the ticks within each symbol's closed window."""
-    return Series(["symbol", "window_end"], ["ts", *ids])
+def _instant(second: int) -> Column:
+    return F.timestamp_seconds(F.lit(second))
 
 
-def window_features(closed: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Mean, variance, trend and model features for a cached micro-batch of closed windows."""
-    return with_features(series_stats(closed, window_series(ids)))
+def _each_window_end() -> Column:
+    return F.explode(times.sliding_window_ends("ts", WINDOW_SECONDS, SLIDE_SECONDS))

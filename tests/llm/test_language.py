@@ -25,7 +25,8 @@ def predictions(spark, texts, profiles):
 def test_held_out_documents_get_their_language(spark, sample_dir):
     result = queries.document_languages(spark, sample_dir).join(queries.read(spark, sample_dir, "documents"), "doc_id")
     right = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
-    accuracy, count, low, high = result.where("held_out").agg(right, F.count("*"), F.min("score"), F.max("score")).first()
+    held_out = result.where("held_out")
+    accuracy, count, low, high = held_out.agg(right, F.count("*"), F.min("score"), F.max("score")).first()
     assert accuracy > 0.98 and count > 200 and 0 <= low <= high <= 1
 
 

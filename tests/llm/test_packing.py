@@ -14,7 +14,7 @@ from tickloom.llm import queries
 from tickloom.llm.packing import pack, place, sequences, sum_of_squares
 from tickloom.llm.tokens import encode, token_pieces, tokenizer_file
 
-FRAGMENTS = [*" \n\t.,!?'<é×ª\xa0\x85 　日😀7", "  ", " the", "Word", "'s", "'ll", "<|endoftext|>", " жук"]
+FRAGMENTS = [*" \n\t.,!?'<é×ª\xa0\x85 \u3000日😀7", "  ", " the", "Word", "'s", "'ll", "<|endoftext|>", " жук"]
 
 
 @pytest.fixture(scope="module")

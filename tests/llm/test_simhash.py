@@ -53,8 +53,8 @@ def test_no_link_is_lost_at_the_threshold_or_in_a_crowd(spark, spread_out, dista
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(3000, 1)
-    rows = [(5, text), (3, text.upper()), (3, text.upper()), (9, text + " x"), (None, text), (7, None), (8, ""), (6, "a")]
-    docs = documents(spark, rows)
+    rows = [(5, text), (3, text.upper()), (3, text.upper()), (9, text + " x"), (None, text)]
+    docs = documents(spark, [*rows, (7, None), (8, ""), (6, "a")])
     groups = near_duplicates(docs)
     assert sorted(row.component_id for row in groups.collect()) == [3, 3, 3, 3, 3, 6, 7, 7]
     kept = one_of_each_group(docs, groups)

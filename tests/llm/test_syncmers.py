@@ -40,7 +40,8 @@ def test_likeness_follows_the_shared_share_of_whole_texts(spark):
     pairs = [(long, long[: len(long) // 2] + prose(50_000, "tail")), (prose(200, 1), prose(200, 2))]
     pairs += [("日本語の文章ですがこれは長い例", "日本語の文章ですがこれは短い例"), (None, "")]
     pairs += [(text, text) for text in ODD_TEXTS]
-    prints = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprint(anchors(c)).alias(c) for c in "ab"))
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    prints = texts.select(*(fingerprint(anchors(side)).alias(side) for side in "ab"))
     rows = prints.select(likeness(prints.a, prints.b), as_hex(prints.a), "a").collect()
     assert rows[0][0] == pytest.approx(1 / 3, abs=0.01) and rows[1][0] == 0 and 0 < rows[2][0] < 1
     assert {row[0] for row in rows[3:]} == {1}

@@ -16,7 +16,7 @@ from tickloom.functions.joins import lookup
 from tickloom.llm.expressions import as_text, indices
 
 # Thai, Lao, kana and Han, which are written without spaces: each of their characters is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
 
 

@@ -238,15 +238,19 @@ def test_batching_by_arrival_ignores_record_times_and_stamps_the_send_time(spark
         """Twenty seconds pass with each delivery."""
         return at(1 + 20 * len((folder / "topics" / "ticks").names("commit="))).timestamp()
 
-    run = partial(streams.live_broker_job, spark, str(data_dir), folder.path, clock=clock)
+    run = partial(streams.live_broker_job, spark, str(data_dir), folder.path, pause=0, clock=clock)
     records = record_rows(*(("A", -1000 * price, price) for price in (1, 3, 5, 7, 9, 11, 13)))
     land(data_dir, tick_records=records[:6], svm_models=[(1, "up", at(0), 1.0, 1.0)])
-    sent = run(deliveries=3)
+    sent = run()
     stats = rows_of(sent.where("topic = 'stats'"), "window_end", "sent_at", "average")
     assert stats == [(at(25), at(41), 2), (at(45), at(61), 6), (at(65), at(61), 10)]
     signals = rows_of(sent.where("topic = 'signals'"), "window_end", "average")
     assert signals == [(at(end), mean) for end, mean in zip(range(30, 100, 10), [2, 2, 4, 6, 8, 10, 10])]
 
+    land(data_dir, tick_records=records[6:])
+    later = rows_of(run(deliveries=1).where("topic = 'stats'"), "window_end", "sent_at", "average")
+    assert later == [*stats, (at(95), at(81), 13)]
+
 
 def test_one_new_tick_rewrites_only_the_gaps_next_to_it(spark, data_dir, folder):
     hourly = tick_rows(*(("A", 7200 * number, 1) for number in range(50)))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.defaults import STATS_SECONDS
 from tickloom.ml.models import newest_model, read_catalog
 from tickloom.ml.scoring import score
 from tickloom.operators import messages, reconcile
@@ -87,13 +88,14 @@ def live_broker_job(
     data_dir: str,
     out_dir: str | None = None,
     brokers: str | None = None,
-    deliveries: int = 6,
+    deliveries: int = 3,
+    pause: int = STATS_SECONDS,
     *,
     clock: analytics.Clock = time.time,
 ) -> DataFrame:
     """Send the landed records to the running application, which batches by arrival and stamps on sending.
 
-    Records not yet sent go out in `deliveries` parts, in offset order, each once the one before is taken.
+    Records not yet sent go out in `deliveries` parts, in offset order and `pause` seconds apart.
     The topics are on the Kafka `brokers` if those are given, and file-backed otherwise. Windows and
     message times follow the `clock`, so they differ from run to run.
     """
@@ -103,9 +105,13 @@ def live_broker_job(
         for name in TopicNames()
     )
     model, checkpoints = newest_model(read_catalog(tables)), out / "checkpoints"
+    next_delivery = time.monotonic()
 
     def send(records: DataFrame, commit: str) -> None:
+        nonlocal next_delivery
+        time.sleep(max(0, next_delivery - time.monotonic()))
         ticks.publish(records, commit)
+        next_delivery = time.monotonic() + pause
         application.catch_up()
 
     with StreamRun(checkpoints, lateness=0, every="0 seconds") as application:

@@ -63,9 +63,10 @@ def start_windows(
         return ticks.withColumns({"sent_at": F.col("ts"), "ts": arrival}) if clock else ticks
 
     def take(batch: DataFrame, commit: str) -> None:
+        arrival = _time(clock, otherwise="ts")
         with cached(batch):
             quarantine.append_new(messages.rejected_records(batch), RECORD_ID, commit)
-            log.add(ticks_of(batch, _time(clock, otherwise="ts")), commit)
+            log.add(ticks_of(batch, arrival), commit)
 
     checked = messages.check_tick_records(records)
     quarantine = AppendTable(folder / "tick_quarantine", messages.rejected_records(checked).schema)

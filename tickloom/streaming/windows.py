@@ -7,6 +7,7 @@ the stream's state. Closing reads the part of the log that is due and applies th
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections import Counter
@@ -110,7 +111,8 @@ class TickLog:
     windows was already published. Either way such ticks are kept in `late_ticks`.
 
     `ids` name a tick, and repeated rows count once. `order` sorts a symbol's ticks. Set `clocked` if `ts`
-    is the receiver's own clock, which needs no second batch to confirm it.
+    is the receiver's own clock. That needs no second batch to confirm it, and no tick is then too late:
+    it joins the first windows still open.
     """
 
     def __init__(
@@ -168,6 +170,8 @@ class TickLog:
         """Store the ticks that are too late, and return the others."""
         if self._progress.closed_until is None:
             return ticks
+        if self._clocked:
+            return ticks.withColumn("ts", F.greatest("ts", _instant(self._progress.closed_until)))
         overdue = F.col("ts") < _instant(self._progress.closed_until)
         second = F.unix_seconds("ts")
         first, last = ticks.where(overdue).agg(F.min(second), F.max(second)).first()
@@ -197,7 +201,7 @@ class TickLog:
 
     def _plan_closing(self, until: int) -> None:
         progress = self._progress
-        until -= until % SLIDE_SECONDS
+        until -= until % math.gcd(STATS_SECONDS, SLIDE_SECONDS)
         if progress.closed_until is None or until > progress.closed_until:
             progress.closing = uuid.uuid4().hex, until
         elif any(part.fresh and part.first < progress.closed_until for part in progress.parts):

@@ -115,7 +115,7 @@ def search_per_symbol(examples: DataFrame, folds: int = FOLDS, detail: Detail =
     """Search the whole grid for each symbol on its own examples, and refit the winner to all of them.
 
     `examples` should be stored, and need a `fold`. Returns each symbol's model with its cost `c` and its
-    `cv_accuracy`. Ties go to the simpler model. Nothing passes through the driver.
+    `cv_accuracy`. Ties go to the simpler model. Nothing is collected.
     """
     candidates = [(2.0**gamma, 2.0**cost) for gamma, cost in product(GAMMA_EXPONENTS, COST_EXPONENTS)]
     held_out, landmarks = ["symbol", "fold"], detail.landmarks

@@ -139,7 +139,7 @@ class TickLog:
         if progress.batch == commit:
             return
         self._log.append(self._punctual(ticks, commit).withColumn("trade_date", times.utc_date("ts")), commit)
-        parts, reached = self._survey(commit)
+        parts, reached = self._measure(commit)
         progress.batch, progress.parts = commit, progress.parts + parts
         if reached is not None:
             confirmed = reached if self._clocked else progress.reached
@@ -190,7 +190,7 @@ class TickLog:
         self._late.append(too_late.select(ticks.columns).distinct(), commit)
         return ticks.join(self._late.read([commit]), self._ids, "anti")
 
-    def _survey(self, commit: str) -> tuple[list[_Part], int | None]:
+    def _measure(self, commit: str) -> tuple[list[_Part], int | None]:
         """A logged batch's parts, and the time that it reached if windows close by time."""
         logged, second = self._log.read([commit]), F.unix_seconds("ts")
         days = logged.groupBy("trade_date").agg(F.min(second), F.max(second), F.count("*")).drop("trade_date")

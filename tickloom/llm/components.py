@@ -36,10 +36,10 @@ def star_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Give (node, root) for each node of `links` that reaches a smaller one; `root` is the smallest.
 
-    Rounds alternate between contracting the links that meet in a task and pointing every link at its
+    Passes alternate between contracting the links that meet in a task and pointing every link at its
     parent's parent (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Links
     are dealt out by their larger end, so the members of one huge component never meet at its root.
-    Each round is written to shared storage.
+    Each pass is written to shared storage.
     """
     links = _contracted(links)
     while not _are_stars(links):

@@ -69,7 +69,7 @@ def learn_profiles(
     """Profile each `lang` by the `size` most frequent n-grams in all of its documents' whole `text`.
 
     Rows with a null `lang` or without letters teach nothing, and repeated rows count each time. Equally
-    frequent n-grams rank by their keys, shorter ones first. Only the profiles reach the driver, and
+    frequent n-grams rank by their keys, shorter ones first. Only the profiles are collected, and
     labels that would need more room than `max_languages` full profiles are an error.
     """
     if not 1 <= longest_gram <= 8:

@@ -73,7 +73,7 @@ def fit_chain(
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ids. Spark picks the
     terms that are most typical of each category among them; only their presence and four measures
-    of style per example reach the driver.
+    of style per example are collected.
 
     A null label leaves a document out of that category's model only. Rows without an id are
     ignored, and a repeated id counts once, with its greatest text and labels. A category without

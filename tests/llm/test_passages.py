@@ -41,6 +41,7 @@ def test_passages_equal_a_comparison_of_all_windows(spark, spread_out, size, see
 
     rows = [(i - 20, pick.choice([" ", "\n", " \t"]).join(patch() + patch() + patch())) for i in range(60)]
     rows += [(100, "x " * 40), (101, "x " * 15), (102, "q r " * 30), (None, rows[0][1]), rows[1], (103, rows[2][1])]
+    rows += [(105, "s " + "q r " * 9 + "t"), (106, "u v w " * 20 + "x " * 30), (107, "w u v " * 5)]
     rows += [(104, prose(40, "own"))] * 2 + list(enumerate(ODD_TEXTS, 200))
     found = repeated_passages(documents(spark, rows), size, seed_words, crowd).collect()
     assert sorted(map(tuple, found)) == plain_passages(rows, size)

@@ -32,8 +32,10 @@ from tickloom.session import materialize
 _SPAN_SCHEMA = "doc_id long, start long, end long, seen_before boolean"
 
 # A suffix comes with the words of all windows that chose it. They begin at word `start` of the
-# document, and `before` of them precede the suffix.
-_SUFFIX_SCHEMA = "doc_id long, seed long, start long, before long, words binary"
+# document, and `before` of them precede the suffix. In periodic text the same words go on recurring
+# for `run` more words, and one suffix stands for all of those.
+_SUFFIX_FIELDS = ("doc_id", "seed", "start", "before", "run", "words")
+_SUFFIX_SCHEMA = "doc_id long, seed long, start long, before long, run long, words binary"
 
 # How many suffixes a task builds or sorts at a time.
 _SUFFIXES_IN_MEMORY = 20_000
@@ -53,9 +55,9 @@ class _Sampling:
         return self.min_words - self.seed_words + 1
 
     def minimisers(self, words: list[bytes]) -> np.ndarray:
-        """Four rows: each chosen position's seed hash, the position, and its windows' start and end."""
+        """Five rows: each chosen position's seed hash, the position, its windows' start and end, and its run."""
         if len(words) < self.min_words:
-            return np.empty((4, 0), np.int64)
+            return np.empty((5, 0), np.int64)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         seeds = np.zeros(len(words) - self.seed_words + 1, np.uint64)
         for i in range(self.seed_words):
@@ -67,7 +69,17 @@ class _Sampling:
         starts = run_starts(least)
         positions = (least[starts] & 0xFFFFFFFF).astype(np.int64)
         ends = np.append(starts[1:], len(least)) + (self.min_words - 1)
-        return np.array([seeds[positions].view(np.int64), positions, starts, ends])
+        return _without_echoes(words, np.array([seeds[positions].view(np.int64), positions, starts, ends]))
+
+
+def _without_echoes(words: list[bytes], chosen: np.ndarray) -> np.ndarray:
+    """Fold each suffix whose windows read exactly like those of the one before it into that one's run."""
+    seeds, _, starts, ends = chosen
+    is_new = np.ones(len(seeds), bool)
+    for i in np.flatnonzero(seeds[1:] == seeds[:-1]).tolist():
+        is_new[i + 1] = words[starts[i] : ends[i]] != words[starts[i + 1] : ends[i + 1]]
+    last_echoes = np.append(is_new[1:], True)
+    return np.vstack([chosen[:, is_new], starts[last_echoes] - starts[is_new]])
 
 
 def repeated_passages(
@@ -159,13 +171,13 @@ def _suffixes(texts: DataFrame, sampling: _Sampling) -> DataFrame:
         for batch in batches:
             for doc_id, text, seeds in zip(batch["doc_id"].to_pylist(), batch["text"], batch["seeds"]):
                 words, wanted = _words(text), set(seeds.values.to_numpy().tolist())
-                for seed, position, start, end in sampling.minimisers(words).T.tolist():
+                for seed, position, start, end, run in sampling.minimisers(words).T.tolist():
                     if seed in wanted:
-                        yield doc_id, seed, start, position - start, b" ".join(words[start:end])
+                        yield doc_id, seed, start, position - start, run, b" ".join(words[start:end])
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(build(batches), _SUFFIXES_IN_MEMORY):
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["doc_id", "seed", "start", "before", "words"])
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), list(_SUFFIX_FIELDS))
 
     return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(in_batches, _SUFFIX_SCHEMA)
 
@@ -227,7 +239,7 @@ def _as_spans(suffixes: pa.Table, verdicts: np.ndarray, min_words: int) -> pa.Re
         {
             "doc_id": suffixes["doc_id"].to_numpy()[suffix],
             "start": last_start - (lengths - 1),
-            "end": last_start + min_words,
+            "end": last_start + min_words + suffixes["run"].to_numpy()[suffix],
             "seen_before": flat[runs] == _SEEN_BEFORE,
         }
     )
@@ -236,23 +248,21 @@ def _as_spans(suffixes: pa.Table, verdicts: np.ndarray, min_words: int) -> pa.Re
 def _match_crowded(suffixes: DataFrame, min_words: int) -> DataFrame:
     """Compare every extension of the suffixes by a 128-bit hash, which can be aggregated in parts."""
 
+    def extensions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for suffix in (suffix for batch in batches for suffix in batch.itertuples()):
+            words = suffix.words.split()
+            for i in range(len(words) - min_words + 1):
+                digest = xxhash.xxh3_128_digest(b" ".join(words[i : i + min_words]))
+                yield suffix.doc_id, suffix.start + i, suffix.start + i + min_words + suffix.run, digest
+
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (doc_id, start + i, xxhash.xxh3_128_digest(b" ".join(words[i : i + min_words])))
-                for doc_id, start, words in zip(batch["doc_id"], batch["start"], map(bytes.split, batch["words"]))
-                for i in range(len(words) - min_words + 1)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "digest"])
-
-    windows = materialize(suffixes.mapInPandas(extend, "doc_id long, start long, digest binary"))
+        for rows in batched(extensions(batches), _SUFFIXES_IN_MEMORY):
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest"])
+
+    windows = suffixes.mapInPandas(extend, "doc_id long, start long, end long, digest binary")
     holders = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return lookup(windows, holders.where(F.col("first") < F.col("last")), ["digest"]).select(
-        "doc_id",
-        "start",
-        (F.col("start") + min_words).alias("end"),
-        (F.col("doc_id") > F.col("first")).alias("seen_before"),
-    )
+    repeated = lookup(windows, holders.where(F.col("first") < F.col("last")), ["digest"])
+    return repeated.select("doc_id", "start", "end", (F.col("doc_id") > F.col("first")).alias("seen_before"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

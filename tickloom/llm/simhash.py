@@ -26,7 +26,7 @@ from tickloom.llm.batches import slices, whole_groups
 from tickloom.llm.components import LINK_SCHEMA, smallest_reachable, star_forest
 from tickloom.llm.expressions import constant
 from tickloom.llm.tiles import tiled
-from tickloom.session import materialize
+from tickloom.session import SHUFFLE_PARTITIONS, materialize
 
 HASH_SEED = 42
 
@@ -122,7 +122,9 @@ def _links(prints: DataFrame, max_distance: int, tile_side: int) -> DataFrame:
         F.sum(F.when(F.col("resident"), F.col("count"))).alias("residents"),
         F.sum(F.when(~F.col("resident"), F.col("count"))).alias("visitors"),
     )
-    replicas = _at_anchors(halves, shares).select("anchor", "fingerprint", "resident")
+    # A fingerprint turns into well over a hundred rows, so a file's worth of them is too much for one task.
+    spread = halves.repartition(int(prints.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "fingerprint")
+    replicas = _at_anchors(spread, shares).select("anchor", "fingerprint", "resident")
     cell = F.shiftleft("tile", 32).bitwiseOR(F.col("anchor")).alias("cell")
     cells = tiled(replicas, loads, ["anchor"], "fingerprint", tile_side).select(cell, "fingerprint", "resident")
 

@@ -63,8 +63,8 @@ def near_duplicate_vectors(
     rows = _prepared(vectors)
     distinct = materialize(
         rows.dropna(subset="digest")
-        .groupBy("digest", "family", "vector")
-        .agg(F.min("vec_id").alias("node"))
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("node"), *(F.any_value(same).alias(same) for same in ("family", "vector")))
         .join(rows.groupBy("digest").agg(F.count_distinct("vec_id").alias("copies")), "digest")
     )
     count = distinct.count()
@@ -96,7 +96,9 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     def is_finite(part: Column) -> Column:
         return F.coalesce(F.abs(part) < math.inf, F.lit(False))
 
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision stays as it is until the tasks, which halves what is stored and shuffled.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     family = F.concat(F.size(vector).cast("string"), F.lit(" "), F.col("label").cast("string"))
     usable = F.col("vec_id").isNotNull() & F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
     digest = F.struct(*(F.xxhash64(F.lit(half), family, vector).alias(half) for half in ("high", "low")))

@@ -1,11 +1,13 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents
+from tests.support import physical_plan
 from tickloom.llm import queries
 from tickloom.llm.expressions import word_count
 from tickloom.llm.mixing import mixed, plan_mix, source_targets, weights_by_name
@@ -67,6 +69,11 @@ def test_mixed_rows_keep_their_columns(spark):
     assert Counter(row.doc_id for row in result.collect()) == {1: 10, None: 10}
 
 
+def test_rows_are_shuffled_once(spark, spread_out):
+    plan = plan_mix(documents(spark, [(1, "a b")]), word_count("text"), F.lit(1))
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: .*\brow#", physical_plan(plan))) == 1
+
+
 def test_the_seed_decides_which_documents_are_taken(spark):
     docs = documents(spark, [(i, "w") for i in range(100)])
     plans = (plan_mix(docs, F.lit(1), F.lit(1), share=0.5, seed=seed) for seed in (1, 2))

@@ -21,6 +21,9 @@ from tickloom.session import materialize
 _CLASSES_PER_DOUBLING = 16
 _BLOCKS_PER_CLASS = 1024
 
+# A block's type as it is read back, all nullable. With equal types, join and window share one shuffle.
+_BLOCK = "struct<origin: struct<source: string>, size_class: bigint, number: bigint>"
+
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
     """Weigh the sources that are named, and all `others` alike."""
@@ -72,7 +75,7 @@ def plan_mix(
         F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("size") + 1)).alias("size_class"),
         F.pmod(F.xxhash64(F.lit(seed), "row.doc_id"), F.lit(_BLOCKS_PER_CLASS)).alias("number"),
     )
-    placed = sized.withColumn("block", block)
+    placed = sized.withColumn("block", block.cast(_BLOCK))
     blocks = materialize(placed.groupBy("block").agg(F.count("*").alias("docs"), F.sum("size").alias("size")))
 
     sources = blocks.groupBy("block.origin.source").agg(F.sum("size").alias("source_size"))

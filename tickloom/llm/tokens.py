@@ -22,7 +22,7 @@ from tickloom.llm.expressions import as_text
 TOKEN_ID = np.dtype("<u4")
 
 # How many bytes of text share one table of distinct words.
-_TEXT_IN_MEMORY = 20 * 2**20
+_TEXT_IN_MEMORY = 16 * 2**20
 
 # The Latin, Greek and Cyrillic letters, which every version of Unicode in use agrees on.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -63,6 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                 ids, ends = encode(tokenizer, batch["text"][some])
                 closed = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
                 yield _pieces(batch["doc_id"][some], *closed, capacity)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")

@@ -2,16 +2,24 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, and no stage fails on an empty table.
+
+As a script, it keeps every stage's result and resumes after the last one that is complete:
+
+    spark-submit corpus_pipeline.py --data-dir /data --out-dir /out/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import mixing, pii, queries, simhash
 from tickloom.llm.expressions import word_count
-from tickloom.session import materialize
+from tickloom.llm.stages import run_resumably
+from tickloom.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out-dir", required=True, help="where the result of every stage is kept")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("tickloom corpus")
+    for result in run_resumably(spark, STAGES, options.data_dir, options.out_dir, side_tables=["labels"]):
+        print(result.name, result.rows.count(), result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, setting
+from tickloom.operators import segments as cutting
 from tickloom.operators.segments import SEGMENT, SEGMENT_ROWS_SETTING, Reach
 from tickloom.operators.series import (
     Series,
@@ -96,6 +97,21 @@ def test_the_cut_table_is_bounded_by_the_partitions_not_by_the_data(spark, tiny_
     assert segments.table.agg(F.sum(F.size("_stretches"))).first()[0] <= 2 * 4 * 8
 
 
+def test_the_sample_that_one_task_sorts_is_bounded(spark, tiny_segments, monkeypatch):
+    stretch_table, sampled = cutting._stretch_table, []
+
+    def counted(sample, *rest):
+        sampled.append(sample.where("name = 'hot'").count())
+        return stretch_table(sample, *rest)
+
+    monkeypatch.setattr(cutting, "_stretch_table", counted)
+    monkeypatch.setattr(cutting, "MAX_SERIES_SAMPLE", 500)
+    rows = events(spark, 4000)
+    annotated = SERIES.annotate(rows, later=ahead("value", 10))
+    assert rows_of(annotated) == [row[:6] for row in by_hand(rows_of(rows))]
+    assert 400 < max(sampled) < 600
+
+
 def test_last_keeps_the_end_of_each_series_and_numbers_it(spark):
     rows = spark.range(108).selectExpr("if(id < 105, 'long', 'short') as name", "0 as instant", "id")
     kept = rows_of(SERIES.last(rows.repartition(5), 100, number="number"), "name", "id", "number")

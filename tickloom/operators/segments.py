@@ -30,6 +30,9 @@ MAX_PARTITIONS = 16_384
 _LENGTH_SAMPLES = 32
 _CUT_SAMPLES = 128
 
+# One task sorts a series' sample. Where that would exceed this many rows, segments are made longer.
+MAX_SERIES_SAMPLE = 4_000_000
+
 # Rows copied into a neighbouring segment come to at most about this share of it.
 _OVERLAP_SHARE = 1 / 8
 
@@ -119,11 +122,16 @@ def plan_segments(
     if not lengths:
         return None
 
-    segment_rows = max(least_rows, sum(lengths.values()) / (SEGMENTS_PER_PARTITION * partitions))
+    neighbours = sum(reach.before + reach.after for reach in reaches)
+    samples_per_segment = max(_CUT_SAMPLES, neighbours / _OVERLAP_SHARE)
+    segment_rows = max(
+        least_rows,
+        sum(lengths.values()) / (SEGMENTS_PER_PARTITION * partitions),
+        max(lengths.values()) * samples_per_segment / MAX_SERIES_SAMPLE,
+    )
     pieces = [math.ceil(length / segment_rows) for length in lengths.values()]
     wanted = spark.createDataFrame(pa.table({"_series": list(lengths), "_pieces": pieces}))
-    neighbours = sum(reach.before + reach.after for reach in reaches)
-    rate = max(_CUT_SAMPLES, neighbours / _OVERLAP_SHARE) / segment_rows
+    rate = samples_per_segment / segment_rows
     sample = _sample(rows, identity, rate).join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_series"))
     stretches = _stretch_table(sample, keys, order, reaches).toArrow()
     most_stretches = max(map(len, stretches["_stretches"]), default=0)

@@ -248,6 +248,11 @@ def test_the_linear_fit_handles_separable_one_sided_and_empty_input(spark):
     assert describe_linear(one_sided.limit(0), fit_linear(one_sided.limit(0))).isEmpty()
 
 
+def test_the_linear_fit_refuses_an_oversized_summary(spark):
+    with pytest.raises(RuntimeError, match="over 10 cells"):
+        fit_linear(sphere(spark, 500, "x_trend > 0"), max_cells=10)
+
+
 def test_the_stream_scores_with_the_model_that_was_saved(spark, awkward_dir, folder):
     result = training.train_then_score_stream(spark, awkward_dir, folder.path).toArrow()
     expected = f"""

@@ -38,16 +38,23 @@ class LinearModel:
 
 
 def fit_linear(
-    examples: DataFrame, cost: float = COST, tolerance: float = 1e-3, max_passes: int = 20
+    examples: DataFrame,
+    cost: float = COST,
+    tolerance: float = 1e-3,
+    max_passes: int = 20,
+    max_cells: int = 1_000_000,
 ) -> LinearModel:
     """Fit a model whose objective exceeds the least possible by at most the share `tolerance`.
 
-    Every pass reads `examples`, so they should be stored rather than recomputed.
+    Every pass reads `examples`, so they should be stored rather than recomputed. It collects only
+    their summary, and fails rather than collect one of more than `max_cells` rows.
     """
     model, lower_bound = LinearModel(), 0.0
     sides: dict[str, Column] = {}
     for done in range(max_passes):
-        cells = summarise(examples.withColumns(sides), list(sides)).toArrow().to_pandas()
+        cells = summarise(examples.withColumns(sides), list(sides)).limit(max_cells + 1).toArrow().to_pandas()
+        if len(cells) > max_cells:
+            raise RuntimeError(f"the summary of the examples has over {max_cells} cells")
         if _objective(model, cells, cost) <= (1 + tolerance) * lower_bound:
             return model
         cells = cells.sort_values(["cell", "label", *sides])

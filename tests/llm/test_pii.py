@@ -84,6 +84,16 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert [[(span.kind, span.score) for span in spans] for spans in found] == list(cases.values())
 
 
+def test_an_account_number_ends_before_the_capitals_or_digits_that_follow_it(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC ABCDBEBB": "<IBAN> BIC ABCDBEBB",
+        "AT611904300234573201 EUR": "<IBAN> EUR",
+        "ES91 2100 0418 4502 0005 1332 2024": "<IBAN> 2024",
+        "DE89 3704 0044 0532 0130 00 EUR": "<IBAN> EUR",
+    }
+    assert apply(spark, cases, redacted("text", personal_data("text"))) == list(cases.values())
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
         "😀 a@b.c, é 1.2.3.4": "😀 <EMAIL>, é <IP>",

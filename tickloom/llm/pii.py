@@ -23,6 +23,16 @@ DOUBT = 0.125
 
 _PLAIN_CHARACTER = "[A-Za-z0-9._%+-]"
 
+# The countries whose bank account numbers end on a full group of four, by their length (ISO 13616).
+# Only that length tells such a number from what follows it; any other ends on a shorter group.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -77,6 +87,13 @@ def _has_byte_parts(candidate: Column) -> Column:
     return F.forall(F.split(candidate, r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) < 256)
 
 
+def _iban_pattern() -> str:
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    full = (rf"(?<=(?:{countries})..){group}{{{length // 4 - 1}}}" for length, countries in _FULL_GROUP_IBANS.items())
+    bodies = "|".join([*full, rf"{group}{{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"])
+    return rf"(?<!\w)[A-Z]{{2}}[0-9]{{2}}(?:{bodies})(?!\w)"
+
+
 # The quantifiers are possessive, and a run of characters is tried only from its start or from the end
 # of the last match. That finds the same matches in linear time and without recursion on huge runs.
 RECOGNIZERS = (
@@ -116,7 +133,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
+        pattern=_iban_pattern(),
         confirms=lambda candidate: (F.length(F.replace(candidate, F.lit(" "))) >= 15) & passes_mod_97(candidate),
         score=0.75,
         supporting=("iban", "account", "bank", "transfer"),

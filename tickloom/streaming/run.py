@@ -135,16 +135,18 @@ def _without_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFram
     """Drop the repeats within each Arrow batch, before they are shuffled.
 
     Spark's streaming de-duplication has no partial step, so it would send every copy of a row that
-    is repeated endlessly to the same task.
+    is repeated endlessly to the same task. Only the `identity` goes to Python; payloads stay in the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.table({**{name: batch[name] for name in identity}, "row": np.arange(len(batch))})
-            firsts = ids.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(ids).append_column("_row", [np.arange(len(ids))])
+        firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+        marks = np.zeros(len(ids), bool)
+        marks[firsts["_row_min"].to_numpy()] = True
+        return pa.array(marks)
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(is_first.asNondeterministic()(F.struct(*identity)))
 
 
 @contextmanager

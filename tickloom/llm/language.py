@@ -30,6 +30,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # How many characters are turned into n-grams at a time.
 _SLICE = 500_000
 
+# A language's n-grams are ranked in this many parts, and only the best of each meet in one task.
+_RANKING_PARTS = 8
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -81,14 +84,17 @@ def learn_profiles(
                 keys, counts = count_grams(texts, longest_gram)
                 yield pd.DataFrame({"lang": lang, "gram": keys.astype(np.int64), "uses": counts})
 
+    def most_frequent(grams: DataFrame, *within: Column | str) -> DataFrame:
+        by_frequency = Window.partitionBy(*within).orderBy(F.desc("uses"), "gram")
+        return grams.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= size)
+
     labelled = docs.select(F.col("lang").cast("string"), as_text("text").alias("text")).dropna(subset="lang")
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
     profiles = (
         labelled.mapInPandas(count, "lang string, gram long, uses long")
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"))
-        .select("lang", "gram", F.row_number().over(by_frequency).alias("rank"))
-        .where(F.col("rank") <= size)
+        .transform(most_frequent, "lang", F.pmod(F.xxhash64("gram"), F.lit(_RANKING_PARTS)))
+        .transform(most_frequent, "lang")
         .limit(max_languages * size + 1)
         .toArrow()
     )

@@ -106,10 +106,11 @@ SQL_OF_JOB = {
 every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 
 
-def run_all(spark, data_dir):
-    """Run the jobs side by side in one session. Each future holds a job's rows or its error."""
+def run_selected(request, spark, data_dir):
+    """Run the selected tests' jobs side by side in one session. Each future holds a job's rows or its error."""
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in SQL_OF_JOB}
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
 
 
 @pytest.fixture(scope="module")
@@ -120,19 +121,19 @@ def only_models_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def sample_runs(spark, sample_dir):
-    return run_all(spark, sample_dir)
+def sample_runs(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
 
 
 @pytest.fixture(scope="module")
-def awkward_runs(spark, awkward_dir):
+def awkward_runs(request, spark, awkward_dir):
     with setting(spark, SEGMENT_ROWS_SETTING, 12):
-        return run_all(spark, awkward_dir)
+        return run_selected(request, spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_runs(spark, only_models_dir):
-    return run_all(spark, only_models_dir)
+def empty_runs(request, spark, only_models_dir):
+    return run_selected(request, spark, only_models_dir)
 
 
 @every_job

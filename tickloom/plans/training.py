@@ -30,6 +30,7 @@ from tickloom.sources.stored import save
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic
 from tickloom.streaming.analytics import signal_publisher, start_windows
+from tickloom.streaming.replay import backlog_instalments
 from tickloom.streaming.retraining import OnlineTrainer
 from tickloom.streaming.run import StreamRun
 
@@ -221,8 +222,9 @@ def online_retraining(
 ) -> DataFrame:
     """Run the tick topic through one stream that keeps refitting the model it predicts with.
 
-    Starts from the newest landed model. What has landed is taken in `deliveries` parts, in offset order,
-    and ticks that come after their windows have closed are kept in `late_ticks`. Returns each signal
+    Starts from the newest landed model. What has landed is taken in `deliveries` parts, in offset order
+    across all files; the first run on an `out_dir` fixes that number. Windows close only after a whole
+    part, and ticks that come after their windows have closed are kept in `late_ticks`. Returns each signal
     with its model and its later label.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
@@ -230,8 +232,13 @@ def online_retraining(
     if store.history().isEmpty():
         store.add(newest_in(read_catalog(tables)).withColumn("model_name", F.lit(MODEL_NAME)))
     trainer = OnlineTrainer(store, MODEL_NAME, out, detail=Detail(landmarks, grid_lines))
-    with StreamRun(out / "checkpoints", lateness, final=final) as run:
-        trainer.start(run, tables.stream("tick_records"), deliveries)
+    parts = backlog_instalments(out / "checkpoints", tables.read("tick_records"), F.col("msg_offset"), deliveries)
+    for delivery, (checkpoints, part) in enumerate(parts):
+        with StreamRun(checkpoints, lateness) as run:
+            log = trainer.start(run, tables.stream("tick_records").where(part), delivery)
+        log.end_delivery(delivery)
+    if final:
+        log.close_all()
     return trainer.read()
 
 

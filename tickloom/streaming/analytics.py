@@ -17,7 +17,6 @@ from tickloom.session import cached
 from tickloom.sources.folders import Folder
 from tickloom.sources.stored import AppendTable
 from tickloom.sources.topics import Topic
-from tickloom.streaming.replay import paced
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.windows import ClosedWindows, Publisher, TickLog
 
@@ -51,11 +50,11 @@ def start_windows(
     folder: Folder,
     publishers: Sequence[Publisher],
     clock: Clock | None = None,
-    deliveries: int = 1,
+    delivery: int | None = None,
 ) -> TickLog:
     """Decode each record once: ticks go to the log of all `publishers`, the rest to `tick_quarantine`.
 
-    With several `deliveries`, each micro-batch is taken in that many parts, in offset order.
+    If the `records` are one numbered `delivery` of a backlog, windows wait for the log's `end_delivery`.
     """
 
     def ticks_of(checked: DataFrame, arrival: Column) -> DataFrame:
@@ -66,13 +65,13 @@ def start_windows(
         arrival = _time(clock, otherwise="ts")
         with cached(batch):
             quarantine.append_new(messages.rejected_records(batch), RECORD_ID, commit)
-            log.add(ticks_of(batch, arrival), commit)
+            log.add(ticks_of(batch, arrival), commit, delivery)
 
     checked = messages.check_tick_records(records)
     quarantine = AppendTable(folder / "tick_quarantine", messages.rejected_records(checked).schema)
     schema, order = ticks_of(checked, F.col("ts")).schema, ["ts", "sent_at"] if clock else ["ts"]
     log = TickLog(folder, schema, RECORD_ID, publishers, run.lateness, order, clocked=clock is not None)
-    run.start("windows", checked, paced(take, run.checkpoints / "deliveries", F.col("msg_offset"), deliveries))
+    run.start("windows", checked, take)
     run.at_end_of_input(log.close_all)
     return log
 

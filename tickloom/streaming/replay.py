@@ -5,6 +5,7 @@ Where the rows are divided is stored, so that a restart divides them in the same
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.ledger import Ledger
 from tickloom.streaming.run import BatchWriter
 
+_BEFORE_ALL = -(2**63)
+
 
 def instalments(folder: Folder, rows: DataFrame, progress: Column, count: int) -> dict[Folder, Column]:
     """Conditions that divide all present and future rows by `progress`, by the checkpoint folder for each.
@@ -26,6 +29,26 @@ def instalments(folder: Folder, rows: DataFrame, progress: Column, count: int) -
     return {folder / f"instalment-{number}": part for number, part in enumerate(_parts(progress, bounds))}
 
 
+def backlog_instalments(
+    folder: Folder, rows: DataFrame, progress: Column, count: int
+) -> Iterator[tuple[Folder, Column]]:
+    """Like `instalments`, but once all were taken in turn, the next call cuts the rows that have landed since.
+
+    The first call fixes their number. Cuts only move forward, so no row is missed, but one that lands
+    in the middle of a pass may be taken twice.
+    """
+    ledger = Ledger(folder / "backlog")
+    plan = ledger.read({"ends": [_BEFORE_ALL] * max(count, 1), "taken": True})
+    ends = plan["ends"]
+    if plan["taken"]:
+        shares = [number / len(ends) for number in range(1, len(ends) + 1)]
+        ends = rows.where(progress > ends[-1]).agg(F.percentile_approx(progress, shares)).first()[0] or ends
+        ledger.write({"ends": ends, "taken": False})
+    for number, part in enumerate(_parts(progress, ends[:-1])):
+        yield folder / f"instalment-{number}", part
+    ledger.write({"ends": ends, "taken": True})
+
+
 def paced(write: BatchWriter, folder: Folder, progress: Column, count: int) -> BatchWriter:
     """Hand each micro-batch to `write` in up to `count` deliveries that follow one another in `progress`."""
     if count < 2:

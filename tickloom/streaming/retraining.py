@@ -55,10 +55,10 @@ class OnlineTrainer:
             f" price double, {_FEATURE_FIELDS}, label int",
         )
 
-    def start(self, run: StreamRun, records: DataFrame, deliveries: int = 1) -> TickLog:
+    def start(self, run: StreamRun, records: DataFrame, delivery: int | None = None) -> TickLog:
         """Start the stream, or raise `NoModelError` if there is no model to begin with."""
         self._store.load(self._name)
-        return start_windows(run, records, self._folder, [self._update], deliveries=deliveries)
+        return start_windows(run, records, self._folder, [self._update], delivery=delivery)
 
     def read(self) -> DataFrame:
         """Every signal with the id of the model that gave it, and its `label` once that is known."""

@@ -90,6 +90,8 @@ class _Progress:
         parts: the parts of the log that still have an open window.
         closing: the name and the end of a closing that was begun. It is stored before anything is
             published, so that a restart publishes the same windows under the same names.
+        held: the logged batches whose time does not count yet, as the rest of their delivery is to come.
+        held_for: the number of the delivery whose end they wait for.
     """
 
     batch: str | None = None
@@ -97,6 +99,8 @@ class _Progress:
     closed_until: int | None = None
     parts: list[_Part] = field(default_factory=list)
     closing: tuple[str, int] | None = None
+    held: list[str] = field(default_factory=list)
+    held_for: int = 0
 
     def __post_init__(self) -> None:
         self.parts = [_Part(*part) for part in self.parts]
@@ -132,24 +136,35 @@ class TickLog:
         self._ids, self._series = list(ids), Series(["symbol"], [*order, *ids], ids)
         self._publishers, self._lateness, self._clocked = publishers, lateness, clocked
 
-    def add(self, ticks: DataFrame, commit: str) -> None:
-        """Log one micro-batch, and publish the windows that it closes."""
+    def add(self, ticks: DataFrame, commit: str, delivery: int | None = None) -> None:
+        """Log one micro-batch, and publish the windows that it closes.
+
+        The micro-batches of a numbered `delivery` may overlap in time. They close nothing until
+        `end_delivery`, and then count as one batch.
+        """
         self._finish_closing()
         progress = self._progress
-        if progress.batch == commit:
+        if progress.batch == commit or commit in progress.held:
             return
         self._log.append(self._punctual(ticks, commit).withColumn("trade_date", times.utc_date("ts")), commit)
-        parts, reached = self._measure(commit)
-        progress.batch, progress.parts = commit, progress.parts + parts
-        if reached is not None:
-            confirmed = reached if self._clocked else progress.reached
-            progress.reached = reached
-            if confirmed is not None:
-                now = reached if self._clocked else int(time.time())
-                self._plan_closing(min(reached, confirmed, now) - self._lateness)
+        progress.batch, progress.parts = commit, progress.parts + self._measure(commit)
+        if delivery is None:
+            self._move_time([commit])
+        else:
+            progress.held, progress.held_for = [*progress.held, commit], max(progress.held_for, delivery)
         self._ledger.write(asdict(progress))
         self._finish_closing()
 
+    def end_delivery(self, delivery: int) -> None:
+        """Publish the windows that a whole delivery closes, unless a crash has left a later one half logged."""
+        self._finish_closing()
+        progress = self._progress
+        if progress.held and delivery >= progress.held_for:
+            self._move_time(progress.held)
+            progress.held, progress.held_for = [], 0
+            self._ledger.write(asdict(progress))
+            self._finish_closing()
+
     def close_all(self) -> None:
         """Publish every window that is still open."""
         self._finish_closing()
@@ -190,14 +205,26 @@ class TickLog:
         self._late.append(too_late.select(ticks.columns).distinct(), commit)
         return ticks.join(self._late.read([commit]), self._ids, "anti")
 
-    def _measure(self, commit: str) -> tuple[list[_Part], int | None]:
-        """A logged batch's parts, and the time that it reached if windows close by time."""
+    def _measure(self, commit: str) -> list[_Part]:
+        """A logged batch's parts."""
         logged, second = self._log.read([commit]), F.unix_seconds("ts")
         days = logged.groupBy("trade_date").agg(F.min(second), F.max(second), F.count("*")).drop("trade_date")
-        parts = [_Part(commit, *day, fresh=True) for day in days.collect()]
+        return [_Part(commit, *day, fresh=True) for day in days.collect()]
+
+    def _move_time(self, commits: Sequence[str]) -> None:
+        """If windows close by time, plan the closing that these logged batches allow together."""
         if self._lateness is None:
-            return parts, None
-        return parts, logged.agg(F.percentile_approx(second, _TRUSTED_SHARE)).first()[0]
+            return
+        # Exact, from a count per second, because an estimate would depend on how the ticks lie in files.
+        trusted = F.expr(f"percentile_disc({_TRUSTED_SHARE}) WITHIN GROUP (ORDER BY unix_seconds(ts))")
+        reached = self._log.read(commits).agg(trusted.cast("bigint")).first()[0]
+        if reached is None:
+            return
+        confirmed = reached if self._clocked else self._progress.reached
+        self._progress.reached = reached
+        if confirmed is not None:
+            now = reached if self._clocked else int(time.time())
+            self._plan_closing(min(reached, confirmed, now) - self._lateness)
 
     def _plan_closing(self, until: int) -> None:
         progress = self._progress

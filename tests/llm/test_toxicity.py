@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tickloom.llm.logistic import Features
 from tickloom.llm.toxicity import category_probabilities, fit_chain, fit_links
 
@@ -39,6 +39,20 @@ def test_the_chain_is_right_on_unseen_odd_and_very_long_texts(spark):
     assert (chances > 0.5).tolist() == [[insult == 1, threat == 1] for _, insult, threat in unseen]
 
 
+def test_an_abusive_vocabulary_beyond_the_best_terms_is_still_recognised(spark):
+    abusive = sorted(set(words(1200, "abusive", "nopqrstuvwxyz")))
+    pick = random.Random(0)
+    harmless = words(50, "harmless")
+    known = [(word, 1) for word in abusive * 12] + [(pick.choice(harmless), 0) for _ in range(15_000)]
+    docs = documents(spark, [(i, f"{pick.choice(harmless)} {word}") for i, (word, _) in enumerate(known)])
+    labels = table(spark, [(i, flag, 0) for i, (_, flag) in enumerate(known)], LABELS)
+    chain = fit_chain(docs, labels, ["insult"])
+
+    rejected = chain.probabilities([f"{harmless[0]} {word}" for word in abusive + harmless])[:, 0] > 0.5
+    assert (rejected[: len(abusive)].sum(), rejected[len(abusive) :].sum()) == (len(abusive), 0)
+    assert chain.weights.shape[1] < len(chain.terms)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     chain = fit_chain(documents(spark, []), table(spark, [], LABELS), ["insult", "threat"])
     assert probabilities(spark, ["zorkly wumpy", None], chain).tolist() == [[0, 0], [0, 0]]

@@ -36,6 +36,9 @@ _STYLE_FEATURES = 4
 # The G statistic that a term needs to become a feature: one chance in a thousand for an unrelated term.
 _LEAST_EVIDENCE = 10.83
 
+# The features per category that are shared, by hash, among the terms which rank too low for one of their own.
+_SHARED_FEATURES = 256
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -43,7 +46,7 @@ class ToxicityChain:
 
     Attributes:
         categories: in the order in which they are predicted.
-        terms: the words and stems whose presence is a feature, each with its place among them.
+        terms: the words and stems whose presence is a feature, each with its place, which several may share.
         weights: a row per category, over the intercept, style, terms and earlier probabilities.
     """
 
@@ -53,7 +56,7 @@ class ToxicityChain:
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """A row per text and a column per category."""
-        features = _features(_described(texts, self.terms), len(self.terms))
+        features = _features(_described(texts, self.terms), self.terms)
         chances = np.zeros((len(texts), len(self.categories)))
         for link, weights in enumerate(self.weights):
             chances[:, link] = sigmoid(features.times(weights) + chances @ weights[features.shape[1] :])
@@ -72,8 +75,9 @@ def fit_chain(
     """Learn `categories`, which are 0 / 1 columns of `labels`, from the whole `text` of their `doc_id`s.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ids. Spark picks the
-    terms that are most typical of each category among them; only their presence and four measures
-    of style per example are collected.
+    terms that are typical of each category among them; only their presence and four measures
+    of style per example are collected. The best `terms_per_category` are features of their own, and all
+    others share a fixed number of features.
 
     A null label leaves a document out of that category's model only. Rows without an id are
     ignored, and a repeated id counts once, with its greatest text and labels. A category without
@@ -95,7 +99,7 @@ def fit_chain(
     schema = "style array<double>, terms array<int>, doc_id long, fold long, labels array<int>"
     table = folded.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-    weights = fit_links(_features(table, len(terms)), targets, table["fold"].to_numpy(), penalty)
+    weights = fit_links(_features(table, terms), targets, table["fold"].to_numpy(), penalty)
     return ToxicityChain(tuple(categories), terms, weights)
 
 
@@ -147,7 +151,7 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size:
 
 
 def _typical_terms(examples: DataFrame, categories: int, per_category: int) -> dict[str, int]:
-    """Number the terms that a G-test finds most over-represented in the examples of some category."""
+    """Give a place to every term that a G-test finds over-represented in the examples of some category."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,7 +179,10 @@ def _typical_terms(examples: DataFrame, categories: int, per_category: int) -> d
         for i in range(categories)
     )
     chosen = {row.term for row in reduce(DataFrame.union, best).collect()}
-    return {term: place for place, term in enumerate(sorted(chosen))}
+    strongest = F.max(F.struct("evidence", "category"))["category"]
+    shared = len(chosen) + strongest * _SHARED_FEATURES + F.pmod(F.xxhash64("term"), F.lit(_SHARED_FEATURES))
+    places = dict(rated.groupBy("term").agg(shared).collect())
+    return places | {term: place for place, term in enumerate(sorted(chosen))}
 
 
 def _evidence(in_positive: Column, in_negative: Column, positives: int, negatives: int) -> Column:
@@ -202,7 +209,7 @@ def _describe(text: str, terms: Mapping[str, int]) -> tuple[list[float], list[in
         float(text.isupper()),
         max(0.0, 1 - (sum(map(len, words)) + len(words) + 1) / (len(text) + 1)),
     ]
-    return style, sorted(terms[term] for term in terms.keys() & _terms(distinct))
+    return style, sorted({terms[term] for term in terms.keys() & _terms(distinct)})
 
 
 def _described(texts: Sequence[str], terms: Mapping[str, int]) -> pa.RecordBatch:
@@ -210,7 +217,8 @@ def _described(texts: Sequence[str], terms: Mapping[str, int]) -> pa.RecordBatch
     return pa.RecordBatch.from_struct_array(pa.array([_describe(text, terms) for text in texts], layout))
 
 
-def _features(described: pa.RecordBatch | pa.Table, terms: int) -> Features:
+def _features(described: pa.RecordBatch | pa.Table, terms: Mapping[str, int]) -> Features:
     style = pc.list_flatten(described["style"]).to_numpy().reshape(-1, _STYLE_FEATURES)
     sizes, members = (part(described["terms"]).to_numpy() for part in (pc.list_value_length, pc.list_flatten))
-    return Features.intercept(len(described)).with_dense(style).with_sets(sizes, members, terms)
+    width = max(terms.values(), default=-1) + 1
+    return Features.intercept(len(described)).with_dense(style).with_sets(sizes, members, width)

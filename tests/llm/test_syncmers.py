@@ -56,3 +56,15 @@ def test_a_moved_passage_is_found_at_its_positions(spark):
     [found] = alignments(pairs, anchored).collect()
     assert found[:3] == (1, 2, 25) and 10 <= found.first <= 12 and 63 <= found.last <= 65
     assert alignments(pairs, anchored.where(F.lit(False))).isEmpty()
+
+
+def test_every_copy_of_a_repeated_passage_is_aligned(spark):
+    passage = prose(60, "shared")
+    texts = [(1, f"{prose(10, 1)} {passage}"), (2, f"{passage} {prose(40, 2)} {passage}"), (3, "echo " * 1000)]
+    anchored = documents(spark, texts).withColumn("anchors", anchors("text"))
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (3, 3)], "left_id long, right_id long")
+    found = alignments(pairs, anchored).collect()
+    copies = [row for row in found if row.left_id != 3]
+    assert sorted(row[:3] for row in copies) == [(1, 2, -10), (1, 2, 90), (2, 1, -90), (2, 1, 10)]
+    assert len({(row.n_anchors, row.last - row.first) for row in copies}) == 1
+    assert sum(row.n_anchors for row in found if row.left_id == 3) == 2 * 996 - 1

@@ -75,18 +75,26 @@ def alignments(pairs: DataFrame, anchored: DataFrame) -> DataFrame:
 
     `anchored` has a row of `doc_id` and `anchors` per document. Anchors that lie `shift` words later on
     the right than on the left form one row, with their number and their `first` and `last` position on
-    the left. An anchor that a document repeats is matched at its first position. A repeated pair counts
-    once, and one with a null or unknown id or without shared anchors has no row.
+    the left. Every occurrence of an anchor is matched with its first occurrence in the other document, which
+    places all copies of a passage while the matches grow only with the documents' lengths. A repeated pair
+    counts once, and one with a null or unknown id or without shared anchors has no row.
     """
     pair = ["left_id", "right_id"]
     sides = pairs.select(*pair).distinct().select(*pair, F.posexplode(F.array(*pair)).alias("side", "doc_id"))
     placed = lookup(sides, anchored.select("doc_id", "anchors"), ["doc_id"])
-    left, right = (F.min(F.when(F.col("side") == side, F.col("position"))) for side in (0, 1))
+    left, right = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("position")))) for side in (0, 1))
+
+    def match(on_left: Column, on_right: Column) -> Column:
+        return F.struct(on_left.alias("position"), (on_right - on_left).alias("shift"))
+
+    each_left = F.transform("left", lambda position: match(position, F.col("right")[0]))
+    later_right = F.transform(F.slice("right", 2, F.size("right")), lambda position: match(F.col("left")[0], position))
     return (
         placed.select(*pair, "side", F.inline("anchors"))
         .groupBy(*pair, "hash")
-        .agg(left.alias("position"), (right - left).alias("shift"))
-        .dropna(subset="shift")
+        .agg(left.alias("left"), right.alias("right"))
+        .where((F.size("left") > 0) & (F.size("right") > 0))
+        .select(*pair, F.inline(F.concat(each_left, later_right)))
         .groupBy(*pair, "shift")
         .agg(F.count("*").alias("n_anchors"), F.min("position").alias("first"), F.max("position").alias("last"))
     )

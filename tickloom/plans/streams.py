@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import STATS_SECONDS
+from tickloom.defaults import SLIDE_SECONDS, STATS_SECONDS, WINDOW_SECONDS
+from tickloom.functions import times
 from tickloom.ml.models import newest_model, read_catalog
 from tickloom.ml.scoring import score
 from tickloom.operators import messages, reconcile
@@ -25,7 +26,7 @@ from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FileTopic, KafkaTopic, Topic, TopicNames
 from tickloom.streaming import analytics, views
 from tickloom.streaming.gaps import FeedGaps
-from tickloom.streaming.replay import instalments, paced
+from tickloom.streaming.replay import as_arrived, instalments, paced
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.scoreboard import Scoreboard
 
@@ -91,13 +92,16 @@ def live_broker_job(
     deliveries: int = 3,
     pause: int = STATS_SECONDS,
     *,
-    clock: analytics.Clock = time.time,
+    clock: analytics.Clock | None = None,
 ) -> DataFrame:
-    """Send the landed records to the running application, which batches by arrival and stamps on sending.
+    """Send the landed records to the application, which batches by arrival and stamps on sending.
 
-    Records not yet sent go out in `deliveries` parts, in offset order and `pause` seconds apart.
-    The topics are on the Kafka `brokers` if those are given, and file-backed otherwise. Windows and
-    message times follow the `clock`, so they differ from run to run.
+    By default this is a replay on file-backed topics: arrival times come from the table (see `as_arrived`),
+    and a result counts as sent when its window ends.
+
+    With Kafka `brokers` or a `clock`, records not yet sent go to the running application in `deliveries` parts
+    per micro-batch, in offset order and `pause` seconds apart. Windows and message times then follow that
+    clock or the wall clock, so they differ from run to run. Keep to one of the two ways per `out_dir`.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     ticks, stats, signals = (
@@ -114,14 +118,19 @@ def live_broker_job(
         next_delivery = time.monotonic() + pause
         application.catch_up()
 
-    with StreamRun(checkpoints, lateness=0, every="0 seconds") as application:
-        log = analytics.start_analytics(application, ticks.stream(), model, stats, signals, out, clock)
-        with StreamRun(checkpoints) as sender:
-            in_order = paced(send, checkpoints / "sent", F.col("msg_offset"), deliveries)
-            sender.start("sender", tables.stream("tick_records"), in_order)
-        application.catch_up()
-        application.stop()
-    log.close_all()
+    if brokers or clock:
+        with StreamRun(checkpoints, lateness=0, every="0 seconds") as application:
+            log = analytics.start_analytics(application, ticks.stream(), model, stats, signals, out, clock or time.time)
+            with StreamRun(checkpoints) as sender:
+                in_order = paced(send, checkpoints / "sent", F.col("msg_offset"), deliveries)
+                sender.start("sender", tables.stream("tick_records"), in_order)
+            application.catch_up()
+            application.stop()
+        log.close_all()
+    else:
+        ticks.publish(_new_arrivals(tables.read("tick_records"), ticks.read()))
+        with StreamRun(checkpoints, final=True) as application:
+            analytics.start_analytics(application, ticks.stream(), model, stats, signals, out)
     sent = _published(stats, signals).withColumnRenamed("window_end", "sent_at")
     return sent.select("topic", "symbol", F.col("ts").alias("window_end"), "sent_at", *_SIGNAL[2:])
 
@@ -213,6 +222,14 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return gaps.read()
 
 
+def _new_arrivals(landed: DataFrame, sent: DataFrame) -> DataFrame:
+    """The records not yet sent, at their arrival. That lies after the windows which earlier runs have closed."""
+    closed_until = times.plus_seconds(times.period_start(F.max("ts"), SLIDE_SECONDS), WINDOW_SECONDS)
+    earliest = F.timestamp_seconds(F.lit(sent.agg(F.unix_seconds(closed_until)).first()[0]).cast("bigint"))
+    unsent = as_arrived(landed).join(sent, list(messages.RECORD_ID), "anti")
+    return unsent.withColumn("ts", F.greatest("ts", earliest))
+
+
 def _published(*topics: Topic) -> DataFrame:
     decoded = (messages.decode_results(topic.read()).withColumn("topic", F.lit(topic.name)) for topic in topics)
     return reduce(DataFrame.unionByName, decoded)

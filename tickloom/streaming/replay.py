@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.joins import lookup
 from tickloom.session import cached
 from tickloom.sources.folders import Folder
 from tickloom.sources.ledger import Ledger
@@ -18,6 +19,9 @@ from tickloom.streaming.run import BatchWriter
 
 _BEFORE_ALL = -(2**63)
 
+# A partition is sorted in blocks of this many offsets, so that no task has to take all of it.
+_BLOCK_OFFSETS = 2**16
+
 
 def instalments(folder: Folder, rows: DataFrame, progress: Column, count: int) -> dict[Folder, Column]:
     """Conditions that divide all present and future rows by `progress`, by the checkpoint folder for each.
@@ -67,6 +71,17 @@ def paced(write: BatchWriter, folder: Folder, progress: Column, count: int) -> B
     return deliver
 
 
+def as_arrived(records: DataFrame) -> DataFrame:
+    """Records with the time of their arrival as `ts`: the latest `ts` of their partition up to their offset."""
+    block = ["partition_no", "block"]
+    blocked = records.withColumn("block", F.floor(F.col("msg_offset") / _BLOCK_OFFSETS))
+    earlier = Window.partitionBy("partition_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    latest = blocked.groupBy(block).agg(F.max("ts").alias("latest"))
+    carried = latest.select(*block, F.max("latest").over(earlier).alias("carried"))
+    within = blocked.withColumn("ts", F.max("ts").over(Window.partitionBy(block).orderBy("msg_offset")))
+    return lookup(within, carried, block, "left").withColumn("ts", F.greatest("ts", "carried")).select(records.columns)
+
+
 def _bounds(rows: DataFrame, progress: Column, count: int) -> list[int]:
     if count < 2:
         return []

@@ -94,9 +94,13 @@ def test_one_file_per_batch_gives_the_same_result(spark, data_dir, folder, job,
 
 def test_a_stream_on_a_cluster_needs_its_number_of_state_partitions(spark, data_dir, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with setting(spark, SHUFFLE_PARTITIONS, 8), pytest.raises(RuntimeError, match=SHUFFLE_PARTITIONS):
+    with setting(spark, SHUFFLE_PARTITIONS, 8):
         spark.conf.unset(SHUFFLE_PARTITIONS)
-        streams.stream_stats_upsert(spark, land(data_dir), str(data_dir / "out"))
+        result = streams.stream_stats_upsert(spark, land(data_dir, **awkward_tables()), str(data_dir / "out"))
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    assert_same(result, run_sql(data_dir, SQL_OF_JOB[streams.stream_stats_upsert]))
+    states = (data_dir / "out" / "checkpoints").glob("*/state/[0-9]*")
+    assert {len(list(state.glob("[0-9]*"))) for state in states} == {max(32, spark.sparkContext.defaultParallelism)}
 
 
 def test_the_application_publishes_and_quarantines_once_across_a_crash(spark, data_dir, folder, crash):

@@ -20,6 +20,10 @@ BATCH_BYTES = "spark.tickloom.batchBytes"
 BATCH_RECORDS = "spark.tickloom.batchRecords"
 _BATCH_PER_PARTITION = {BATCH_BYTES: 32 * 2**20, BATCH_RECORDS: 1_000_000}
 
+# A checkpoint fixes the number of state partitions for good, and a cluster may have few of its
+# executors yet when a stream starts. So it gets at least this many, unless the session names a number.
+LEAST_CLUSTER_PARTITIONS = 32
+
 # What the operators rely on. Applied to any session that has not chosen otherwise.
 OPERATOR_DEFAULTS = {
     # A JSON object that repeats a field is still valid JSON; the last value wins.
@@ -57,9 +61,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions of a new stream: as many as the session says, or else one per core."""
+    context = spark.sparkContext
+    one_machine = context.master.partition("[")[0] == "local"
+    default = max(context.defaultParallelism, 1 if one_machine else LEAST_CLUSTER_PARTITIONS)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, str(default)))
+
+
 def batch_limit(spark: SparkSession, setting: str) -> str:
     """The value of `BATCH_BYTES` or `BATCH_RECORDS` in this session."""
-    return spark.conf.get(setting, str(_BATCH_PER_PARTITION[setting] * int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    return spark.conf.get(setting, str(_BATCH_PER_PARTITION[setting] * stream_partitions(spark)))
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import OPERATOR_DEFAULTS, SHUFFLE_PARTITIONS, apply_defaults
+from tickloom.session import OPERATOR_DEFAULTS, SHUFFLE_PARTITIONS, apply_defaults, stream_partitions
 from tickloom.sources.folders import Folder
 
 # Writes one micro-batch. The name is the same if the batch is replayed, and unique otherwise.
@@ -152,13 +152,8 @@ def _without_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFram
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the defaults for stateful queries, which copy the settings as they start."""
-    # A checkpoint fixes the number of state partitions for good. One per core suits a single machine,
-    # but a cluster's cores at this moment say nothing about the state that is to come.
-    context = spark.sparkContext
     with _STARTING:
-        if not context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-            raise RuntimeError(f"set {SHUFFLE_PARTITIONS} before starting a stream on a cluster")
-        lent = apply_defaults(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(context.defaultParallelism)})
+        lent = apply_defaults(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(stream_partitions(spark))})
         try:
             yield
         finally:

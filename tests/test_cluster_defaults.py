@@ -4,12 +4,13 @@ import pytest
 
 from tests.support import assert_same, rows_of, run_sql, setting
 from tests.test_jobs_match_sql import SQL_OF_JOB, run_selected
-from tickloom.plans import dashboard, ingest
+from tickloom.plans import dashboard, ingest, streams
 from tickloom.session import BATCH_BYTES, SHUFFLE_PARTITIONS, batch_limit, stream_partitions
 
 JOBS = [
     dashboard.dashboard_series_job,
     ingest.quote_producer_job,
+    streams.live_broker_job,
 ]
 
 

@@ -11,6 +11,7 @@ JOBS = [
     dashboard.dashboard_series_job,
     ingest.quote_producer_job,
     streams.live_broker_job,
+    streams.signal_stream_job,
 ]
 
 

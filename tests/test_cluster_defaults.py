@@ -12,6 +12,7 @@ JOBS = [
     ingest.quote_producer_job,
     streams.live_broker_job,
     streams.signal_stream_job,
+    streams.stats_stream_job,
 ]
 
 

@@ -13,6 +13,7 @@ JOBS = [
     streams.live_broker_job,
     streams.signal_stream_job,
     streams.stats_stream_job,
+    streams.stream_feed_gaps,
 ]
 
 

@@ -14,6 +14,7 @@ JOBS = [
     streams.signal_stream_job,
     streams.stats_stream_job,
     streams.stream_feed_gaps,
+    streams.stream_hit_rate,
 ]
 
 

@@ -15,6 +15,7 @@ JOBS = [
     streams.stats_stream_job,
     streams.stream_feed_gaps,
     streams.stream_hit_rate,
+    streams.stream_last_30_ticks,
 ]
 
 

@@ -16,6 +16,7 @@ JOBS = [
     streams.stream_feed_gaps,
     streams.stream_hit_rate,
     streams.stream_last_30_ticks,
+    streams.stream_late_tick_stats,
 ]
 
 

@@ -17,6 +17,7 @@ JOBS = [
     streams.stream_hit_rate,
     streams.stream_last_30_ticks,
     streams.stream_late_tick_stats,
+    dashboard.stream_latest_points,
 ]
 
 

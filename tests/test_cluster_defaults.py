@@ -18,6 +18,7 @@ JOBS = [
     streams.stream_last_30_ticks,
     streams.stream_late_tick_stats,
     dashboard.stream_latest_points,
+    streams.stream_model_swap,
 ]
 
 

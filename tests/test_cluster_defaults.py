@@ -19,6 +19,7 @@ JOBS = [
     streams.stream_late_tick_stats,
     dashboard.stream_latest_points,
     streams.stream_model_swap,
+    ingest.stream_retry_dedup,
 ]
 
 

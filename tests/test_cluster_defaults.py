@@ -20,6 +20,7 @@ JOBS = [
     dashboard.stream_latest_points,
     streams.stream_model_swap,
     ingest.stream_retry_dedup,
+    streams.stream_stats_upsert,
 ]
 
 

@@ -21,6 +21,7 @@ JOBS = [
     streams.stream_model_swap,
     ingest.stream_retry_dedup,
     streams.stream_stats_upsert,
+    ingest.topic_relay_job,
 ]
 
 

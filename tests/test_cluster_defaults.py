@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same, rows_of, run_sql, setting
 from tests.test_jobs_match_sql import SQL_OF_JOB, run_selected
-from tickloom.plans import dashboard, ingest, streams
+from tickloom.plans import dashboard, ingest, streams, watchlist
 from tickloom.session import BATCH_BYTES, SHUFFLE_PARTITIONS, batch_limit, stream_partitions
 
 JOBS = [
@@ -22,6 +22,7 @@ JOBS = [
     ingest.stream_retry_dedup,
     streams.stream_stats_upsert,
     ingest.topic_relay_job,
+    watchlist.watchlist_stream_job,
 ]
 
 

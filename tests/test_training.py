@@ -13,9 +13,9 @@ from tests.support import assert_rows, assert_same, at, land, record_rows, rows_
 from tickloom.functions.prices import FEATURES
 from tickloom.ml.linear import describe_linear, fit_linear
 from tickloom.ml.models import KernelModel, ModelStore, NoModelError, read_catalog
-from tickloom.ml.numerics import fit_kernel_svm, fit_linear_svm, margins
+from tickloom.ml.numerics import fit_kernel_grid, fit_kernel_svm, fit_linear_svm, grid_margins, margins
 from tickloom.ml.scoring import score, score_by_every_model
-from tickloom.ml.selection import GridSearch
+from tickloom.ml.selection import COST_EXPONENTS, GAMMA_EXPONENTS, GridSearch
 from tickloom.ml.training import COST, GAMMA, LANDMARKS, Detail, fit_classifier, summarise
 from tickloom.operators.messages import decode_traced_signals
 from tickloom.plans import scoring, training
@@ -71,6 +71,26 @@ def test_the_solver_is_not_beaten_by_exhaustive_search(cost):
     assert found <= min(objective(points, labels, costs, np.array([w]), b) for w, b in grid) * (1 + 1e-6)
 
 
+@pytest.mark.parametrize("count, saving", [(100, 4), (3000, 2)], ids=["whole stacks", "stacks cut for memory"])
+def test_a_grid_gives_the_models_of_single_fits_in_far_fewer_solver_calls(monkeypatch, count, saving):
+    source = np.random.default_rng(2)
+    points = source.normal(size=(count, 3))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    labels, n = (points[:, 2] + source.normal(size=count) > 0).astype(int), source.integers(1, 9, count)
+    gammas, costs = np.exp2(GAMMA_EXPONENTS), np.exp2(COST_EXPONENTS)
+    calls, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: calls.append(math.prod(a.shape[:-2])) or solve(a, b))
+
+    support, models = fit_kernel_grid(points, labels, n, gammas, costs, LANDMARKS)
+    together, all_margins = len(calls), grid_margins(points, gammas, support, models)
+    for row, column in np.ndindex(len(gammas), len(costs)):
+        intercept, vectors = fit_kernel_svm(points, labels, n * costs[column], gammas[row], LANDMARKS)
+        assert models[row, column].tolist() == [*vectors[:, 0], intercept]
+        assert np.array_equal(all_margins[row, column], margins(points, gammas[row], intercept, vectors))
+    assert saving * together < len(calls) - together
+    assert max(calls) * count <= 2**14
+
+
 def test_the_kernel_learns_a_boundary_that_no_plane_can(spark):
     band = "abs(x_trend) < 0.5"
     train, test = sphere(spark, 4000, band), sphere(spark, 2000, band, seed=1000)

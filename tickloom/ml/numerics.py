@@ -6,6 +6,8 @@ A support-vector matrix has one row per vector: its weight, then its three coord
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from itertools import batched, groupby, product
 
 import numpy as np
 from numpy.polynomial import chebyshev, legendre
@@ -14,6 +16,13 @@ from pyspark import cloudpickle
 # Send these functions along with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Problems are solved together up to this many points in all. Beyond it there is no overhead left to save.
+_STACKED_POINTS = 2**14
+
+# Where a kernel is sampled for its Legendre series, and the polynomials' values there.
+_NODES = chebyshev.chebpts1(32)
+_POLYNOMIALS = legendre.legvander(_NODES, len(_NODES) - 1)
+
 
 def margins(points: np.ndarray, gamma: float, intercept: float, vectors: np.ndarray) -> np.ndarray:
     """The sigmoid-kernel decision value of each point.
@@ -27,6 +36,17 @@ def margins(points: np.ndarray, gamma: float, intercept: float, vectors: np.ndar
     return total + intercept
 
 
+def grid_margins(points: np.ndarray, gammas: Sequence[float], support: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """The `margins` of all the models from `fit_kernel_grid`, by gamma, cost and point."""
+    mean, variance, trend = np.ascontiguousarray(points.T)
+    *weights, intercepts = np.moveaxis(models, -1, 0)[..., None]
+    widths = np.reshape(gammas, (-1, 1, 1))
+    total = np.zeros((*models.shape[:2], len(points)))
+    for weight, (z_mean, z_variance, z_trend) in zip(weights, support):
+        total += weight * np.tanh(widths * (mean * z_mean + variance * z_variance + trend * z_trend))
+    return total + intercepts
+
+
 def fit_kernel_svm(
     points: np.ndarray, labels: np.ndarray, costs: np.ndarray, gamma: float, landmarks: int
 ) -> tuple[float, np.ndarray]:
@@ -34,14 +54,42 @@ def fit_kernel_svm(
 
     This is the Nystroem method (Williams and Seeger, 2001). Returns the intercept and the vectors.
     """
-    chosen = _spread_points(points, int(costs.argmax()), landmarks)
-    lengths = np.linalg.norm(chosen, axis=1, keepdims=True)
-    chosen = chosen / np.where(lengths > 0, lengths, 1)
-    strengths, directions = np.linalg.eigh(_definite_kernel(chosen @ chosen.T, gamma))
-    usable = strengths > 1e-9 * max(strengths.max(), gamma)
-    basis = directions[:, usable] / np.sqrt(strengths[usable])
-    weights, intercept = fit_linear_svm(np.tanh(gamma * points @ chosen.T) @ basis, labels, costs)
-    return intercept, np.column_stack([basis @ weights, chosen])
+    support, [[model]] = fit_kernel_grid(points, labels, costs, [gamma], [1.0], landmarks)
+    return float(model[-1]), np.column_stack([model[:-1], support])
+
+
+def fit_kernel_grid(
+    points: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    gammas: Sequence[float],
+    costs: Sequence[float],
+    landmarks: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the model of `fit_kernel_svm` for every gamma and cost, to points that each stand for `counts` examples.
+
+    Returns the coordinates of the support vectors, which all models share, and the models by gamma and
+    cost. Each is a weight per support vector followed by the intercept.
+    """
+    support = _spread_points(points, int(counts.argmax()), landmarks)
+    lengths = np.linalg.norm(support, axis=1, keepdims=True)
+    support = support / np.where(lengths > 0, lengths, 1)
+    bases, mapped = [], []
+    for gamma in gammas:
+        strengths, directions = np.linalg.eigh(_definite_kernel(support @ support.T, gamma))
+        usable = strengths > 1e-9 * max(strengths.max(), gamma)
+        bases.append(directions[:, usable] / np.sqrt(strengths[usable]))
+        mapped.append(np.tanh(gamma * points @ support.T) @ bases[-1])
+
+    models = np.empty((len(gammas), len(costs), len(support) + 1))
+    grid = product(range(len(gammas)), range(len(costs)))
+    for _, same_shape in groupby(grid, lambda place: bases[place[0]].shape):
+        for places in batched(same_shape, max(1, _STACKED_POINTS // len(points))):
+            problems = np.array([mapped[row] for row, _ in places])
+            solutions = _fit_linear_svms(problems, labels, np.array([counts * costs[column] for _, column in places]))
+            for (row, column), solution in zip(places, solutions):
+                models[row, column] = np.append(bases[row] @ solution[:-1], solution[-1])
+    return support, models
 
 
 def fit_linear_svm(
@@ -52,56 +100,82 @@ def fit_linear_svm(
     A predictor-corrector interior-point method (Mehrotra, 1992). Each step solves one system as
     small as the number of features, and the number of steps hardly depends on the costs.
     """
-    count, features = points.shape
+    [solution] = _fit_linear_svms(points[None], labels, costs[None], tolerance)
+    return solution[:-1], float(solution[-1])
+
+
+def _fit_linear_svms(points: np.ndarray, labels: np.ndarray, costs: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
+    """Solve a stack of problems with the same labels in step. Returns a row of w and the intercept for each.
+
+    On small problems the calls into NumPy cost more than the arithmetic, and a stack shares them. A problem
+    leaves the stack when it has converged, so it takes the very steps that it would take alone.
+    """
+    problems, count, features = points.shape
     signs = np.where(labels == 1, 1.0, -1.0)
+    solutions = np.zeros((problems, features + 1))
     if signs.min() == signs.max():
-        return np.zeros(features), float(signs[0])
+        solutions[:, -1] = signs[0]
+        return solutions
 
-    signed = np.column_stack([points, np.ones(count)]) * signs[:, None]
-    share = costs / costs.sum()
-    ridge = np.append(np.full(features, 1 / costs.sum()), 0.0)
-    solution = np.zeros(features + 1)
+    signed = np.concatenate([points, np.ones((problems, count, 1))], axis=2) * signs[:, None]
+    totals = costs.sum(axis=1, keepdims=True)
+    share = costs / totals
+    ridge = np.append(np.ones(features), 0.0) / totals
     # Row 0 is each point's clearance of the margin and row 1 its loss, each with a multiplier.
-    slacks = np.array([np.ones(count), np.full(count, 2.0)])
-    multipliers = np.full((2, count), 0.5)
+    slacks = np.array([np.ones(costs.shape), np.full(costs.shape, 2.0)])
+    multipliers = np.full(slacks.shape, 0.5)
 
-    def newton_step(targets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        stiffness = 1 / (slacks / multipliers).sum(axis=0)
+    def newton_step(targets: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         pull = targets / multipliers - slacks
-        system = signed.T @ (signed * (share * stiffness)[:, None])
-        system += np.diag(ridge + 1e-13 * system.diagonal())
-        force = signed.T @ (share * (multipliers[0] + stiffness * (pull[0] - pull[1])))
-        d_solution = np.linalg.solve(system, force - ridge * solution)
-        shift = stiffness * (pull[0] - pull[1] - signed @ d_solution)
+        net_pull = pull[0] - pull[1]
+        force = signed.swapaxes(1, 2) @ (share * (multipliers[0] + stiffness * net_pull))[..., None]
+        d_solution = np.linalg.solve(system, force - (ridge * solution)[..., None])
+        shift = stiffness * (net_pull - (signed @ d_solution)[..., 0])
         d_multipliers = np.array([shift, -shift])
         d_slacks = pull - slacks * d_multipliers / multipliers
-        steepest = max((-d_slacks / slacks).max(), (-d_multipliers / multipliers).max())
-        return 0.995 / max(steepest, 0.995), d_solution, d_slacks, d_multipliers
+        steepest = -np.minimum(d_slacks / slacks, d_multipliers / multipliers).min(axis=(0, 2))
+        return 0.995 / np.maximum(steepest, 0.995)[:, None], d_solution[..., 0], d_slacks, d_multipliers
 
-    imbalance = 1.0
+    unsolved, imbalance, diagonal = np.arange(problems), np.ones((problems, 1)), np.arange(features + 1)
     for _ in range(200):
-        gap = (slacks * multipliers).sum(axis=0) @ share
-        if imbalance < tolerance and gap < tolerance * (ridge @ solution**2 / 2 + share @ slacks[1]):
+        solution = solutions[unsolved]
+        gap = _row_products((slacks * multipliers).sum(axis=0), share)
+        objective = _row_products(ridge, solution**2) / 2 + _row_products(share, slacks[1])
+        going = ~((imbalance < tolerance) & (gap < tolerance * objective))[:, 0]
+        if not going.any():
             break
-        size, _, d_slacks, d_multipliers = newton_step(np.zeros((2, count)))
+        if not going.all():
+            unsolved, signed, share, ridge, solution, gap, imbalance = (
+                each[going] for each in (unsolved, signed, share, ridge, solution, gap, imbalance)
+            )
+            slacks, multipliers = slacks.compress(going, axis=1), multipliers.compress(going, axis=1)
+
+        stiffness = 1 / (slacks / multipliers).sum(axis=0)
+        system = signed.swapaxes(1, 2) @ (signed * (share * stiffness)[..., None])
+        system[:, diagonal, diagonal] += ridge + 1e-13 * system[:, diagonal, diagonal]
+        size, _, d_slacks, d_multipliers = newton_step(0.0)
         reachable = ((slacks + size * d_slacks) * (multipliers + size * d_multipliers)).sum(axis=0)
-        centre = (reachable @ share / gap) ** 3 * gap / 2
+        centre = np.float_power(_row_products(reachable, share) / gap, 3) * gap / 2
         size, d_solution, d_slacks, d_multipliers = newton_step(centre - size * d_slacks * d_multipliers)
-        solution += size * d_solution
+        solutions[unsolved] = solution + size * d_solution
         slacks += size * d_slacks
         multipliers += size * d_multipliers
         imbalance *= 1 - size
-    return solution[:-1], float(solution[-1])
+    return solutions
+
+
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each pair of rows, as a column."""
+    return (left[:, None, :] @ right[:, :, None])[:, 0]
 
 
-def _definite_kernel(cosines: np.ndarray, gamma: float, degree: int = 31) -> np.ndarray:
+def _definite_kernel(cosines: np.ndarray, gamma: float) -> np.ndarray:
     """The positive definite counterpart of the sigmoid kernel, by which a model's size is measured.
 
     The sigmoid kernel itself is indefinite, so some large models would go unpenalised. On a sphere, a
     kernel is definite exactly when no coefficient of its Legendre series is negative (Schoenberg, 1942).
     """
-    nodes = chebyshev.chebpts1(degree + 1)
-    series = np.linalg.solve(legendre.legvander(nodes, degree), np.tanh(gamma * nodes))
+    series = np.linalg.solve(_POLYNOMIALS, np.tanh(gamma * _NODES))
     return legendre.legval(cosines, np.abs(series))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.functions.joins import lookup
 from tickloom.functions.prices import FEATURES
-from tickloom.ml.numerics import fit_kernel_svm, margins
+from tickloom.ml.numerics import fit_kernel_grid, grid_margins, margins
 from tickloom.ml.scoring import score_by_model_id
 from tickloom.ml.training import (
     Detail,
@@ -117,29 +117,28 @@ def search_per_symbol(examples: DataFrame, folds: int = FOLDS, detail: Detail =
     `examples` should be stored, and need a `fold`. Returns each symbol's model with its cost `c` and its
     `cv_accuracy`. Ties go to the simpler model. Nothing is collected.
     """
-    candidates = [(2.0**gamma, 2.0**cost) for gamma, cost in product(GAMMA_EXPONENTS, COST_EXPONENTS)]
+    gammas, costs = [2.0**power for power in GAMMA_EXPONENTS], [2.0**power for power in COST_EXPONENTS]
+    candidates = list(product(gammas, costs))
     held_out, landmarks = ["symbol", "fold"], detail.landmarks
 
     def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["cell", "label"])
         points, labels, n = cells[list(FEATURES)].to_numpy(), cells["label"].to_numpy(), cells["n"].to_numpy()
-        fits = (fit_kernel_svm(points, labels, n * cost, gamma, landmarks) for gamma, cost in candidates)
-        return pd.DataFrame([(*key, [[intercept, *vectors.ravel()] for intercept, vectors in fits])])
+        support, models = fit_kernel_grid(points, labels, n, gammas, costs, landmarks)
+        return pd.DataFrame([(*key, support.ravel(), models.ravel())])
 
     @F.pandas_udf("array<long>")
-    def right_predictions(blocks: pd.Series, fits: pd.Series) -> pd.Series:
-        def count(block: np.ndarray, models: Sequence[np.ndarray]) -> list[int]:
+    def right_predictions(blocks: pd.Series, supports: pd.Series, fits: pd.Series) -> pd.Series:
+        def count(block: np.ndarray, support: np.ndarray, models: np.ndarray) -> np.ndarray:
             labels, points = np.hsplit(block.reshape(-1, 1 + len(FEATURES)), [1])
-            return [
-                np.sum((margins(points, gamma, model[0], model[1:].reshape(-1, 1 + len(FEATURES))) > 0) == labels.T)
-                for (gamma, _), model in zip(candidates, models)
-            ]
+            support, models = support.reshape(-1, len(FEATURES)), models.reshape(len(gammas), len(costs), -1)
+            return ((grid_margins(points, gammas, support, models) > 0) == labels.T).sum(axis=2).ravel()
 
-        return pd.Series(map(count, blocks, fits))
+        return pd.Series(map(count, blocks, supports, fits))
 
     cells = materialize(summarise(examples, held_out, detail))
     fitted = side_by_side(_without_each_fold(cells, folds, ["symbol"]), held_out).applyInPandas(
-        fit, "symbol string, fold int, models array<array<double>>"
+        fit, "symbol string, fold int, support array<double>, models array<double>"
     )
     block_counts = cells.groupBy(*held_out).agg(F.ceil(F.sum("n") / _TEST_BLOCK).alias("blocks"))
     blocks = (
@@ -149,9 +148,10 @@ def search_per_symbol(examples: DataFrame, folds: int = FOLDS, detail: Detail =
     )
     chosen = F.lit([list(candidate) for candidate in candidates])[F.col("candidate")]
     winner = F.min(F.struct(-F.round("cv_accuracy", 12), chosen[1].alias("c"), chosen[0].alias("width"), "cv_accuracy"))
+    tallies = F.posexplode(right_predictions("rows", "support", "models"))
     winners = materialize(
         lookup(blocks, fitted, held_out)
-        .select(*held_out, "tested", F.posexplode(right_predictions("rows", "models")).alias("candidate", "correct"))
+        .select(*held_out, "tested", tallies.alias("candidate", "correct"))
         .groupBy(*held_out, "candidate")
         .agg((F.sum("correct") / F.sum("tested")).alias("accuracy"))
         .groupBy("symbol", "candidate")

@@ -68,6 +68,27 @@ def test_a_dominant_symbols_join_partition_is_split(spark, tmp_path, like_large_
     assert "skew=true" in physical_plan(result)
 
 
+def steps_of(plan):
+    """Every step of a physical plan that has run."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from steps_of(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from steps_of(plan.plan())
+    for number in range(plan.children().size()):
+        yield from steps_of(plan.children().apply(number))
+
+
+def test_a_baseline_is_held_by_one_task_rather_than_by_all(spark, tmp_path):
+    prices = [(f"S{n}", second, 500 if second == 95 else 100 + second % 2) for n in range(20) for second in range(100)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        spikes = stats.price_spikes(spark, land(tmp_path, tick_history=tick_rows(*prices) * 2))
+        assert [(row.price, row.average) for row in spikes.collect()] == [(500, 100.5)] * 20
+    steps = steps_of(spikes._jdf.queryExecution().executedPlan())
+    [partial] = [step for step in steps if "partial_var_pop" in step.simpleString(25)]
+    assert partial.metrics().apply("numOutputRows").value() == 20 * 12
+
+
 @pytest.mark.parametrize("broadcast_limit", [-1, "1m"], ids=["nothing fits", "only the table fits"])
 def test_a_lookup_spreads_a_key_that_a_plain_join_leaves_in_one_task(spark, like_large_data, broadcast_limit):
     def tasks_of_hot_key(joined):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import SLIDE_SECONDS
 from tickloom.functions import times
-from tickloom.functions.evaluation import let
+from tickloom.functions.evaluation import computed_once, let
 from tickloom.functions.joins import lookup
 from tickloom.functions.prices import mean_and_variance
 from tickloom.operators.stats import by_sliding_window, merge_moments
@@ -27,6 +27,7 @@ def price_spikes(ticks: DataFrame, deviations: float = 6.0, least_ticks: int = 5
 
     A window with fewer than `least_ticks` ticks, or with flat prices, flags nothing.
     """
+    ticks = _neighbours_together(ticks.select(*TICK_COLUMNS))
     baselines = (
         by_sliding_window(ticks)
         .agg(*mean_and_variance(), (F.min("price") < F.max("price")).alias("moves"))
@@ -71,6 +72,17 @@ def clipped_stats(
     return days.select(*_DAY, F.col("n").alias("kept"), dropped, "rounds", "average", "variance")
 
 
+def _neighbours_together(ticks: DataFrame) -> DataFrame:
+    """Deal out ticks by symbol and hour, in parts whose size adaptive execution bounds even for a busy hour.
+
+    De-duplication scatters a window's ticks over all tasks, and each would hold a group for every window of
+    every tick it reads. The new partitioning is hidden from the planner, so that it may split the parts, and
+    so that all readers of the result share one shuffle.
+    """
+    hourly = ticks.withColumn("hour", times.period_start("ts", times.HOUR))
+    return computed_once(hourly.hint("rebalance", "symbol", "hour").drop("hour"), *ticks.columns)
+
+
 def _clip_whole_days(levels: DataFrame, deviations: float, passes: int) -> DataFrame:
     def state(kept: Column, dropping_passes: Column) -> Column:
         return F.struct(kept.alias("levels"), dropping_passes.alias("rounds"))

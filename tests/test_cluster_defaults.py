@@ -9,6 +9,7 @@ from tickloom.session import BATCH_BYTES, SHUFFLE_PARTITIONS, batch_limit, strea
 
 JOBS = [
     dashboard.dashboard_series_job,
+    dashboard.live_dashboard_job,
     ingest.quote_producer_job,
     streams.live_broker_job,
     streams.signal_stream_job,

@@ -4,13 +4,14 @@ import pytest
 
 from tests.support import assert_same, rows_of, run_sql, setting
 from tests.test_jobs_match_sql import SQL_OF_JOB, run_selected
-from tickloom.plans import dashboard, ingest, streams, watchlist
+from tickloom.plans import dashboard, ingest, streams, training, watchlist
 from tickloom.session import BATCH_BYTES, SHUFFLE_PARTITIONS, batch_limit, stream_partitions
 
 JOBS = [
     dashboard.dashboard_series_job,
     dashboard.live_dashboard_job,
     ingest.quote_producer_job,
+    training.online_retraining,
     streams.live_broker_job,
     streams.signal_stream_job,
     streams.stats_stream_job,

@@ -13,6 +13,7 @@ JOBS = [
     ingest.quote_producer_job,
     training.online_retraining,
     streams.live_broker_job,
+    dashboard.quotes_to_dashboard_job,
     streams.signal_stream_job,
     streams.stats_stream_job,
     streams.stream_feed_gaps,

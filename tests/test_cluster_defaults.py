@@ -14,6 +14,7 @@ JOBS = [
     training.online_retraining,
     streams.live_broker_job,
     dashboard.quotes_to_dashboard_job,
+    streams.result_topic_repair_job,
     streams.signal_stream_job,
     streams.stats_stream_job,
     streams.stream_feed_gaps,

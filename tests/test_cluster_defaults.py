@@ -15,6 +15,7 @@ JOBS = [
     streams.live_broker_job,
     dashboard.quotes_to_dashboard_job,
     streams.result_topic_repair_job,
+    dashboard.service_score_job,
     streams.signal_stream_job,
     streams.stats_stream_job,
     streams.stream_feed_gaps,

@@ -26,6 +26,7 @@ JOBS = [
     streams.stream_model_swap,
     ingest.stream_retry_dedup,
     streams.stream_stats_upsert,
+    streams.stream_watched_stats,
     ingest.topic_relay_job,
     watchlist.watchlist_stream_job,
 ]

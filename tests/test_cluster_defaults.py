@@ -30,6 +30,7 @@ JOBS = [
     ingest.tick_archive_load,
     ingest.tick_archive_retention_job,
     ingest.topic_relay_job,
+    streams.tick_stream_job,
     watchlist.watchlist_stream_job,
 ]
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.session import BATCH_BYTES, OPERATOR_DEFAULTS, apply_defaults, batch_limit
+from tickloom.sources.folders import Folder
 
 SCHEMAS = {
     "watch_commands": "command_id bigint, symbol string, ts timestamp, op string",
@@ -48,13 +50,18 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, at_once: bool = False) -> DataFrame:
-        """The table as a stream that also picks up files landed later.
+        """The table's declared columns as a stream that also picks up files landed later.
 
         A backlog is spread over micro-batches of bounded size. With `at_once` it comes in the first,
         which keeps a small table of requests from falling behind the rows that it governs.
+
+        A table in partition folders needs its first file before the stream starts, as Spark fixes the layout then.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if not at_once:
             reader = reader.option("maxBytesPerTrigger", batch_limit(self.spark, BATCH_BYTES))
-        # A file stream refuses the plain path of a single file but accepts a pattern for it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        # A file stream refuses the plain path of a single file but accepts a pattern for it. A folder
+        # needs its plain path: below a pattern, micro-batches lose the values of partition folders.
+        table = Folder(self.spark, self.data_dir) / f"{name}.parquet"
+        path = table.path if table.is_directory() else f"{self.data_dir}/{{{name}.parquet}}"
+        return reader.parquet(path).select(StructType.fromDDL(SCHEMAS[name]).names)

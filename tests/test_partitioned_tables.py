@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same, record_rows, rows_of, run_sql
 from tests.test_jobs_match_sql import SQL_OF_JOB, run_selected
-from tickloom.plans import dashboard, training
+from tickloom.plans import dashboard, ingest, training
 from tickloom.sources.stored import AppendTable
 from tickloom.sources.tables import SCHEMAS, Tables
 from tickloom.streaming.run import StreamRun
@@ -15,6 +15,7 @@ from tickloom.streaming.run import StreamRun
 JOBS = [
     dashboard.dashboard_series_job,
     dashboard.live_dashboard_job,
+    ingest.quote_producer_job,
     training.train_then_score_stream,
 ]
 

@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same, record_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same, at, land, record_rows, rows_of, run_sql
 from tests.test_jobs_match_sql import SQL_OF_JOB, run_selected
-from tickloom.plans import dashboard, ingest, training
+from tickloom.plans import dashboard, ingest, streams, training
 from tickloom.sources.stored import AppendTable
 from tickloom.sources.tables import SCHEMAS, Tables
 from tickloom.streaming.run import StreamRun
@@ -18,6 +18,7 @@ JOBS = [
     ingest.quote_producer_job,
     training.online_retraining,
     training.train_then_score_stream,
+    streams.live_broker_job,
 ]
 
 # What jobs without SQL fix exactly: neither a fitted model nor the choice among resent records affects it.
@@ -60,3 +61,13 @@ def test_a_resumed_stream_takes_new_partitions_once_and_keeps_their_declared_val
         with StreamRun(folder / "checkpoints") as run:
             run.start("copy", stream, copied.append)
     assert_same(copied.read(), landed)
+
+
+def test_the_live_sender_reads_partition_folders(spark, data_dir):
+    tables = awkward_tables()
+    records = arrow_table("tick_records", record_rows(("A", 0, 1), ("A", 60, 3)))
+    land_partitioned(data_dir, "tick_records", records, [0, 1])
+    land(data_dir, svm_models=tables["svm_models"], support_vectors=tables["support_vectors"])
+    sent = streams.live_broker_job(spark, str(data_dir), deliveries=1, pause=0, clock=at(100).timestamp)
+    stats = rows_of(sent.where("topic = 'stats'"), "symbol", "window_end", "average", "variance")
+    assert stats == [("A", at(105), 2.0, 1.0)]
